@@ -145,3 +145,24 @@ SELECT year, revenue,
        CAST(gross_profit AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS gross_margin
 FROM previous
 """
+
+
+def sales_with_dimensions(lines: DataFrame, stores: DataFrame, products: DataFrame,
+                          customers: DataFrame) -> DataFrame:
+    """Every line widened with store, product and customer attributes for ad hoc work.
+
+    Each attribute is NULL when the key matches nothing. The dimensions are keyed,
+    so no line is repeated.
+    """
+    widened = (
+        with_measures(lines)
+        .join(stores.select("store_key", F.col("country").alias("store_country"),
+                            F.col("state").alias("store_state")), "store_key", "left")
+        .join(products.select("product_key", "brand", "category"), "product_key", "left")
+        .join(customers.select("customer_key", F.col("country").alias("customer_country")),
+              "customer_key", "left")
+    )
+    return widened.select(
+        "order_number", "line", "order_date", "channel", "store_country", "store_state", "brand",
+        "category", "customer_country", "quantity", F.col("revenue").cast("decimal(21,3)").alias("revenue"),
+    )
