@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.operators.windows import with_growth
 from tillroll.plans.lines import with_measures
+from tillroll.plans.star_schema_sql import star_sql
 from tillroll.sources.schemas import AMOUNT, LOCAL_AMOUNT
 
 BASE_CURRENCY = "USD"
@@ -118,3 +119,62 @@ def fx_growth_gap(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY,
         .select("store_key", "year", "currency", "usd_growth", "local_growth", "growth_gap")
         .orderBy("store_key", "currency", "year")
     )
+
+
+# Reference SQL (DuckDB).
+_LOCAL_LINES = """
+single_rates AS (
+    SELECT date, currency, CASE WHEN min(rate) = max(rate) THEN min(rate) END AS rate
+    FROM fx_rates GROUP BY date, currency
+),
+local_lines AS (
+    SELECT m.order_number, m.line, m.currency, r.rate, CAST(m.revenue AS DECIMAL(38,3)) AS revenue_usd,
+           CAST(m.revenue * r.rate AS DECIMAL(38,8)) AS revenue_local, m.order_date
+    FROM measured m LEFT JOIN single_rates r ON r.currency = m.currency AND r.date = m.order_date
+)"""
+
+SALES_IN_LOCAL_CURRENCY_SQL = star_sql(_LOCAL_LINES + """
+SELECT order_number, line, currency, rate, revenue_usd, revenue_local FROM local_lines
+""")
+
+CURRENCY_REVENUE_SQL = star_sql(_LOCAL_LINES + """
+SELECT CAST(date_trunc('year', order_date) AS DATE) AS year, currency, count(*) AS lines,
+       CAST(sum(revenue_usd) AS DECIMAL(38,3)) AS revenue_usd, CAST(sum(revenue_local) AS DECIMAL(38,8)) AS revenue_local,
+       count(*) FILTER (WHERE revenue_usd IS NOT NULL AND revenue_local IS NULL) AS unconverted_lines
+FROM local_lines GROUP BY ALL
+""")
+
+CHECK_MISSING_RATES_SQL = star_sql("""
+SELECT l.order_number, l.line, l.order_date, l.store_key, l.currency FROM lines l
+WHERE l.currency IS DISTINCT FROM 'USD'
+  AND NOT EXISTS (SELECT 1 FROM fx_rates f WHERE f.currency = l.currency AND f.date = l.order_date)
+""")
+
+_STORE_YEAR_TOTALS = """
+paired AS (
+    SELECT m.store_key, m.year, m.currency, m.revenue, f.rate, f.date IS NOT NULL AS rated
+    FROM measured m LEFT JOIN fx_rates f ON f.currency = m.currency AND f.date = m.order_date
+    WHERE m.store_key IS NOT NULL AND m.store_key <> '0' AND m.currency IS DISTINCT FROM 'USD'
+),
+totals AS (
+    SELECT store_key, year, currency, CAST(sum(revenue) AS DECIMAL(38,3)) AS usd_sum,
+           CAST(sum(revenue * rate) AS DECIMAL(38,8)) AS local_sum,
+           count(*) FILTER (WHERE NOT rated) AS missing_rate_lines
+    FROM paired GROUP BY store_key, year, currency
+)"""
+
+STORE_YEAR_CURRENCY_TOTALS_SQL = star_sql(_STORE_YEAR_TOTALS + """
+SELECT * FROM totals
+""")
+
+FX_GROWTH_GAP_SQL = star_sql(_STORE_YEAR_TOTALS + """,
+growth AS (
+    SELECT store_key, year, currency,
+           CAST(usd_sum - lag(usd_sum) OVER w AS DOUBLE) / NULLIF(CAST(lag(usd_sum) OVER w AS DOUBLE), 0) AS usd_growth,
+           CAST(local_sum - lag(local_sum) OVER w AS DOUBLE) / NULLIF(CAST(lag(local_sum) OVER w AS DOUBLE), 0)
+               AS local_growth
+    FROM totals WINDOW w AS (PARTITION BY store_key, currency ORDER BY year)
+)
+SELECT store_key, year, currency, usd_growth, local_growth, usd_growth - local_growth AS growth_gap
+FROM growth WHERE abs(usd_growth - local_growth) > 0.1
+""")

@@ -18,6 +18,7 @@ from tillroll.functions.calendar import year_start
 from tillroll.operators.firsts import pack_day_flag, unpack_day, unpack_flag
 from tillroll.operators.windows import with_share
 from tillroll.plans.lines import with_measures
+from tillroll.plans.star_schema_sql import star_sql
 
 
 def purchase_frequency(lines: DataFrame) -> DataFrame:
@@ -220,3 +221,119 @@ def customer_country_revenue(lines: DataFrame, customers: DataFrame) -> DataFram
     joined = orders.join(buyers, condition, "inner")
     return joined.select(*[orders[c] for c in group], buyers["customers"].cast("bigint").alias("customers"),
                          orders["orders"], orders["revenue"])
+
+
+# Reference SQL (DuckDB).
+_FIRST_PURCHASE = """
+first_day AS (
+    SELECT customer_key, min(order_date) AS first_date FROM measured
+    WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+first_purchase AS (
+    SELECT f.customer_key, f.first_date, CAST(date_trunc('year', f.first_date) AS DATE) AS first_year,
+           CASE WHEN bool_or(m.channel = 'online') THEN 'online' ELSE 'physical' END AS acquisition_channel
+    FROM first_day f JOIN measured m ON m.customer_key = f.customer_key AND m.order_date = f.first_date
+    GROUP BY f.customer_key, f.first_date
+)"""
+
+PURCHASE_FREQUENCY_SQL = star_sql("""
+orders AS (SELECT DISTINCT year, order_date, customer_key, order_number FROM measured)
+SELECT year, count(*) AS orders, count(DISTINCT customer_key) AS customers,
+       CAST(count(*) AS DOUBLE) / NULLIF(CAST(count(DISTINCT customer_key) AS DOUBLE), 0) AS orders_per_customer
+FROM orders GROUP BY year
+""")
+
+CUSTOMER_FREQUENCY_BANDS_SQL = star_sql("""
+customer_years AS (
+    SELECT year, customer_key, count(DISTINCT order_number) AS n FROM measured GROUP BY year, customer_key
+),
+banded AS (
+    SELECT year, n, CASE WHEN n <= 2 THEN '1-2' WHEN n <= 5 THEN '3-5' ELSE '6+' END AS band FROM customer_years
+),
+counted AS (SELECT year, band, count(*) AS customers, CAST(sum(n) AS BIGINT) AS orders FROM banded GROUP BY year, band)
+SELECT year, band, customers, orders,
+       CAST(customers AS DOUBLE) / CAST(sum(customers) OVER (PARTITION BY year) AS DOUBLE) AS customer_share
+FROM counted
+""")
+
+CUSTOMER_CHANNEL_COUNT_SQL = star_sql("""
+SELECT customer_key, count(DISTINCT channel) AS n_channels FROM measured GROUP BY customer_key
+""")
+
+FIRST_DAY_CHANNEL_COUNT_SQL = star_sql(_FIRST_PURCHASE + """
+SELECT f.customer_key, count(DISTINCT m.channel) AS n_channels
+FROM first_day f JOIN measured m ON m.customer_key = f.customer_key AND m.order_date = f.first_date
+GROUP BY f.customer_key
+""")
+
+CUSTOMER_FIRST_PURCHASE_SQL = star_sql(_FIRST_PURCHASE + """
+SELECT customer_key, first_date, first_year, acquisition_channel FROM first_purchase
+""")
+
+_MIGRATION = """,
+cells AS (
+    SELECT year, acquisition_channel, sales_channel, count(DISTINCT order_number) AS orders,
+           CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+    FROM attributed GROUP BY year, acquisition_channel, sales_channel
+)
+SELECT year, acquisition_channel, sales_channel, orders, revenue,
+       CAST(revenue AS DOUBLE)
+           / NULLIF(CAST(sum(revenue) OVER (PARTITION BY year, acquisition_channel) AS DOUBLE), 0) AS revenue_share
+FROM cells
+"""
+
+CHANNEL_MIGRATION_SQL = star_sql(_FIRST_PURCHASE + """,
+attributed AS (
+    SELECT m.year, f.acquisition_channel, m.channel AS sales_channel, m.order_number, m.revenue
+    FROM measured m LEFT JOIN first_purchase f ON f.customer_key = m.customer_key
+)""" + _MIGRATION)
+
+NEW_CUSTOMER_CHANNEL_MIGRATION_SQL = star_sql(_FIRST_PURCHASE + """,
+attributed AS (
+    SELECT m.year, f.acquisition_channel, m.channel AS sales_channel, m.order_number, m.revenue
+    FROM measured m JOIN first_purchase f ON f.customer_key = m.customer_key AND f.first_year = m.year
+)""" + _MIGRATION)
+
+CUSTOMER_YEARLY_SUMMARY_SQL = star_sql("""
+per_year AS (
+    SELECT customer_key, year, count(DISTINCT order_number) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+           CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue, CAST(sum(gross_profit) AS DECIMAL(38,3)) AS gross_profit
+    FROM measured WHERE customer_key IS NOT NULL GROUP BY customer_key, year
+)
+SELECT *, CASE WHEN orders <= 2 THEN '1-2' WHEN orders <= 5 THEN '3-5' ELSE '6+' END AS band FROM per_year
+""")
+
+COHORT_RETENTION_SQL = star_sql(_FIRST_PURCHASE + """,
+active AS (
+    SELECT f.first_year, f.acquisition_channel, m.year, count(DISTINCT m.customer_key) AS active
+    FROM measured m JOIN first_purchase f ON f.customer_key = m.customer_key
+    WHERE m.year >= f.first_year
+    GROUP BY f.first_year, f.acquisition_channel, m.year
+),
+sizes AS (
+    SELECT first_year, acquisition_channel, count(*) AS cohort_size FROM first_purchase
+    GROUP BY first_year, acquisition_channel
+)
+SELECT a.first_year, a.acquisition_channel, a.year, s.cohort_size, a.active,
+       CAST(a.active AS DOUBLE) / CAST(s.cohort_size AS DOUBLE) AS retention
+FROM active a JOIN sizes s ON s.first_year = a.first_year AND s.acquisition_channel = a.acquisition_channel
+""")
+
+REPEAT_PURCHASE_GAP_SQL = star_sql("""
+days AS (SELECT DISTINCT customer_key, order_date FROM lines WHERE customer_key IS NOT NULL),
+gaps AS (
+    SELECT order_date, order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap
+    FROM days
+)
+SELECT CAST(date_trunc('year', order_date) AS DATE) AS year, count(*) AS repeats,
+       CAST(min(gap) AS INTEGER) AS min_gap, CAST(max(gap) AS INTEGER) AS max_gap,
+       CAST(sum(gap) AS DOUBLE) / count(*) AS avg_gap
+FROM gaps WHERE gap IS NOT NULL GROUP BY ALL
+""")
+
+CUSTOMER_COUNTRY_REVENUE_SQL = star_sql("""
+SELECT c.continent, c.country, m.channel, m.year, count(DISTINCT m.customer_key) AS customers,
+       count(DISTINCT m.order_number) AS orders, CAST(sum(m.revenue) AS DECIMAL(38,3)) AS revenue
+FROM measured m LEFT JOIN customers c ON c.customer_key = m.customer_key
+GROUP BY c.continent, c.country, m.channel, m.year
+""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import days_between, year_start
 from tillroll.operators.windows import with_growth, with_share
+from tillroll.plans.star_schema_sql import star_sql
 
 
 def online_orders(lines: DataFrame, online_key: str = M.ONLINE_STORE) -> DataFrame:
@@ -65,3 +66,39 @@ def lead_time_bands(lines: DataFrame, bounds: Sequence[int] = (4, 10),
     per = with_growth(per, "orders", "year", ["band"], name="orders_growth")
     per = with_share(per, "orders", ["year"], "year_share")
     return per.orderBy("band", "year").select("year", "band", "orders", "orders_growth", "year_share")
+
+
+# Reference SQL (DuckDB).
+_ONLINE_ORDERS = """
+online_orders AS (
+    SELECT DISTINCT order_number, order_date, delivery_date FROM lines WHERE store_key = '0'
+),
+order_days AS (
+    SELECT order_date, delivery_date - order_date AS days FROM online_orders
+)"""
+
+LEAD_TIME_SUMMARY_SQL = star_sql(_ONLINE_ORDERS + """
+SELECT strftime(order_date, '%Y') AS year_label, CAST(max(days) AS INTEGER) AS max_days,
+       CASE WHEN count(days) > 0 THEN CAST(sum(days) // count(days) AS BIGINT) END AS avg_days,
+       CAST(min(days) AS INTEGER) AS min_days
+FROM order_days GROUP BY strftime(order_date, '%Y')
+UNION ALL
+SELECT 'Total', CAST(max(days) AS INTEGER),
+       CASE WHEN count(days) > 0 THEN CAST(sum(days) // count(days) AS BIGINT) END,
+       CAST(min(days) AS INTEGER)
+FROM order_days HAVING count(*) > 0
+""")
+
+LEAD_TIME_BANDS_SQL = star_sql(_ONLINE_ORDERS + """,
+banded AS (
+    SELECT CAST(date_trunc('year', order_date) AS DATE) AS year,
+           CASE WHEN days < 4 THEN 'A' WHEN days < 10 THEN 'B' ELSE 'C' END AS band
+    FROM order_days
+),
+counted AS (SELECT year, band, count(*) AS orders FROM banded GROUP BY year, band)
+SELECT year, band, orders,
+       CAST(orders - lag(orders) OVER (PARTITION BY band ORDER BY year) AS DOUBLE)
+           / NULLIF(CAST(lag(orders) OVER (PARTITION BY band ORDER BY year) AS DOUBLE), 0) AS orders_growth,
+       CAST(orders AS DOUBLE) / CAST(sum(orders) OVER (PARTITION BY year) AS DOUBLE) AS year_share
+FROM counted
+""")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_fails, money_to_decimal
 from tillroll.operators.keys import any_null, keyed_versions, split_unique_keys
+from tillroll.plans.star_schema_sql import star_sql
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import (
     FX_RATES, PRODUCT, PRODUCT_FEED, SALES_COLUMNS, SALES_KEY, SHOPPERS, SHOPS,
@@ -209,3 +210,29 @@ def load_star_schema(spark: SparkSession, raw: RawTables, database: str = DATABA
         [(r.table_name, r.rows_read, r.rows_written, r.rows_rejected) for r in results],
         "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint",
     )
+
+
+# Reference SQL (DuckDB) for the loaded tables, over the raw tables as views.
+CLEAN_MONEY_SQL = star_sql(
+    "SELECT product_key, cost_value AS unit_cost_usd, price_value AS unit_price_usd FROM feed_money")
+LOAD_STORES_SQL = star_sql("SELECT * FROM stores")
+LOAD_PRODUCTS_SQL = star_sql("SELECT * FROM products")
+LOAD_CUSTOMERS_SQL = star_sql("SELECT * FROM customers")
+LOAD_EXCHANGE_RATES_SQL = "SELECT date, currency, rate FROM fx_rates"
+LOAD_SALES_SQL = star_sql("SELECT * FROM sales")
+LOAD_STAR_SCHEMA_SQL = star_sql("""
+SELECT 'store' AS table_name, (SELECT count(*) FROM shops) AS rows_read,
+       (SELECT count(*) FROM stores) AS rows_written,
+       (SELECT count(*) FROM shops) - (SELECT count(*) FROM stores) AS rows_rejected
+UNION ALL
+SELECT 'product', (SELECT count(*) FROM product_feed), (SELECT count(*) FROM products),
+       (SELECT count(*) FROM product_feed) - (SELECT count(*) FROM products)
+UNION ALL
+SELECT 'customer', (SELECT count(*) FROM shoppers), (SELECT count(*) FROM customers),
+       (SELECT count(*) FROM shoppers) - (SELECT count(*) FROM customers)
+UNION ALL
+SELECT 'exchange_rates', (SELECT count(*) FROM fx_rates), (SELECT count(*) FROM fx_rates), 0
+UNION ALL
+SELECT 'sales', (SELECT count(*) FROM order_lines), (SELECT count(*) FROM sales),
+       (SELECT count(*) FROM distinct_order_lines) - (SELECT count(*) FROM sales)
+""")

@@ -14,6 +14,7 @@ from tillroll.functions import measures as M
 from tillroll.operators.running import descending_running_total, order_running
 from tillroll.operators.windows import dense_rank_desc, with_growth, with_share
 from tillroll.plans.lines import with_measures
+from tillroll.plans.star_schema_sql import star_sql
 from tillroll.sources.schemas import AMOUNT
 
 
@@ -119,3 +120,94 @@ def loss_making_products(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.col("gross_profit"), F.lit(0)).cast(AMOUNT).alias("gross_profit"),
     )
+
+
+# Reference SQL (DuckDB): plain ordered windows over all products.
+PARETO_UNITS_SQL = star_sql("""
+per_product AS (SELECT product_key, CAST(sum(quantity) AS BIGINT) AS units FROM lines GROUP BY product_key),
+curve AS (
+    SELECT product_key, units, CAST(sum(units) OVER () AS BIGINT) AS total,
+           CAST(sum(units) OVER (ORDER BY units DESC, product_key ASC NULLS LAST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+    FROM per_product
+)
+SELECT product_key, units, total, running_total,
+       CAST(running_total AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS running_share
+FROM curve
+""")
+
+PARETO_PROFIT_SQL = star_sql("""
+per_product AS (
+    SELECT product_key, CAST(sum(gross_profit) AS DECIMAL(38,3)) AS gross_profit FROM measured GROUP BY product_key
+),
+curve AS (
+    SELECT product_key, gross_profit, CAST(sum(gross_profit) OVER () AS DECIMAL(38,3)) AS total,
+           CAST(sum(gross_profit) OVER (ORDER BY gross_profit DESC NULLS LAST, product_key ASC NULLS LAST
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,3))
+               AS running_total
+    FROM per_product
+)
+SELECT product_key, gross_profit, total, running_total,
+       CAST(running_total AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS running_share
+FROM curve
+""")
+
+TOP_PRODUCTS_BY_UNITS_SQL = ("SELECT product_key, units, running_share FROM (" + PARETO_UNITS_SQL
+                             + ") WHERE running_share < 0.1")
+
+TOP_PRODUCTS_BY_PROFIT_SQL = ("SELECT product_key, gross_profit, running_share FROM (" + PARETO_PROFIT_SQL
+                              + ") WHERE running_share < 0.1")
+
+STAR_PRODUCTS_SQL = star_sql("""
+SELECT * FROM products
+WHERE product_key IN (SELECT product_key FROM (""" + TOP_PRODUCTS_BY_UNITS_SQL + """))
+  AND product_key IN (SELECT product_key FROM (""" + TOP_PRODUCTS_BY_PROFIT_SQL + """))
+""")
+
+_PRODUCT_YEARS = """
+product_years AS (
+    SELECT product_key, year, CAST(sum(quantity) AS BIGINT) AS units,
+           CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue, CAST(sum(gross_profit) AS DECIMAL(38,3)) AS gross_profit
+    FROM measured GROUP BY product_key, year
+)"""
+
+PRODUCT_YEARLY_PERFORMANCE_SQL = star_sql(_PRODUCT_YEARS + """
+SELECT product_key, year, units, revenue, gross_profit,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM product_years
+""")
+
+CATEGORY_PERFORMANCE_SQL = star_sql("""
+categories AS (
+    SELECT p.category, p.subcategory, m.year, CAST(sum(m.quantity) AS BIGINT) AS units,
+           CAST(sum(m.revenue) AS DECIMAL(38,3)) AS revenue, CAST(sum(m.gross_profit) AS DECIMAL(38,3)) AS gross_profit
+    FROM measured m LEFT JOIN products p ON p.product_key = m.product_key
+    GROUP BY p.category, p.subcategory, m.year
+)
+SELECT category, subcategory, year, units, revenue, gross_profit,
+       CAST(gross_profit AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS gross_margin,
+       CAST(revenue - lag(revenue) OVER w AS DOUBLE) / NULLIF(CAST(lag(revenue) OVER w AS DOUBLE), 0)
+           AS revenue_growth
+FROM categories WINDOW w AS (PARTITION BY category, subcategory ORDER BY year)
+""")
+
+BRAND_SHARE_SQL = star_sql("""
+brands AS (
+    SELECT p.brand, m.year, CAST(sum(m.revenue) AS DECIMAL(38,3)) AS revenue
+    FROM measured m LEFT JOIN products p ON p.product_key = m.product_key
+    GROUP BY p.brand, m.year
+)
+SELECT brand, year, revenue,
+       CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE), 0) AS revenue_share
+FROM brands
+""")
+
+LOSS_MAKING_PRODUCTS_SQL = star_sql("""
+sold AS (
+    SELECT product_key, sum(quantity) AS units, sum(gross_profit) AS gross_profit FROM measured GROUP BY product_key
+)
+SELECT p.product_key, p.unit_cost_usd, p.unit_price_usd, CAST(COALESCE(s.units, 0) AS BIGINT) AS units,
+       CAST(COALESCE(s.gross_profit, 0) AS DECIMAL(38,3)) AS gross_profit
+FROM products p LEFT JOIN sold s ON s.product_key = p.product_key
+WHERE p.unit_price_usd < p.unit_cost_usd
+""")

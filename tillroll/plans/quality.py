@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ONLINE_STORE
 from tillroll.operators.keys import any_null, distinct_row_counts
+from tillroll.plans.star_schema_sql import star_sql
 from tillroll.plans.loading import ORDER_NUMBER_LENGTH, money_parse_failures
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import SALES_COLUMNS, SALES_KEY
@@ -177,3 +178,82 @@ def quality_audit(raw: RawTables) -> DataFrame:
         F.col("offending_rows").cast("bigint").alias("offending_rows"),
         (F.col("offending_rows") == 0).alias("passed"),
     )
+
+
+# Reference SQL (DuckDB) for the checks, over the raw tables registered as views.
+CHECK_MONEY_PARSE_SQL = star_sql("""
+SELECT product_key, unit_cost_usd, unit_price_usd, cost_value IS NULL AS cost_fails,
+       price_value IS NULL AS price_fails
+FROM feed_money WHERE cost_value IS NULL OR price_value IS NULL
+""")
+
+CHECK_NULL_KEYS_SQL = "SELECT * FROM order_lines WHERE order_number IS NULL OR line IS NULL"
+
+CHECK_DUPLICATE_KEYS_SQL = """
+WITH keyed AS (SELECT * FROM order_lines WHERE order_number IS NOT NULL AND line IS NOT NULL),
+row_counts AS (SELECT order_number, line, count(*) AS n_rows FROM keyed GROUP BY order_number, line),
+version_counts AS (
+    SELECT order_number, line, count(*) AS n_distinct
+    FROM (SELECT DISTINCT * FROM keyed) GROUP BY order_number, line
+)
+SELECT r.order_number, r.line, r.n_rows, v.n_distinct
+FROM row_counts r JOIN version_counts v ON v.order_number = r.order_number AND v.line = r.line
+WHERE r.n_rows > 1
+"""
+
+CHECK_ORDER_NUMBER_LENGTH_SQL = """
+SELECT order_number, line, CAST(length(order_number) AS INTEGER) AS n_chars
+FROM order_lines WHERE length(order_number) > 100
+"""
+
+CHECK_ORPHANS_SQL = """
+SELECT * FROM (
+    SELECT o.*,
+        NOT EXISTS (SELECT 1 FROM shops s WHERE s.store_key = o.store_key) AS missing_store,
+        NOT EXISTS (SELECT 1 FROM product_feed p WHERE p.product_key = o.product_key) AS missing_product,
+        NOT EXISTS (SELECT 1 FROM shoppers c WHERE c.customer_key = o.customer_key) AS missing_customer
+    FROM order_lines o
+) WHERE missing_store OR missing_product OR missing_customer
+"""
+
+PROFILE_STORE_CURRENCIES_SQL = """
+SELECT store_key, count(DISTINCT currency) AS n_currencies FROM order_lines GROUP BY store_key
+"""
+
+CHECK_ONLINE_UNDELIVERED_SQL = "SELECT * FROM order_lines WHERE store_key = '0' AND delivery_date IS NULL"
+
+CHECK_PHYSICAL_DELIVERED_SQL = """
+SELECT * FROM order_lines
+WHERE delivery_date IS NOT NULL AND store_key IS NOT NULL AND store_key <> '0'
+"""
+
+PROFILE_DATE_RANGE_SQL = "SELECT min(order_date) AS first_order, max(order_date) AS last_order FROM order_lines"
+
+CHECK_STORE_AREA_SQL = """
+SELECT * FROM shops
+WHERE store_key <> '0'
+  AND (square_meters IS NULL
+       OR try_cast(trim(square_meters) AS DECIMAL(38,10)) IS NULL
+       OR try_cast(trim(square_meters) AS DECIMAL(38,10)) = 0)
+"""
+
+CHECK_RATE_DUPLICATES_SQL = """
+SELECT date, currency, count(*) AS n_rows, count(DISTINCT rate) AS n_rates
+FROM fx_rates GROUP BY date, currency HAVING count(*) > 1
+"""
+
+QUALITY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS offending_rows, count(*) = 0 AS passed "
+    f"FROM ({sql.strip()}) AS found"
+    for name, sql in [
+        ("check_money_parse", CHECK_MONEY_PARSE_SQL),
+        ("check_null_keys", CHECK_NULL_KEYS_SQL),
+        ("check_duplicate_keys", CHECK_DUPLICATE_KEYS_SQL),
+        ("check_order_number_length", CHECK_ORDER_NUMBER_LENGTH_SQL),
+        ("check_orphans", CHECK_ORPHANS_SQL),
+        ("check_online_undelivered", CHECK_ONLINE_UNDELIVERED_SQL),
+        ("check_physical_delivered", CHECK_PHYSICAL_DELIVERED_SQL),
+        ("check_store_area", CHECK_STORE_AREA_SQL),
+        ("check_rate_duplicates", CHECK_RATE_DUPLICATES_SQL),
+    ]
+)

@@ -14,7 +14,8 @@ from tillroll.functions import measures as M
 from tillroll.functions.calendar import month_start
 from tillroll.functions.text import money_text, percent_text
 from tillroll.operators.windows import with_growth, with_share
-from tillroll.plans.lines import STAR_SCHEMA_SQL, with_measures
+from tillroll.plans.lines import with_measures
+from tillroll.plans.star_schema_sql import star_sql
 
 
 def annual_performance(lines: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def partial_year_detection(order_lines: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables registered as views.
-ANNUAL_PERFORMANCE_SQL = "WITH " + STAR_SCHEMA_SQL + """,
+ANNUAL_PERFORMANCE_SQL = star_sql("""
 yearly AS (
     SELECT year, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue, CAST(sum(cost) AS DECIMAL(38,3)) AS cost,
            CAST(sum(gross_profit) AS DECIMAL(38,3)) AS gross_profit
@@ -144,7 +145,7 @@ SELECT year, revenue,
        gross_profit,
        CAST(gross_profit AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS gross_margin
 FROM previous
-"""
+""")
 
 
 def sales_with_dimensions(lines: DataFrame, stores: DataFrame, products: DataFrame,
@@ -166,3 +167,67 @@ def sales_with_dimensions(lines: DataFrame, stores: DataFrame, products: DataFra
         "order_number", "line", "order_date", "channel", "store_country", "store_state", "brand",
         "category", "customer_country", "quantity", F.col("revenue").cast("decimal(21,3)").alias("revenue"),
     )
+
+ANNUAL_REPORT_TEXT_SQL = "WITH performance AS (" + ANNUAL_PERFORMANCE_SQL + """)
+SELECT strftime(year, '%Y') AS year,
+       format('{:,.2f}', round(revenue, 2)) AS revenue,
+       format('{:,.2f}', round(CAST(revenue_growth AS DECIMAL(30,12)) * 100, 2)) || '%' AS revenue_growth,
+       format('{:,.2f}', round(cost, 2)) AS cost,
+       format('{:,.2f}', round(CAST(cost_growth AS DECIMAL(30,12)) * 100, 2)) || '%' AS cost_growth,
+       format('{:,.2f}', round(gross_profit, 2)) AS gross_profit,
+       format('{:,.2f}', round(CAST(gross_margin AS DECIMAL(30,12)) * 100, 2)) || '%' AS gross_margin
+FROM performance
+"""
+
+CHANNEL_SHARE_SQL = star_sql("""
+per AS (
+    SELECT channel, year, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue FROM measured GROUP BY channel, year
+)
+SELECT channel, year, revenue,
+       CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE), 0) AS revenue_share
+FROM per
+""")
+
+DAILY_CHANNEL_REVENUE_SQL = star_sql("""
+SELECT order_date, channel, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+FROM measured GROUP BY order_date, channel
+""")
+
+MONTHLY_REVENUE_GROWTH_SQL = star_sql("""
+monthly AS (
+    SELECT channel, CAST(date_trunc('month', order_date) AS DATE) AS month,
+           CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+    FROM measured GROUP BY ALL
+)
+SELECT a.channel, a.month, a.revenue, b.revenue AS revenue_ly,
+       CAST(a.revenue - b.revenue AS DOUBLE) / NULLIF(CAST(b.revenue AS DOUBLE), 0) AS growth_ly
+FROM monthly a
+LEFT JOIN monthly b ON b.channel = a.channel AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+""")
+
+ORDER_HEADERS_SQL = star_sql("""
+SELECT order_number, order_date, delivery_date, customer_key, store_key,
+       CASE WHEN store_key = '0' THEN 'online' ELSE 'physical' END AS channel,
+       count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+FROM measured GROUP BY order_number, order_date, delivery_date, customer_key, store_key
+""")
+
+PARTIAL_YEAR_DETECTION_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, min(order_date) AS first_day, max(order_date) AS last_day,
+       count(DISTINCT order_date) AS days_with_orders,
+       max(order_date) < make_date(year(order_date), 12, 31) OR min(order_date) > make_date(year(order_date), 1, 1)
+           AS partial
+FROM order_lines WHERE order_date IS NOT NULL GROUP BY year(order_date)
+"""
+
+SALES_WITH_DIMENSIONS_SQL = star_sql("""
+SELECT m.order_number, m.line, m.order_date, m.channel, s.country AS store_country, s.state AS store_state,
+       p.brand, p.category, c.country AS customer_country, m.quantity,
+       CAST(m.revenue AS DECIMAL(21,3)) AS revenue
+FROM measured m
+LEFT JOIN stores s ON s.store_key = m.store_key
+LEFT JOIN products p ON p.product_key = m.product_key
+LEFT JOIN customers c ON c.customer_key = m.customer_key
+""")

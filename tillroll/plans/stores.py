@@ -15,6 +15,7 @@ from tillroll.functions import measures as M
 from tillroll.functions.calendar import calendar_years_between
 from tillroll.operators.windows import dense_rank_desc, with_growth
 from tillroll.plans.lines import with_measures
+from tillroll.plans.star_schema_sql import star_sql
 
 GROUP = ["state", "country", "open_date"]
 
@@ -118,3 +119,67 @@ def store_age_profile(ranking: DataFrame) -> DataFrame:
         M.amount_sum(F.col("revenue")).alias("revenue"),
         F.avg("revenue_per_m2").alias("mean_revenue_per_m2"),
     ).orderBy("age_years")
+
+
+# Reference SQL (DuckDB). The reference date is the last order date of the sales
+# table and the drill-down country is the one with the most physical stores, as
+# the named jobs choose them.
+_STORE_GROUPS = """
+as_of AS (SELECT max(order_date) AS day FROM sales),
+store_lines AS (
+    SELECT m.*, s.state, s.country, s.open_date, s.square_meters
+    FROM measured m LEFT JOIN shops s ON s.store_key = m.store_key
+),
+store_groups AS (
+    SELECT state, country, open_date,
+           CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue, CAST(sum(gross_profit) AS DECIMAL(38,3)) AS gross_profit,
+           max(try_cast(trim(square_meters) AS DECIMAL(18,3))) AS area,
+           min(order_date) AS first_sale, max(order_date) AS last_sale
+    FROM store_lines {where} GROUP BY state, country, open_date
+)
+SELECT state, country, open_date,
+       CAST(year((SELECT day FROM as_of)) - year(open_date) AS INTEGER) AS age_years,
+       CAST(dense_rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+       revenue, gross_profit,
+       CASE WHEN area IS NOT NULL AND area <> 0 THEN round(CAST(revenue AS DOUBLE) / CAST(area AS DOUBLE), 3) END
+           AS revenue_per_m2
+       {extra}
+FROM store_groups
+"""
+
+STORE_RANKING_SQL = star_sql(_STORE_GROUPS.format(where="", extra=""))
+
+STORE_COUNTRY_DRILLDOWN_SQL = star_sql(_STORE_GROUPS.format(
+    where="""WHERE country = (
+        SELECT country FROM shops WHERE store_key <> '0' AND country IS NOT NULL
+        GROUP BY country ORDER BY count(*) DESC, country LIMIT 1)""",
+    extra=", first_sale, last_sale",
+))
+
+STORE_ACTIVITY_SPAN_SQL = star_sql("""
+per_store AS (
+    SELECT store_key, min(order_date) AS first_sale, max(order_date) AS last_sale, count(*) AS n_lines
+    FROM sales GROUP BY store_key
+)
+SELECT s.store_key, s.country, s.state, p.first_sale, p.last_sale, COALESCE(p.n_lines, 0) AS n_lines,
+       p.last_sale IS NULL OR p.last_sale < (SELECT max(order_date) FROM sales) - 90 AS dormant
+FROM shops s LEFT JOIN per_store p ON p.store_key = s.store_key
+""")
+
+STORE_YEARLY_PERFORMANCE_SQL = star_sql("""
+yearly AS (
+    SELECT store_key, year, count(*) AS lines, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue,
+           CAST(sum(gross_profit) AS DECIMAL(38,3)) AS gross_profit
+    FROM measured GROUP BY store_key, year
+)
+SELECT store_key, year, lines, revenue, gross_profit,
+       CAST(revenue - lag(revenue) OVER w AS DOUBLE) / NULLIF(CAST(lag(revenue) OVER w AS DOUBLE), 0)
+           AS revenue_growth
+FROM yearly WINDOW w AS (PARTITION BY store_key ORDER BY year)
+""")
+
+STORE_AGE_PROFILE_SQL = "WITH ranking AS (" + STORE_RANKING_SQL + """)
+SELECT age_years, count(*) AS stores, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue,
+       avg(revenue_per_m2) AS mean_revenue_per_m2
+FROM ranking WHERE revenue_per_m2 IS NOT NULL GROUP BY age_years
+"""
