@@ -341,3 +341,40 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_setup(spark: SparkSession, folder: str):
+    from tillroll.streaming.runner import StreamLayout, order_lines_source
+
+    source = order_lines_source(folder)
+    return source, StreamLayout.for_source(spark, source)
+
+
+def stream_load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming import runner
+
+    source, layout = _stream_setup(spark, folder)
+    return runner.stream_load_order_lines(spark, source, layout)
+
+
+def stream_daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming import runner
+
+    source, layout = _stream_setup(spark, folder)
+    return runner.stream_daily_channel_revenue(spark, source, _raw(spark, folder).product_feed, layout)
+
+
+def stream_customer_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming import runner
+
+    source, layout = _stream_setup(spark, folder)
+    return runner.stream_customer_first_purchase(spark, source, layout)
+
+
+def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming import runner
+
+    source, layout = _stream_setup(spark, folder)
+    return runner.stream_quality_counters(spark, source, _raw(spark, folder), layout)
