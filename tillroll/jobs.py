@@ -173,20 +173,17 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stores
 
-def _as_of(star: Star):
-    return report.latest_order_date(star.sales)
-
-
 def store_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    return stores.store_ranking(star.lines(), _raw(spark, folder).shops, _as_of(star))
+    raw = _raw(spark, folder)
+    return stores.store_ranking(Star.from_raw(raw).lines(), raw.shops,
+                                report.latest_order_date(raw.order_lines))
 
 
 def store_country_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    shops = _raw(spark, folder).shops
-    return stores.store_country_drilldown(star.lines(), shops, report.busiest_country(shops),
-                                          _as_of(star))
+    raw = _raw(spark, folder)
+    return stores.store_country_drilldown(Star.from_raw(raw).lines(), raw.shops,
+                                          report.busiest_country(raw.shops),
+                                          report.latest_order_date(raw.order_lines))
 
 
 def store_activity_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,9 +196,7 @@ def store_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_age_profile(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    ranking = stores.store_ranking(star.lines(), _raw(spark, folder).shops, _as_of(star))
-    return stores.store_age_profile(ranking)
+    return stores.store_age_profile(store_ranking(spark, folder))
 
 
 # ---------------------------------------------------------------- products

@@ -15,6 +15,7 @@ from tillroll.operators.running import descending_running_total, order_running
 from tillroll.operators.windows import dense_rank_desc, with_growth, with_share
 from tillroll.plans.lines import with_measures
 from tillroll.plans.star_schema_sql import star_sql
+from tillroll.session import checkpoint_root
 from tillroll.sources.schemas import AMOUNT
 
 
@@ -27,10 +28,24 @@ def product_year_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def pareto_units(lines: DataFrame, buckets: int = 64) -> DataFrame:
-    """Units per product, largest first (ties by key), with the running share of units."""
-    per = lines.groupBy("product_key").agg(F.sum("quantity").cast("bigint").alias("units"))
-    curve = descending_running_total(per, "product_key", "units", buckets)
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Units and gross profit per product over all analysed lines."""
+    return with_measures(lines).groupBy("product_key").agg(
+        F.sum("quantity").cast("bigint").alias("units"),
+        M.amount_sum(F.col("gross_profit")).alias("gross_profit"),
+    )
+
+
+def pareto_units(lines: DataFrame, buckets: int = 64, totals: DataFrame | None = None) -> DataFrame:
+    """Units per product, largest first (ties by key), with the running share of units.
+
+    ``totals`` may pass a materialised :func:`product_totals` to reuse.
+    """
+    if totals is None:
+        per = lines.groupBy("product_key").agg(F.sum("quantity").cast("bigint").alias("units"))
+    else:
+        per = totals.select("product_key", "units")
+    curve = descending_running_total(per, "product_key", "units", buckets, materialize=totals is None)
     return order_running(curve, "product_key", "units").select(
         "product_key", "units",
         F.col("total").cast("bigint").alias("total"),
@@ -39,14 +54,18 @@ def pareto_units(lines: DataFrame, buckets: int = 64) -> DataFrame:
     )
 
 
-def pareto_profit(lines: DataFrame, buckets: int = 64) -> DataFrame:
+def pareto_profit(lines: DataFrame, buckets: int = 64, totals: DataFrame | None = None) -> DataFrame:
     """Gross profit per product, largest first, with the running share of profit.
 
     Profit can be negative, so the share can fall along the curve.
     """
-    per = with_measures(lines).groupBy("product_key").agg(
-        M.amount_sum(F.col("gross_profit")).alias("gross_profit"))
-    curve = descending_running_total(per, "product_key", "gross_profit", buckets)
+    if totals is None:
+        per = with_measures(lines).groupBy("product_key").agg(
+            M.amount_sum(F.col("gross_profit")).alias("gross_profit"))
+    else:
+        per = totals.select("product_key", "gross_profit")
+    curve = descending_running_total(per, "product_key", "gross_profit", buckets,
+                                     materialize=totals is None)
     return order_running(curve, "product_key", "gross_profit").select(
         "product_key", "gross_profit",
         F.col("total").cast(AMOUNT).alias("total"),
@@ -55,23 +74,30 @@ def pareto_profit(lines: DataFrame, buckets: int = 64) -> DataFrame:
     )
 
 
-def top_products_by_units(lines: DataFrame, cutoff: float = 0.1) -> DataFrame:
+def top_products_by_units(lines: DataFrame, cutoff: float = 0.1,
+                          totals: DataFrame | None = None) -> DataFrame:
     """Head of the units curve: running share strictly below ``cutoff``."""
-    return pareto_units(lines).filter(F.col("running_share") < cutoff).select(
+    return pareto_units(lines, totals=totals).filter(F.col("running_share") < cutoff).select(
         "product_key", "units", "running_share")
 
 
-def top_products_by_profit(lines: DataFrame, cutoff: float = 0.1) -> DataFrame:
+def top_products_by_profit(lines: DataFrame, cutoff: float = 0.1,
+                           totals: DataFrame | None = None) -> DataFrame:
     """Products whose running share of profit is below ``cutoff``; every row tested."""
-    return pareto_profit(lines).filter(F.col("running_share") < cutoff).select(
+    return pareto_profit(lines, totals=totals).filter(F.col("running_share") < cutoff).select(
         "product_key", "gross_profit", "running_share")
 
 
 def star_products(lines: DataFrame, products: DataFrame, cutoff: float = 0.1) -> DataFrame:
-    """Loaded products that lead both by units and by gross profit."""
+    """Loaded products that lead both by units and by gross profit.
+
+    Both curves come from one per-product aggregate, checkpointed once.
+    """
+    checkpoint_root(lines.sparkSession)
+    totals = product_totals(lines).checkpoint(eager=True)
     both = (
-        top_products_by_units(lines, cutoff).select("product_key")
-        .intersect(top_products_by_profit(lines, cutoff).select("product_key"))
+        top_products_by_units(lines, cutoff, totals).select("product_key")
+        .intersect(top_products_by_profit(lines, cutoff, totals).select("product_key"))
     )
     return products.join(both, "product_key", "left_semi")
 

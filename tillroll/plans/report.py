@@ -20,9 +20,12 @@ from tillroll.sources.raw import RawTables
 from tillroll.sources.warehouse import replace_table
 
 
-def latest_order_date(sales_rows: DataFrame) -> dt.date | None:
-    """The last order date of the sales rows: the data's own 'today'."""
-    return sales_rows.agg(F.max("order_date")).first()[0]
+def latest_order_date(order_lines: DataFrame) -> dt.date | None:
+    """The last order date of the delivered lines: the data's own 'today'.
+
+    Reads only the date column of the raw lines, so it costs one narrow scan.
+    """
+    return order_lines.agg(F.max("order_date")).first()[0]
 
 
 def busiest_country(shops: DataFrame, online_key: str = ONLINE_STORE) -> str | None:
@@ -47,7 +50,7 @@ def business_questions_report(spark: SparkSession, raw: RawTables, database: str
     loaded.collect()
     star = Star.from_database(spark, database)
     lines = replace_table(star.lines(exclude_year), database, "enriched_sales")
-    as_of = as_of or latest_order_date(star.sales) or dt.date.today()
+    as_of = as_of or latest_order_date(raw.order_lines) or dt.date.today()
     country = country or busiest_country(star.stores)
 
     first = replace_table(customers.customer_first_purchase(lines), database, "customer_first_purchase")

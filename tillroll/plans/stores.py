@@ -121,11 +121,11 @@ def store_age_profile(ranking: DataFrame) -> DataFrame:
     ).orderBy("age_years")
 
 
-# Reference SQL (DuckDB). The reference date is the last order date of the sales
-# table and the drill-down country is the one with the most physical stores, as
-# the named jobs choose them.
+# Reference SQL (DuckDB). The reference date is the last order date of the raw
+# order lines and the drill-down country is the one with the most physical stores,
+# as the named jobs choose them.
 _STORE_GROUPS = """
-as_of AS (SELECT max(order_date) AS day FROM sales),
+as_of AS (SELECT max(order_date) AS day FROM order_lines),
 store_lines AS (
     SELECT m.*, s.state, s.country, s.open_date, s.square_meters
     FROM measured m LEFT JOIN shops s ON s.store_key = m.store_key
