@@ -195,6 +195,15 @@ def store_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
     return stores.store_yearly_performance(_lines(spark, folder))
 
 
+def store_productivity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return stores.store_productivity_trend(Star.from_raw(raw).lines(), raw.shops)
+
+
+def basket_size(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.basket_size(_lines(spark, folder))
+
+
 def store_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     return stores.store_age_profile(store_ranking(spark, folder))
 

@@ -127,6 +127,29 @@ def partial_year_detection(order_lines: DataFrame) -> DataFrame:
 
 
 
+def basket_size(lines: DataFrame) -> DataFrame:
+    """Average basket per year and channel: lines, units and revenue per order.
+
+    Orders are the rows of :func:`order_headers`; revenue averages over orders with
+    a price.
+    """
+    headers = order_headers(lines)
+    per = headers.groupBy(F.trunc("order_date", "year").alias("year"), "channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("n_lines").alias("_lines"),
+        F.sum("units").alias("_units"),
+        M.amount_sum(F.col("revenue")).alias("revenue"),
+        F.count("revenue").alias("_priced"),
+    )
+    return per.select(
+        "year", "channel", "orders",
+        M.ratio(F.col("_lines"), F.col("orders")).alias("lines_per_order"),
+        M.ratio(F.col("_units"), F.col("orders")).alias("units_per_order"),
+        "revenue",
+        M.ratio(F.col("revenue"), F.col("_priced")).alias("revenue_per_order"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views.
 ANNUAL_PERFORMANCE_SQL = star_sql("""
 yearly AS (
@@ -231,3 +254,18 @@ LEFT JOIN stores s ON s.store_key = m.store_key
 LEFT JOIN products p ON p.product_key = m.product_key
 LEFT JOIN customers c ON c.customer_key = m.customer_key
 """)
+
+BASKET_SIZE_SQL = star_sql("""
+headers AS (
+    SELECT order_number, order_date, delivery_date, customer_key, store_key,
+           CASE WHEN store_key = '0' THEN 'online' ELSE 'physical' END AS channel,
+           count(*) AS n_lines, sum(quantity) AS units, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+    FROM measured GROUP BY order_number, order_date, delivery_date, customer_key, store_key
+)
+SELECT CAST(date_trunc('year', order_date) AS DATE) AS year, channel, count(*) AS orders,
+       CAST(sum(n_lines) AS DOUBLE) / count(*) AS lines_per_order,
+       CAST(sum(units) AS DOUBLE) / count(*) AS units_per_order,
+       CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue,
+       CAST(sum(revenue) AS DOUBLE) / NULLIF(CAST(count(revenue) AS DOUBLE), 0) AS revenue_per_order
+FROM headers GROUP BY ALL
+""")

@@ -121,6 +121,19 @@ def store_age_profile(ranking: DataFrame) -> DataFrame:
     ).orderBy("age_years")
 
 
+def store_productivity_trend(lines: DataFrame, shops: DataFrame) -> DataFrame:
+    """Revenue per square metre of each store and year, with its change over the
+    store's previous year. Stores without a usable area get NULL productivity."""
+    yearly = with_measures(lines).groupBy("store_key", "year").agg(
+        M.amount_sum(F.col("revenue")).alias("revenue"))
+    areas = shops.select("store_key", _area(F.col("square_meters")).alias("area"))
+    joined = yearly.join(areas, "store_key", "left")
+    per_m2 = F.when(F.col("area") != 0, F.col("revenue").cast("double") / F.col("area").cast("double"))
+    trend = joined.withColumn("revenue_per_m2", per_m2)
+    trend = with_growth(trend, "revenue_per_m2", "year", ["store_key"], name="productivity_growth")
+    return trend.select("store_key", "year", "revenue", "area", "revenue_per_m2", "productivity_growth")
+
+
 # Reference SQL (DuckDB). The reference date is the last order date of the raw
 # order lines and the drill-down country is the one with the most physical stores,
 # as the named jobs choose them.
@@ -183,3 +196,21 @@ SELECT age_years, count(*) AS stores, CAST(sum(revenue) AS DECIMAL(38,3)) AS rev
        avg(revenue_per_m2) AS mean_revenue_per_m2
 FROM ranking WHERE revenue_per_m2 IS NOT NULL GROUP BY age_years
 """
+
+STORE_PRODUCTIVITY_TREND_SQL = star_sql("""
+yearly AS (
+    SELECT store_key, year, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue FROM measured GROUP BY store_key, year
+),
+joined AS (
+    SELECT y.store_key, y.year, y.revenue, try_cast(trim(s.square_meters) AS DECIMAL(18,3)) AS area
+    FROM yearly y LEFT JOIN shops s ON s.store_key = y.store_key
+),
+measured_area AS (
+    SELECT *, CASE WHEN area <> 0 THEN CAST(revenue AS DOUBLE) / CAST(area AS DOUBLE) END AS revenue_per_m2
+    FROM joined
+)
+SELECT store_key, year, revenue, area, revenue_per_m2,
+       (revenue_per_m2 - lag(revenue_per_m2) OVER w) / NULLIF(lag(revenue_per_m2) OVER w, 0)
+           AS productivity_growth
+FROM measured_area WINDOW w AS (PARTITION BY store_key ORDER BY year)
+""")
