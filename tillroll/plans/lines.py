@@ -81,6 +81,19 @@ class Star:
     def lines(self, exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
         return enriched_lines(self.sales, self.products, exclude_year)
 
+    def register_views(self, prefix: str = "", exclude_year: int | None = EXCLUDE_YEAR) -> list[str]:
+        """Name the tables and the analysed lines as temporary views for SQL users.
+
+        Views are lazy: a query on ``lines`` runs the joins when it runs.
+        """
+        frames = {
+            "store": self.stores, "product": self.products, "customer": self.customers,
+            "exchange_rates": self.rates, "sales": self.sales, "lines": self.lines(exclude_year),
+        }
+        for name, frame in frames.items():
+            frame.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in frames]
+
 
 # Reference SQL (DuckDB) for the analysed lines.
 ENRICHED_LINES_SQL = star_sql("""

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_fails, money_to_decimal
+from tillroll.operators.constraints import enforce_max_length, enforce_primary_key
 from tillroll.operators.keys import any_null, keyed_versions, split_unique_keys
 from tillroll.plans.star_schema_sql import star_sql
 from tillroll.sources.raw import RawTables
@@ -152,8 +153,17 @@ class LoadResult:
 
 
 def _write_with_quarantine(spark: SparkSession, source: DataFrame, kept: DataFrame,
-                           rejected: DataFrame | None, database: str, table: str) -> LoadResult:
+                           rejected: DataFrame | None, database: str, table: str,
+                           keys: list[str] | None = None) -> LoadResult:
+    """Write the kept rows and the quarantine.
+
+    With ``keys`` the kept rows are checked against the primary key first and the
+    write is refused if it fails; the split above already guarantees it, so this
+    is a gate against a broken rule, costing one aggregation on the key.
+    """
     ensure_database(spark, database)
+    if keys:
+        enforce_primary_key(kept, keys)
     written = replace_table(kept, database, table)
     rejected_rows = 0
     if rejected is not None:
@@ -164,13 +174,14 @@ def _write_with_quarantine(spark: SparkSession, source: DataFrame, kept: DataFra
 
 def load_stores(spark: SparkSession, shops: DataFrame, database: str = DATABASE) -> LoadResult:
     kept, rejected = store_table(shops)
-    return _write_with_quarantine(spark, shops, kept, rejected, database, "store")
+    return _write_with_quarantine(spark, shops, kept, rejected, database, "store", ["store_key"])
 
 
 def load_products(spark: SparkSession, product_feed: DataFrame,
                   database: str = DATABASE) -> LoadResult:
     kept, rejected = product_table(product_feed)
-    return _write_with_quarantine(spark, product_feed, kept, rejected, database, "product")
+    return _write_with_quarantine(spark, product_feed, kept, rejected, database, "product",
+                                  ["product_key"])
 
 
 def load_customers(spark: SparkSession, shoppers: DataFrame,
@@ -188,9 +199,14 @@ def load_exchange_rates(spark: SparkSession, fx_rates: DataFrame,
 
 
 def load_sales(spark: SparkSession, order_lines: DataFrame, database: str = DATABASE,
-               max_key_length: int = ORDER_NUMBER_LENGTH) -> LoadResult:
+               max_key_length: int = ORDER_NUMBER_LENGTH, verify_keys: bool = False) -> LoadResult:
+    """Load the sales table. ``verify_keys`` re-checks the written key and the key
+    length, an extra pass over the table that the key rules already make redundant."""
     kept, rejected = sales_table(order_lines, max_key_length)
-    return _write_with_quarantine(spark, order_lines, kept, rejected, database, "sales")
+    if verify_keys:
+        enforce_max_length(kept, {"order_number": max_key_length})
+    return _write_with_quarantine(spark, order_lines, kept, rejected, database, "sales",
+                                  SALES_KEY if verify_keys else None)
 
 
 def load_star_schema(spark: SparkSession, raw: RawTables, database: str = DATABASE) -> DataFrame:

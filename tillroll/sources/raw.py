@@ -48,6 +48,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     )
 
 
+def read_raw_csv(spark: SparkSession, path: str, name: str, date_format: str = "M/d/yyyy") -> DataFrame:
+    """Read a CSV export of one raw table against its declared schema."""
+    return read_csv(spark, path, RAW_SCHEMAS[name], date_format=date_format)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The five raw inputs of the retail star schema."""
@@ -61,3 +66,12 @@ class RawTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
         return cls(**{name: read_raw(spark, folder, name) for name in RAW_SCHEMAS})
+
+    @classmethod
+    def from_csv_folder(cls, spark: SparkSession, folder: str,
+                        date_format: str = "M/d/yyyy") -> "RawTables":
+        """The five tables from ``<name>.csv`` exports in ``folder``."""
+        return cls(**{
+            name: read_raw_csv(spark, f"{folder.rstrip('/')}/{name}.csv", name, date_format)
+            for name in RAW_SCHEMAS
+        })
