@@ -131,6 +131,19 @@ def test_bucketed_running_total_equals_plain_window(spark):
     assert got == want
 
 
+def test_running_total_splits_a_value_shared_by_most_rows(spark):
+    data = [(f"k{i:04d}", 5) for i in range(900)] + [(f"h{i}", 100 - i) for i in range(100)]
+    df = spark.createDataFrame(data, "k string, m int")
+    curve = descending_running_total(df, "k", "m", buckets=8)
+    got = {r["k"]: r["running_total"] for r in curve.collect()}
+    order = Window.orderBy(F.col("m").desc_nulls_last(), F.col("k").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    want = {r["k"]: r["rt"] for r in df.select("k", F.sum("m").over(order).alias("rt")).collect()}
+    assert got == want
+    tied_slices = curve.filter(F.col("m") == 5).select("_bucket").distinct().count()
+    assert tied_slices > 1
+
+
 def test_sales_keys(spark):
     base = (D(2019, 1, 1), None, "c", "5", "p", 1, "USD")
     rows = [("1", "0", *base), ("1", "0", *base),

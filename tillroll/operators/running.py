@@ -1,59 +1,62 @@
 """Running totals over a globally ordered set of rows, without a single-task window.
 
 A plain ``sum() over (order by ...)`` sends every row to one task. Here the rows
-are cut into ordered buckets by value boundaries taken from approximate quantiles
-of the measure; each bucket gets the total of all buckets before it (a tiny table
-of one row per bucket, broadcast by construction), and the running sum inside a
-bucket is a window partitioned by bucket. The result is exact: the boundaries only
-decide how evenly the work is spread. Rows with equal measure always share a
-bucket, so ordering ties are broken inside one window.
+are range-partitioned on the full sort order (measure, then key), so each
+partition is one contiguous, similarly sized slice of the curve, even when many
+rows share a measure value. Each slice gets the total of all slices before it (a
+table of one row per slice, at most ``buckets`` rows), and the running sum inside
+a slice is a window partitioned by slice. The result is exact: the range
+boundaries only decide how evenly the work is spread.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
 from tillroll.session import checkpoint_root
 
 
-def _bucket_of(value: Column, bounds_desc: list[float]) -> Column:
-    """Bucket number of ``value`` for descending order: the number of boundaries
-    strictly above it, so larger values get smaller buckets; NULL goes last."""
-    if not bounds_desc:
-        below = F.lit(0)
-    else:
-        below = reduce(lambda a, b: a + b,
-                       [F.when(value < F.lit(b), 1).otherwise(0) for b in bounds_desc])
-    return F.when(value.isNull(), F.lit(len(bounds_desc) + 1)).otherwise(below)
+ROWS_PER_SLICE = 1_000_000
 
 
 def descending_running_total(df: DataFrame, key: str, measure: str,
-                             buckets: int = 64, materialize: bool = True,
-                             relative_error: float = 0.001) -> DataFrame:
+                             buckets: int | None = None, materialize: bool = True,
+                             rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Order rows by ``measure`` descending (NULLs last), ties by ``key`` ascending
     (NULL last), and add ``total``, ``running_total`` and ``running_share``.
 
     ``df`` holds one row per key. ``total`` and ``running_total`` skip NULL
-    measures, so a NULL row carries the total of everything before it.
-    ``materialize`` checkpoints the input to the shared checkpoint folder first,
-    because it is read three times (boundaries, bucket totals, final pass).
+    measures, so a NULL row carries the total of everything before it. The slice
+    number of each row is checkpointed to the shared checkpoint folder, because it
+    is read twice (slice totals, final pass) and both reads must agree on it.
+    ``materialize`` checkpoints the input first, so that sampling the range
+    boundaries and cutting the slices do not both recompute it; pass False when
+    ``df`` is already materialised. Without ``buckets`` the slice count follows
+    the row count, one slice per ``rows_per_slice`` rows; a single slice needs
+    no range partitioning.
     """
-    spark = df.sparkSession
+    order = [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()]
+    checkpoint_root(df.sparkSession)
     base = df.select(key, measure)
     if materialize:
-        checkpoint_root(spark)
         base = base.checkpoint(eager=True)
-
-    as_double = F.col(measure).cast("double")
-    probabilities = [i / buckets for i in range(1, buckets)]
-    raw_bounds = base.select(as_double.alias("m")).approxQuantile("m", probabilities, relative_error)
-    bounds_desc = sorted({b for b in raw_bounds if b is not None}, reverse=True)
-
-    bucketed = base.withColumn("_bucket", _bucket_of(as_double, bounds_desc))
+    if buckets is None:
+        buckets = max(1, math.ceil(base.count() / rows_per_slice))
+    if buckets == 1:
+        # One slice of at most ``rows_per_slice`` rows: a single bounded window.
+        bucketed = base.withColumn("_bucket", F.lit(0))
+    else:
+        # Range partitions are numbered in sort order; merging adjacent ones (as
+        # adaptive execution may do) keeps that order.
+        bucketed = (
+            base.repartitionByRange(buckets, *order)
+            .withColumn("_bucket", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
     per_bucket = bucketed.groupBy("_bucket").agg(F.sum(measure).alias("_bucket_sum"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding,
@@ -65,11 +68,11 @@ def descending_running_total(df: DataFrame, key: str, measure: str,
     )
 
     within = (
-        Window.partitionBy("_bucket")
-        .orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last())
+        Window.partitionBy("_bucket").orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     inside = F.sum(measure).over(within)
+    # ``offsets`` has one row per slice, so at most ``buckets`` rows.
     joined = bucketed.join(F.broadcast(offsets), "_bucket")
     running = (
         joined.withColumn("_inside", inside)

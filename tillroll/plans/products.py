@@ -36,7 +36,7 @@ def product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def pareto_units(lines: DataFrame, buckets: int = 64, totals: DataFrame | None = None) -> DataFrame:
+def pareto_units(lines: DataFrame, buckets: int | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Units per product, largest first (ties by key), with the running share of units.
 
     ``totals`` may pass a materialised :func:`product_totals` to reuse.
@@ -54,7 +54,7 @@ def pareto_units(lines: DataFrame, buckets: int = 64, totals: DataFrame | None =
     )
 
 
-def pareto_profit(lines: DataFrame, buckets: int = 64, totals: DataFrame | None = None) -> DataFrame:
+def pareto_profit(lines: DataFrame, buckets: int | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Gross profit per product, largest first, with the running share of profit.
 
     Profit can be negative, so the share can fall along the curve.
