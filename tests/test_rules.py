@@ -109,6 +109,29 @@ def test_first_touch_tie_goes_online_and_new_customers_stay_in_year(spark):
     assert (2017, None, "online") in every and (2019, "online", "physical") in every
 
 
+def test_lifetime_value_per_acquisition_cohort(spark):
+    rows = [
+        # a: online and physical on the first day (online wins), one order over two days
+        line("1", "0", D(2017, 3, 1), customer="a", store="0", qty=2),
+        line("2", "0", D(2017, 3, 1), customer="a", store="5", qty=1),
+        line("3", "0", D(2018, 1, 5), customer="a", store="5", qty=1),
+        line("3", "1", D(2018, 1, 9), customer="a", store="5", qty=1, price=None),
+        # b: physical first, then nothing else
+        line("4", "0", D(2017, 7, 1), customer="b", store="5", qty=3),
+        # no customer key: left out
+        line("5", "0", D(2017, 7, 1), customer=None, store="5", qty=9),
+    ]
+    got = {(r["first_year"].year, r["acquisition_channel"]): r.asDict()
+           for r in customers.customer_lifetime_value(frame(spark, rows)).collect()}
+    assert set(got) == {(2017, "online"), (2017, "physical")}
+    a, b = got[(2017, "online")], got[(2017, "physical")]
+    assert (a["customers"], a["orders"], a["units"]) == (1, 3, 5)
+    assert a["revenue"] == Decimal("40.000") and a["gross_profit"] == Decimal("24.000")
+    assert a["mean_lifetime_days"] == (D(2018, 1, 9) - D(2017, 3, 1)).days
+    assert (b["customers"], b["orders"], b["units"], b["revenue"]) == (1, 1, 3, Decimal("30.000"))
+    assert b["mean_lifetime_days"] == 0 and b["revenue_per_customer"] == 30.0
+
+
 def test_pareto_ties_break_on_text_key_and_cutoff_is_strict(spark):
     rows = [line(str(i), "0", D(2016, 1, 1), product=f"p{i:02d}", qty=4) for i in range(25)]
     top = products.top_products_by_units(frame(spark, rows)).collect()

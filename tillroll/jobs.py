@@ -298,6 +298,10 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(_lines(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_lifetime_value(_lines(spark, folder))
+
+
 def repeat_purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_purchase_gap(_lines(spark, folder))
 

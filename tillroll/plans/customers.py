@@ -180,6 +180,60 @@ def cohort_retention(lines: DataFrame, first: DataFrame | None = None) -> DataFr
     ).orderBy(*cohort_keys, "year")
 
 
+def customer_lifetime_value(lines: DataFrame, online_key: str = M.ONLINE_STORE) -> DataFrame:
+    """What each acquisition cohort has bought over its customers' whole history.
+
+    One row per ``(first_year, acquisition_channel)``: customers, orders, units,
+    revenue and gross profit since acquisition, the same per customer, and the
+    mean days from a customer's first to last purchase. Lines without a customer
+    key are left out. Three aggregations, each pre-aggregated in every task: per
+    order, per customer (first touch packed as in :func:`customer_first_purchase`)
+    and per cohort, so neither a heavy buyer nor a large cohort lands in one task,
+    and no join is needed.
+    """
+    flag = F.when(M.is_online(F.col("store_key"), online_key), 0).otherwise(1)
+    measured = with_measures(lines).filter(F.col("customer_key").isNotNull())
+    per_order = measured.groupBy("customer_key", "order_number").agg(
+        F.min(pack_day_flag(F.col("order_date"), flag)).alias("_first"),
+        F.max("order_date").alias("_last"),
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("gross_profit").alias("gross_profit"),
+    )
+    per_customer = per_order.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("gross_profit").alias("gross_profit"),
+    )
+    first_date = unpack_day(F.col("_first"))
+    attributed = per_customer.select(
+        year_start(first_date).alias("first_year"),
+        F.when(unpack_flag(F.col("_first")) == 0, F.lit(M.ONLINE)).otherwise(F.lit(M.PHYSICAL))
+        .alias("acquisition_channel"),
+        "orders", "units", "revenue", "gross_profit",
+        F.datediff(F.col("_last"), first_date).alias("lifetime_days"),
+    )
+    cohorts = attributed.groupBy("first_year", "acquisition_channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
+        M.amount_sum(F.col("revenue")).alias("revenue"),
+        M.amount_sum(F.col("gross_profit")).alias("gross_profit"),
+        F.avg("lifetime_days").alias("mean_lifetime_days"),
+    )
+    customers = F.col("customers")
+    return cohorts.select(
+        "first_year", "acquisition_channel", "customers", "orders", "units", "revenue", "gross_profit",
+        M.ratio(F.col("orders"), customers).alias("orders_per_customer"),
+        M.ratio(F.col("revenue"), customers).alias("revenue_per_customer"),
+        M.ratio(F.col("gross_profit"), customers).alias("gross_profit_per_customer"),
+        "mean_lifetime_days",
+    ).orderBy("first_year", "acquisition_channel")
+
+
 def repeat_purchase_gap(lines: DataFrame) -> DataFrame:
     """Days between a customer's consecutive purchase days, per year of the later day.
 
@@ -337,3 +391,25 @@ SELECT c.continent, c.country, m.channel, m.year, count(DISTINCT m.customer_key)
 FROM measured m LEFT JOIN customers c ON c.customer_key = m.customer_key
 GROUP BY c.continent, c.country, m.channel, m.year
 """)
+
+CUSTOMER_LIFETIME_VALUE_SQL = star_sql(_FIRST_PURCHASE + """,
+per_customer AS (
+    SELECT customer_key, count(DISTINCT order_number) AS orders, sum(quantity) AS units,
+           sum(revenue) AS revenue, sum(gross_profit) AS gross_profit, max(order_date) AS last_date
+    FROM measured WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+cohorts AS (
+    SELECT f.first_year, f.acquisition_channel, count(*) AS customers, CAST(sum(c.orders) AS BIGINT) AS orders,
+           CAST(sum(c.units) AS BIGINT) AS units, CAST(sum(c.revenue) AS DECIMAL(38,3)) AS revenue,
+           CAST(sum(c.gross_profit) AS DECIMAL(38,3)) AS gross_profit,
+           avg(c.last_date - f.first_date) AS mean_lifetime_days
+    FROM per_customer c JOIN first_purchase f ON f.customer_key = c.customer_key
+    GROUP BY f.first_year, f.acquisition_channel
+)
+SELECT first_year, acquisition_channel, customers, orders, units, revenue, gross_profit,
+       CAST(orders AS DOUBLE) / CAST(customers AS DOUBLE) AS orders_per_customer,
+       CAST(revenue AS DOUBLE) / CAST(customers AS DOUBLE) AS revenue_per_customer,
+       CAST(gross_profit AS DOUBLE) / CAST(customers AS DOUBLE) AS gross_profit_per_customer,
+       mean_lifetime_days
+FROM cohorts
+""")
