@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_fails, money_to_decimal
 from tillroll.operators.constraints import enforce_max_length, enforce_primary_key
-from tillroll.operators.keys import any_null, keyed_versions, split_unique_keys
+from tillroll.operators.keys import any_null, keyed_versions, repeated_keys, split_unique_keys
 from tillroll.plans.star_schema_sql import star_sql
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import (
@@ -98,7 +98,10 @@ def sales_table(order_lines: DataFrame,
 
     Keeping a key takes one aggregation on the key: its rows are one distinct row
     exactly when the smallest and largest whole row agree. Rejected rows are the
-    distinct rows of NULL, too long or conflicting keys.
+    distinct rows of NULL, too long or conflicting keys. Only a key held by more
+    than one raw row can conflict, so the rejected side counts rows per key over
+    the key columns alone and examines the distinct rows of those keys only,
+    instead of repeating the whole-row aggregation.
     """
     lines = order_lines.select(*SALES_COLUMNS)
     payload = [c for c in SALES_COLUMNS if c not in SALES_KEY]
@@ -110,18 +113,21 @@ def sales_table(order_lines: DataFrame,
     kept = versions.filter(single).select(
         *[F.col(c) if c in SALES_KEY else F.col(f"low.{c}").alias(c) for c in SALES_COLUMNS]
     )
-    conflicting = versions.filter(~single).select(*SALES_KEY)
 
-    distinct_rows = lines.distinct()
+    repeated = repeated_keys(valid, SALES_KEY).select(*SALES_KEY)
+    candidates = valid.join(repeated, SALES_KEY, "left_semi").distinct()
+    conflicting = (
+        candidates.groupBy(*SALES_KEY).agg(F.count(F.lit(1)).alias("n_distinct"))
+        .filter(F.col("n_distinct") > 1).select(*SALES_KEY)
+    )
     reason = (
         F.when(any_null(SALES_KEY), F.lit("null key"))
         .otherwise(F.lit(f"order number longer than {max_key_length}"))
     )
     rejected = (
-        distinct_rows.filter(bad_key).withColumn("reason", reason)
+        lines.filter(bad_key).distinct().withColumn("reason", reason)
         .unionByName(
-            distinct_rows.filter(~bad_key)
-            .join(conflicting, SALES_KEY, "left_semi")
+            candidates.join(conflicting, SALES_KEY, "left_semi")
             .withColumn("reason", F.lit("conflicting rows"))
         )
     )
