@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import checkpoint_root
+
 
 def _reduce(counters: dict, k: int) -> dict:
     if len(counters) <= k:
@@ -28,20 +30,32 @@ def _reduce(counters: dict, k: int) -> dict:
 
 
 def partition_summaries(df: DataFrame, item: str, weight: str, error: float) -> DataFrame:
-    """Per-task summaries: ``(item, est)`` rows, at most ``ceil(1/error)`` per task."""
+    """Per-task summaries: ``(item, est, is_total)`` rows, at most ``ceil(1/error)``
+    counters per task plus one row (``is_total`` true, ``item`` NULL) holding the
+    task's total weight, so the total needs no second pass over the input."""
     k = max(1, math.ceil(1.0 / error))
     item_type = df.schema[item].dataType
-    schema = T.StructType([T.StructField(item, item_type, True), T.StructField("est", T.LongType(), False)])
+    schema = T.StructType([
+        T.StructField(item, item_type, True),
+        T.StructField("est", T.LongType(), False),
+        T.StructField("is_total", T.BooleanType(), False),
+    ])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
+        total = 0
         for batch in batches:
+            total += int(batch[weight].sum())
             sums = batch.groupby(item, dropna=False, sort=False)[weight].sum()
             for key, value in sums.items():
                 key = None if (isinstance(key, float) and math.isnan(key)) else key
                 counters[key] = counters.get(key, 0) + int(value)
             counters = _reduce(counters, k)
-        yield pd.DataFrame({item: list(counters.keys()), "est": list(counters.values())})
+        yield pd.DataFrame({
+            item: list(counters.keys()) + [None],
+            "est": list(counters.values()) + [total],
+            "is_total": [False] * len(counters) + [True],
+        })
 
     return df.select(item, F.col(weight).cast("long").alias(weight)).mapInPandas(summarize, schema)
 
@@ -51,10 +65,17 @@ def frequent_items(df: DataFrame, item: str, weight: str, share: float,
     """Items whose weight is at least ``share`` of the total, with estimated weight.
 
     Every such item is returned; no item below ``share - error`` of the total is.
+    The input is read once: the summaries, small by construction, are
+    checkpointed to the shared checkpoint folder and give both the total and the
+    estimates.
     """
     if not 0 < error < share:
         raise ValueError("need 0 < error < share")
-    total = df.agg(F.sum(weight).cast("long")).first()[0] or 0
-    summaries = partition_summaries(df, item, weight, error)
-    estimates = summaries.groupBy(item).agg(F.sum("est").cast("long").alias("est"))
+    checkpoint_root(df.sparkSession)
+    summaries = partition_summaries(df, item, weight, error).checkpoint(eager=True)
+    total = summaries.filter(F.col("is_total")).agg(F.sum("est").cast("long")).first()[0] or 0
+    estimates = (
+        summaries.filter(~F.col("is_total"))
+        .groupBy(item).agg(F.sum("est").cast("long").alias("est"))
+    )
     return estimates.filter(F.col("est") >= F.lit((share - error) * total))
