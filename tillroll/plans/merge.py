@@ -7,6 +7,12 @@ the current sales table and its quarantine, because a key's fate depends on its
 distinct rows alone, and those two tables hold every distinct row of every valid
 key seen so far. Running the same merge twice leaves both tables unchanged.
 
+Only keys that occur in the increment can change. Their rows are gathered from the
+table, the quarantine and the increment and go through the key rules; every
+other row is carried over by an anti join on the increment's keys, which Spark
+broadcasts when that key set is small, so a merge does not re-aggregate the whole
+table.
+
 Both tables are written as new versions (see :mod:`tillroll.sources.warehouse`),
 so the merge reads the current version while it writes the next one.
 """
@@ -16,9 +22,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.keys import any_null
 from tillroll.plans.loading import DATABASE, ORDER_NUMBER_LENGTH, sales_table
-from tillroll.sources.schemas import SALES_COLUMNS
+from tillroll.sources.schemas import SALES_COLUMNS, SALES_KEY
 from tillroll.sources.warehouse import replace_table
 
 
@@ -33,12 +41,29 @@ def merged_sales(current: DataFrame, quarantine: DataFrame, increment: DataFrame
                  max_key_length: int = ORDER_NUMBER_LENGTH) -> tuple[DataFrame, DataFrame]:
     """The next sales table and quarantine after merging ``increment``.
 
-    Quarantined rows of NULL or too long keys are carried over unchanged; all
-    other rows go through the same key rules as a full load.
+    Rows of NULL or too long keys in the quarantine and the increment are
+    de-duplicated together; rows of keys the increment does not touch keep their
+    place and their quarantine reason.
     """
-    known = current.select(*SALES_COLUMNS).unionByName(quarantine.select(*SALES_COLUMNS))
-    combined = known.unionByName(increment.select(*SALES_COLUMNS))
-    return sales_table(combined, max_key_length)
+    inc = increment.select(*SALES_COLUMNS)
+    table = current.select(*SALES_COLUMNS)
+    bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
+    touched = inc.filter(~bad_key).select(*SALES_KEY).distinct()
+
+    held = quarantine.filter(~bad_key)
+    affected = (
+        table.join(touched, SALES_KEY, "left_semi")
+        .unionByName(held.select(*SALES_COLUMNS).join(touched, SALES_KEY, "left_semi"))
+        .unionByName(quarantine.filter(bad_key).select(*SALES_COLUMNS))
+        .unionByName(inc)
+    )
+    kept_touched, rejected_touched = sales_table(affected, max_key_length)
+    kept = table.join(touched, SALES_KEY, "left_anti").unionByName(kept_touched)
+    rejected = (
+        held.select(*SALES_COLUMNS, "reason").join(touched, SALES_KEY, "left_anti")
+        .unionByName(rejected_touched)
+    )
+    return kept, rejected
 
 
 def merge_sales_increment(spark: SparkSession, increment: DataFrame, database: str = DATABASE,
