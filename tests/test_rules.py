@@ -132,6 +132,28 @@ def test_lifetime_value_per_acquisition_cohort(spark):
     assert b["mean_lifetime_days"] == 0 and b["revenue_per_customer"] == 30.0
 
 
+def test_customer_segments_band_edges(spark):
+    last = D(2019, 12, 31)
+    rows = [
+        line("1", "0", last, customer="a"),                                  # 0 days
+        line("2", "0", last - dt.timedelta(days=90), customer="b"),          # 90 days: first band
+        line("3", "0", last - dt.timedelta(days=91), customer="c"),          # 91 days: second band
+        line("4", "0", last - dt.timedelta(days=365), customer="d"),
+        line("5", "0", last - dt.timedelta(days=366), customer="e"),
+        line("6", "0", D(2017, 1, 1), customer="e"),
+        line("7", "0", D(2017, 1, 2), customer="e"),
+        line("8", "0", last, customer=None, qty=50),                         # no customer: left out
+    ]
+    got = {(r["recency_band"], r["frequency_band"]): (r["customers"], r["orders"])
+           for r in customers.customer_segments(frame(spark, rows)).collect()}
+    assert got == {("0-90", "1-2"): (2, 2), ("91-365", "1-2"): (2, 2), ("366+", "3-5"): (1, 3)}
+    later = customers.customer_segments(frame(spark, rows), as_of=last + dt.timedelta(days=1))
+    assert {r["recency_band"]: r["customers"] for r in later.filter("frequency_band = '1-2'").collect()} == {
+        "0-90": 1, "91-365": 2, "366+": 1}
+    shares = [r["revenue_share"] for r in customers.customer_segments(frame(spark, rows)).collect()]
+    assert abs(sum(shares) - 1.0) < 1e-12
+
+
 def test_pareto_ties_break_on_text_key_and_cutoff_is_strict(spark):
     rows = [line(str(i), "0", D(2016, 1, 1), product=f"p{i:02d}", qty=4) for i in range(25)]
     top = products.top_products_by_units(frame(spark, rows)).collect()

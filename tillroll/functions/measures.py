@@ -83,6 +83,17 @@ def lead_time_band(days: Column, bounds: Sequence[int] = (4, 10)) -> Column:
     return band(days, bounds, labels, inclusive=False)
 
 
+def recency_band(days: Column, bounds: Sequence[int] = (90, 365)) -> Column:
+    """Days-since-last-purchase band: ``0-90``, ``91-365`` and ``366+`` by default."""
+    labels = []
+    low = 0
+    for bound in bounds:
+        labels.append(f"{low}-{bound}")
+        low = bound + 1
+    labels.append(f"{low}+")
+    return band(days, bounds, labels, inclusive=True)
+
+
 def frequency_band(orders: Column, bounds: Sequence[int] = (2, 5)) -> Column:
     """Purchase-count band: ``1-2``, ``3-5`` and ``6+`` with the default bounds."""
     labels = []

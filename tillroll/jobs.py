@@ -302,6 +302,10 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_lifetime_value(_lines(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segments(_lines(spark, folder))
+
+
 def repeat_purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_purchase_gap(_lines(spark, folder))
 

@@ -8,6 +8,7 @@ in each task, so a heavy buyer never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from tillroll.operators.firsts import pack_day_flag, unpack_day, unpack_flag
 from tillroll.operators.windows import with_share
 from tillroll.plans.lines import with_measures
 from tillroll.plans.star_schema_sql import star_sql
+from tillroll.session import checkpoint_root
 
 
 def purchase_frequency(lines: DataFrame) -> DataFrame:
@@ -234,6 +236,49 @@ def customer_lifetime_value(lines: DataFrame, online_key: str = M.ONLINE_STORE)
     ).orderBy("first_year", "acquisition_channel")
 
 
+def customer_segments(lines: DataFrame, as_of: dt.date | None = None,
+                      recency_bounds: Sequence[int] = (90, 365),
+                      frequency_bounds: Sequence[int] = (2, 5)) -> DataFrame:
+    """Customers by how recently and how often they buy: a recency by frequency grid.
+
+    Recency is the days from a customer's last purchase to ``as_of``, by default
+    the last purchase day of any identified customer in ``lines``; frequency is
+    the customer's distinct orders. Each cell gives its customers, their orders
+    and revenue, and its share of all customers' revenue. Lines without a
+    customer key are left out. Orders and customers are pre-aggregated in every
+    task; the per-customer rows are checkpointed so that finding the default
+    reference day does not read the lines again.
+    """
+    measured = with_measures(lines).filter(F.col("customer_key").isNotNull())
+    per_order = measured.groupBy("customer_key", "order_number").agg(
+        F.max("order_date").alias("last_date"),
+        F.sum("revenue").alias("revenue"),
+    )
+    per_customer = per_order.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.max("last_date").alias("last_date"),
+        F.sum("revenue").alias("revenue"),
+    )
+    if as_of is None:
+        checkpoint_root(lines.sparkSession)
+        per_customer = per_customer.checkpoint(eager=True)
+        as_of = per_customer.agg(F.max("last_date")).first()[0]
+    reference_day = F.lit(as_of).cast("date")
+    banded = per_customer.select(
+        M.recency_band(F.datediff(reference_day, F.col("last_date")), recency_bounds).alias("recency_band"),
+        M.frequency_band(F.col("orders"), frequency_bounds).alias("frequency_band"),
+        "orders", "revenue",
+    )
+    grid = banded.groupBy("recency_band", "frequency_band").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        M.amount_sum(F.col("revenue")).alias("revenue"),
+    )
+    grid = with_share(grid, "revenue", [], "revenue_share")
+    return grid.select("recency_band", "frequency_band", "customers", "orders", "revenue",
+                       "revenue_share").orderBy("recency_band", "frequency_band")
+
+
 def repeat_purchase_gap(lines: DataFrame) -> DataFrame:
     """Days between a customer's consecutive purchase days, per year of the later day.
 
@@ -413,3 +458,27 @@ SELECT first_year, acquisition_channel, customers, orders, units, revenue, gross
        mean_lifetime_days
 FROM cohorts
 """)
+
+CUSTOMER_SEGMENTS_SQL = star_sql("""
+per_customer AS (
+    SELECT customer_key, count(DISTINCT order_number) AS orders, max(order_date) AS last_date,
+           sum(revenue) AS revenue
+    FROM measured WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+reference_day AS (SELECT max(last_date) AS day FROM per_customer),
+banded AS (
+    SELECT CASE WHEN r.day - c.last_date <= 90 THEN '0-90'
+                WHEN r.day - c.last_date <= 365 THEN '91-365' ELSE '366+' END AS recency_band,
+           CASE WHEN c.orders <= 2 THEN '1-2' WHEN c.orders <= 5 THEN '3-5' ELSE '6+' END AS frequency_band,
+           c.orders, c.revenue
+    FROM per_customer c, reference_day r
+),
+grid AS (
+    SELECT recency_band, frequency_band, count(*) AS customers, CAST(sum(orders) AS BIGINT) AS orders,
+           CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+    FROM banded GROUP BY recency_band, frequency_band
+)
+SELECT recency_band, frequency_band, customers, orders, revenue,
+       CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS revenue_share
+FROM grid
+""")
