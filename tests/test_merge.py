@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from support import assert_same_rows
 from tillroll.plans.loading import sales_table
@@ -53,3 +54,36 @@ def test_merge_equals_full_load_and_repeats_change_nothing(spark):
                                               later)
     assert_same_rows(_tuples(kept_again), _tuples(kept), "table after a second merge")
     assert_same_rows(_tuples(rejected_again), _tuples(rejected), "quarantine after a second merge")
+
+
+def _random_lines(rng, n):
+    rows = []
+    for _ in range(n):
+        order = rng.choice(["1", "2", "3", "4", "5", "6", "7", "8", None, "x" * 101])
+        line_no = rng.choice(["0", "1", None]) if order is not None else rng.choice(["0", "1"])
+        rows.append(row(order, line_no or None, D(2019, 1, rng.randint(1, 3)), qty=rng.randint(1, 2),
+                        store=rng.choice(["0", "5"])))
+    return rows + rng.sample(rows, k=n // 4)
+
+
+def test_random_splits_merge_to_the_full_load(spark):
+    rng = random.Random(5)
+    for _ in range(4):
+        rows = _random_lines(rng, 40)
+        rng.shuffle(rows)
+        cut = rng.randint(0, len(rows))
+        earlier = spark.createDataFrame(rows[:cut], ORDER_LINES)
+        later = spark.createDataFrame(rows[cut:], ORDER_LINES)
+        table, quarantine = sales_table(earlier)
+        table = spark.createDataFrame(table.collect(), table.schema)
+        quarantine = spark.createDataFrame(quarantine.collect(), quarantine.schema)
+        kept, rejected = merged_sales(table, quarantine, later)
+        full_kept, full_rejected = sales_table(spark.createDataFrame(rows, ORDER_LINES))
+        assert_same_rows(_tuples(kept), _tuples(full_kept), "table")
+        assert_same_rows(_tuples(rejected), _tuples(full_rejected), "quarantine")
+        kept_rows, rejected_rows = kept.collect(), rejected.collect()
+        again, again_rejected = merged_sales(spark.createDataFrame(kept_rows, kept.schema),
+                                             spark.createDataFrame(rejected_rows, rejected.schema), later)
+        assert_same_rows(_tuples(again), [tuple(r) for r in kept_rows], "table after a second merge")
+        assert_same_rows(_tuples(again_rejected), [tuple(r) for r in rejected_rows],
+                         "quarantine after a second merge")
