@@ -87,3 +87,27 @@ def test_random_splits_merge_to_the_full_load(spark):
         assert_same_rows(_tuples(again), [tuple(r) for r in kept_rows], "table after a second merge")
         assert_same_rows(_tuples(again_rejected), [tuple(r) for r in rejected_rows],
                          "quarantine after a second merge")
+
+
+def _load_by_hand(rows, max_key_length=100):
+    """The key rules written out in plain Python, for comparison."""
+    distinct = set(rows)
+    bad = {r for r in distinct if r[0] is None or r[1] is None or len(r[0]) > max_key_length}
+    by_key: dict = {}
+    for r in distinct - bad:
+        by_key.setdefault((r[0], r[1]), []).append(r)
+    kept = [versions[0] for versions in by_key.values() if len(versions) == 1]
+    conflicting = [r for versions in by_key.values() if len(versions) > 1 for r in versions]
+    reasons = [r + ("null key" if r[0] is None or r[1] is None else "order number longer than 100",)
+               for r in bad]
+    return kept, reasons + [r + ("conflicting rows",) for r in conflicting]
+
+
+def test_load_keeps_and_quarantines_as_the_key_rules_say(spark):
+    rng = random.Random(8)
+    for _ in range(3):
+        rows = _random_lines(rng, 60)
+        kept, rejected = sales_table(spark.createDataFrame(rows, ORDER_LINES))
+        want_kept, want_rejected = _load_by_hand(rows)
+        assert_same_rows(_tuples(kept), want_kept, "kept rows")
+        assert_same_rows(_tuples(rejected), want_rejected, "quarantined rows")
