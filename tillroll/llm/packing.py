@@ -35,8 +35,11 @@ class Packer:
 
     def __init__(self, window: int = WINDOW):
         self.window = window
-        self.counts = np.zeros(window + 1, np.int64)
-        self.open: list[list[list[tuple]]] = [[] for _ in range(window)]
+        self._clear()
+
+    def _clear(self) -> None:
+        self.counts = np.zeros(self.window + 1, np.int64)
+        self.open: list[list[list[tuple]]] = [[] for _ in range(self.window)]
         self.waiting = 0
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[list[tuple]]:
@@ -73,7 +76,7 @@ class Packer:
     def drain(self, last: bool = True) -> Iterator[list[tuple]]:
         """Pour all open windows together; the remainder stays open unless this is the ``last`` call."""
         pieces = [piece for level in reversed(self.open) for window in level for piece in window]
-        self.__init__(self.window)
+        self._clear()
         pouring, filled = [], 0
         for doc_id, start, ids, total in pieces:
             while len(ids):

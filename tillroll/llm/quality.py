@@ -27,28 +27,25 @@ THRESHOLDS = (
 )
 
 
-def _tail_pairs(items: Column) -> Column:
-    """Each item of a sorted array with the next one."""
-    return F.arrays_zip(items.alias("one"), F.slice(items, 2, F.greatest(F.size(items), F.lit(1))).alias("two"))
-
-
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more.
 
-    Texts whose windows all differ, most of them, stop after one hash pass.
+    Windows are told apart by 64-bit hashes. Texts whose windows all differ, most of
+    them, need no sorting.
     """
-    windows = F.when(F.size(words) < 4, F.array().cast("array<string>")).otherwise(F.transform(
+    windows = F.when(F.size(words) > 3, F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))),
-        lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))) \
+        .otherwise(F.array().cast("array<bigint>"))
 
     def count(windows: Column) -> Column:
-        placed = F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-        places = F.transform(F.array(placed), lambda p: F.flatten(F.zip_with(
+        placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+        twice = F.transform(F.array(placed), lambda p: F.flatten(F.zip_with(
             p, F.slice(p, 2, F.size(p)), lambda a, b: F.when(a["w"] == b["w"], F.array(a["i"], b["i"]))
             .otherwise(F.array().cast("array<int>")))))
-        covered = F.flatten(F.transform(F.get(places, F.lit(0)), lambda i: F.array(i, i + 1, i + 2)))
-        return F.size(F.array_distinct(covered))
+        return F.size(F.array_distinct(F.flatten(F.transform(F.get(twice, F.lit(0)), lambda i: F.array(i, i + 1, i + 2)))))
 
+    # The one-element array gives the windows a name, so that they are computed once.
     return F.get(F.transform(F.array(windows), lambda w: F.when(
         F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(count(w))), F.lit(0)).cast("long")
 
