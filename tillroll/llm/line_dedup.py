@@ -25,44 +25,44 @@ def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
 
 
 def segment_keys(edits: int) -> Column:
-    """All index and probe keys of ``line``, as an array of ``(key, probes)``.
+    """All keys of ``line``, as an array of ``(key, indexed)``.
 
-    Probing looks for lines of the same length or up to ``edits`` shorter. For a
-    segment, only shifts that leave enough edits for the text on both of its sides
-    are looked up.
+    Its own segments are indexed. The others are probes for lines of the same length
+    or up to ``edits`` shorter; for each of their segments, only shifts that leave
+    enough edits for the text on both sides are looked up. An own segment is also the
+    unshifted probe for lines of the same length.
     """
     length, keys = F.length("line"), []
-
-    def key(size: Column, number: int, start: Column, width: Column, probes: bool) -> Column:
-        found = F.xxhash64(size, F.lit(number), F.substring(F.col("line"), start + 1, width))
-        return F.struct(found.alias("key"), F.lit(probes).alias("probes"))
-
     for number in range(edits + 1):
-        start, width = segment(length, number, edits)
-        keys.append(key(length, number, start, width, False))
         for shorter in range(edits + 1):
             start, width = segment(length - shorter, number, edits)
             for shift in range(max(-number, shorter - (edits - number)), min(number, shorter + edits - number) + 1):
-                keys.append(key(length - shorter, number, start + shift, width, True))
+                part = F.substring(F.col("line"), start + shift + 1, width)
+                keys.append(F.struct(F.xxhash64(length - shorter, F.lit(number), part).alias("key"),
+                                     F.lit(shorter == 0 and shift == 0).alias("indexed")))
     return F.array(*keys)
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs of different lines within ``edits`` edits of each other.
+    """The lines that have a line before them within ``edits`` edits, as column ``line_id``.
 
-    ``lines`` has distinct ``(line_id, line)``. Returns ``(one, other)`` line ids, each pair
-    once, the longer line first.
+    ``lines`` has distinct lines: ``line_id``, ``line`` and ``owner``. Lines are ordered
+    by ``owner``, then ``line_id``. Pairs are compared where they meet, so only similar
+    pairs leave the join, and adaptive execution may split a segment that very many
+    lines share.
     """
-    keys = lines.select("line_id", F.explode(segment_keys(edits)).alias("at")).select("line_id", "at.key", "at.probes")
+    keys = lines.select("line_id", "owner", F.explode(segment_keys(edits)).alias("at")) \
+        .select("line_id", "owner", "at.key", "at.indexed")
     group = Window.partitionBy("key")
     shared = (keys.withColumn("least", F.min("line_id").over(group)).withColumn("most", F.max("line_id").over(group))
-              .filter("least <> most").select("line_id", "key", "probes")
-              .join(lines, "line_id"))
-    probes = shared.filter("probes").select("key", F.col("line_id").alias("one"), F.col("line").alias("long"))
-    index = shared.filter("NOT probes").select("key", F.col("line_id").alias("other"), F.col("line").alias("short"))
-    near = ((F.length("long") > F.length("short")) | (F.col("one") > F.col("other"))) \
-        & (F.levenshtein("long", "short", edits) >= 0) & (F.col("one") != F.col("other"))
-    return probes.join(index, (probes.key == index.key) & near).select("one", "other").distinct()
+              .filter("least <> most").select("line_id", "owner", "key", "indexed")
+              .join(lines, ["line_id", "owner"]))
+    one = shared.select("key", F.struct("owner", "line_id").alias("one"), F.col("line").alias("one_line"))
+    other = shared.filter("indexed").select(
+        F.col("key").alias("at"), F.struct("owner", "line_id").alias("other"), F.col("line").alias("other_line"))
+    near = (F.col("one") != F.col("other")) & (F.levenshtein("one_line", "other_line", edits) >= 0)
+    return (one.join(other, (F.col("key") == F.col("at")) & near)
+            .select(F.greatest("one", "other")["line_id"].alias("line_id")).distinct())
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -70,10 +70,10 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CH
 
     A line of at least ``least_chars`` characters goes if an earlier document has it,
     or has a line within ``edits`` edits, or if it stands earlier in its own document.
-    Earlier means a smaller ``doc_id``; rows without one come last. Shorter lines
-    always stay. A null text stays null. Rows with the same ``doc_id`` count as one
-    document. Of similar lines that start in one document the one with the smaller
-    hash stays.
+    Earlier means a smaller ``doc_id``; rows without one come last. Of similar lines
+    that first occur in the same document, the one with the smallest hash stays.
+    Shorter lines always stay. A null text stays null. Rows with the same ``doc_id``
+    count as one document. Lines are told apart by 64-bit hashes.
     """
     docs = docs.drop("lines_removed")
     # Short lines are marked with their number, so that only long ones count as equal.
@@ -81,21 +81,16 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CH
         F.length(line) >= least_chars, F.concat(F.lit("\n"), line)).otherwise(F.concat_ws("\n", i, line))))
     own = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("owner")
     found = (docs.select(own, F.explode(parts).alias("part")).filter(F.col("part").startswith("\n"))
-             .select("owner", F.substring("part", 2, 1 << 30).alias("line")))
-    lines = found.groupBy(F.xxhash64("line").alias("line_id"), "line").agg(
-        F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    pairs = similar_lines(lines.select("line_id", "line"), edits)
-    owners = lines.select("line_id", "owner")
-    later = (pairs.join(owners.select(F.col("line_id").alias("one"), F.col("owner").alias("one_owner")), "one")
-             .join(owners.select(F.col("line_id").alias("other"), F.col("owner").alias("other_owner")), "other")
-             .select(F.greatest(F.struct(F.col("one_owner").alias("owner"), F.col("one").alias("line_id")),
-                                F.struct(F.col("other_owner").alias("owner"), F.col("other").alias("line_id"))).alias("line"))
-             .select("line.line_id", F.lit(True).alias("similar")).distinct())
-    repeated = lines.join(later, "line_id", "left").filter("similar OR owner <> last").select(
-        "line_id", F.when(F.col("similar"), F.lit(None)).otherwise(F.col("owner")).alias("keeper"))
-    gone = (found.select(F.col("owner").alias("_doc"), F.xxhash64("line").alias("line_id"))
-            .join(repeated, "line_id").filter("keeper IS NULL OR keeper <> _doc")
-            .groupBy("_doc").agg(F.collect_set("line_id").alias("_gone")))
+             .select("owner", F.substring("part", 2, 1 << 30).alias("line"))
+             .withColumn("line_id", F.xxhash64("line")))
+    lines = found.groupBy("line_id").agg(F.first("line").alias("line"), F.min("owner").alias("owner"))
+    similar = similar_lines(lines, edits).withColumn("similar", F.lit(True))
+    places = found.select("line_id", "owner")
+    repeated = (places.groupBy("line_id").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+                .join(similar, "line_id", "left").filter("similar OR first <> last")
+                .select("line_id", F.when(F.col("similar").isNull(), F.col("first")).alias("keeper")))
+    gone = (places.join(repeated, "line_id").filter("keeper IS NULL OR keeper <> owner")
+            .groupBy(F.col("owner").alias("_doc")).agg(F.collect_set("line_id").alias("_gone")))
     kept = F.filter("_parts", lambda part: ~(part.startswith("\n") & F.coalesce(
         F.array_contains("_gone", F.xxhash64(F.substring(part, 2, 1 << 30))), F.lit(False))))
     text = F.array_join(F.transform(kept, lambda part: F.substring(part, F.instr(part, "\n") + 1, F.lit(1 << 30))), "\n")
