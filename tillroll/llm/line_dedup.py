@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import saved
+
 EDITS = 2
 LEAST_CHARS = 30
 
@@ -44,25 +46,21 @@ def segment_keys(edits: int) -> Column:
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """The lines that have a line before them within ``edits`` edits, as column ``line_id``.
+    """Pairs ``(one, other)`` of line ids whose lines are within ``edits`` edits.
 
-    ``lines`` has distinct lines: ``line_id``, ``line`` and ``owner``. Lines are ordered
-    by ``owner``, then ``line_id``. Pairs are compared where they meet, so only similar
-    pairs leave the join, and adaptive execution may split a segment that very many
-    lines share.
+    ``lines`` has distinct lines, ``line_id`` and ``line``. Lines are compared where they
+    meet, so only similar pairs leave the join, and adaptive execution may split a
+    segment that very many lines share.
     """
-    keys = lines.select("line_id", "owner", F.explode(segment_keys(edits)).alias("at")) \
-        .select("line_id", "owner", "at.key", "at.indexed")
+    keys = lines.select("line_id", F.explode(segment_keys(edits)).alias("at")).select("line_id", "at.key", "at.indexed")
     group = Window.partitionBy("key")
-    shared = (keys.withColumn("least", F.min("line_id").over(group)).withColumn("most", F.max("line_id").over(group))
-              .filter("least <> most").select("line_id", "owner", "key", "indexed")
-              .join(lines, ["line_id", "owner"]))
-    one = shared.select("key", F.struct("owner", "line_id").alias("one"), F.col("line").alias("one_line"))
+    shared = saved(keys.withColumn("least", F.min("line_id").over(group)).withColumn("most", F.max("line_id").over(group))
+                   .filter("least <> most").select("line_id", "key", "indexed").join(lines, "line_id"), "segments")
+    one = shared.select("key", F.col("line_id").alias("one"), F.col("line").alias("one_line"))
     other = shared.filter("indexed").select(
-        F.col("key").alias("at"), F.struct("owner", "line_id").alias("other"), F.col("line").alias("other_line"))
+        F.col("key").alias("at"), F.col("line_id").alias("other"), F.col("line").alias("other_line"))
     near = (F.col("one") != F.col("other")) & (F.levenshtein("one_line", "other_line", edits) >= 0)
-    return (one.join(other, (F.col("key") == F.col("at")) & near)
-            .select(F.greatest("one", "other")["line_id"].alias("line_id")).distinct())
+    return one.join(other, (F.col("key") == F.col("at")) & near).select("one", "other").distinct()
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -83,12 +81,16 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CH
     found = (docs.select(own, F.explode(parts).alias("part")).filter(F.col("part").startswith("\n"))
              .select("owner", F.substring("part", 2, 1 << 30).alias("line"))
              .withColumn("line_id", F.xxhash64("line")))
-    lines = found.groupBy("line_id").agg(F.first("line").alias("line"), F.min("owner").alias("owner"))
-    similar = similar_lines(lines, edits).withColumn("similar", F.lit(True))
+    pairs = similar_lines(found.groupBy("line_id").agg(F.first("line").alias("line")), edits)
     places = found.select("line_id", "owner")
-    repeated = (places.groupBy("line_id").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-                .join(similar, "line_id", "left").filter("similar OR first <> last")
-                .select("line_id", F.when(F.col("similar").isNull(), F.col("first")).alias("keeper")))
+    owners = saved(places.groupBy("line_id").agg(F.min("owner").alias("first"), F.max("owner").alias("last")), "lines")
+    ends = [owners.select(F.col("line_id").alias(end), F.struct("first", "line_id").alias(f"{end}_line"))
+            for end in ("one", "other")]
+    similar = (pairs.join(ends[0], "one").join(ends[1], "other")
+               .select(F.greatest("one_line", "other_line")["line_id"].alias("line_id"), F.lit(True).alias("similar"))
+               .distinct())
+    repeated = owners.join(similar, "line_id", "left").filter("similar OR first <> last").select(
+        "line_id", F.when(F.col("similar").isNull(), F.col("first")).alias("keeper"))
     gone = (places.join(repeated, "line_id").filter("keeper IS NULL OR keeper <> owner")
             .groupBy(F.col("owner").alias("_doc")).agg(F.collect_set("line_id").alias("_gone")))
     kept = F.filter("_parts", lambda part: ~(part.startswith("\n") & F.coalesce(
