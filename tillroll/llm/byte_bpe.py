@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import ranges
 from tillroll.llm.pretokens import WordEncoder
 
-NEVER = np.iinfo(np.int64).max
-CHUNK_CHARS = 12_000_000
+NEVER = np.iinfo(np.int32).max
+CHUNK_CHARS = 8_000_000
 
 
 def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
@@ -34,7 +34,7 @@ class MergeReplay:
     """Encodes lists of words by a vocabulary's ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -42,13 +42,13 @@ class MergeReplay:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of joining two symbols; ``NEVER`` if they don't merge or one is missing (-1)."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((left >= 0) & (right >= 0) & (self.pairs[place] == pair), self.merged[place], NEVER)
+        return np.where((left >= 0) & (right >= 0) & (self.pairs[place] == pair), self.merged[place], np.int32(NEVER))
 
     def __call__(self, words: list[str]) -> list[bytes]:
         data = [word.encode("utf-8", "surrogatepass") for word in words]
@@ -56,16 +56,16 @@ class MergeReplay:
         ends = np.cumsum(sizes)
         count = int(ends[-1])
         # One spare place at the end stands for "no neighbour"; its symbol is -1.
-        self.symbols = np.append(self.byte_ids[np.frombuffer(b"".join(data), np.uint8)], -1)
-        self.word = np.repeat(np.arange(len(words)), sizes)
-        self.after = np.arange(1, count + 2)
-        self.before = np.arange(-1, count)
+        self.symbols = np.append(self.byte_ids[np.frombuffer(b"".join(data), np.uint8)], np.int32(-1))
+        self.word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        self.after = np.arange(1, count + 2, dtype=np.int32)
+        self.before = np.arange(-1, count, dtype=np.int32)
         self.after[ends - 1] = self.before[ends - sizes] = self.after[count] = count
-        self.before = np.append(self.before, count)
-        self.ranks = np.append(self._rank(self.symbols[:-1], self.symbols[self.after[:-1]]), NEVER)
+        self.before[-1] = count
+        self.ranks = np.append(self._rank(self.symbols[:-1], self.symbols[self.after[:-1]]), np.int32(NEVER))
         self.index: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
-        self._add(np.arange(count))
+        self._add(np.arange(count, dtype=np.int32))
         while self.queue:
             rank = heappop(self.queue)
             places = np.unique(np.concatenate(self.index.pop(rank)))
@@ -122,7 +122,7 @@ class MergeReplay:
         chained = np.append(False, same & (self.after[places[:-1]] == places[1:]))
         number = np.arange(len(places))
         turn = number - np.maximum.accumulate(np.where(chained, 0, number))
-        merged = np.full(len(places), rank)
+        merged = np.full(len(places), rank, np.int32)
         opened = np.minimum(self._rank(self.symbols[self.before[places]], merged),
                             self._rank(merged, self.symbols[self.after[self.after[places]]]))
         careful = np.isin(word, word[opened < rank])
@@ -140,14 +140,10 @@ def _encoder(vocabulary: bytes) -> WordEncoder:
     return WordEncoder(MergeReplay(read_ranks(vocabulary)))
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    offsets = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-    flat = np.concatenate(values) if values else np.empty(0, np.uint32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32), kind))
-
-
 def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``doc_id`` and ``token_ids`` (array of int) of every text; null counts as empty.
+    """``doc_id`` and ``tokens`` of every text; null counts as empty.
+
+    ``tokens`` holds the ids as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the content of a ``.tiktoken`` file. It is broadcast; its size
     doesn't depend on the data. Repeated rows stay and other columns are ignored.
@@ -164,15 +160,16 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
                 part = batch.slice(start, size)
                 ids = encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), _lists(ids, pa.int32())], names=["doc_id", "token_ids"])
+                    [part.column("doc_id"), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],
+                    names=["doc_id", "tokens"])
                 start += size
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(run, "doc_id long, token_ids array<int>")
+        .mapInArrow(run, "doc_id long, tokens binary")
 
 
 def decode(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Adds ``decoded`` (binary), the bytes that the ids in ``token_ids`` stand for."""
+    """Adds ``decoded`` (binary), the bytes that the ids in ``tokens`` stand for."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
     schema = tokens.schema.simpleString()[len("struct<"):-1]
 
@@ -185,23 +182,10 @@ def decode(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
         data, starts = np.frombuffer(b"".join(tokens_by_id), np.uint8), np.cumsum(sizes) - sizes
         for batch in batches:
             texts = []
-            for ids in batch.column("token_ids"):
-                ids = ids.values.to_numpy()
+            for ids in batch.column("tokens"):
+                ids = np.frombuffer(ids.as_py(), "<u4")
                 texts.append(data[ranges(starts[ids], sizes[ids])].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, f"{schema}, decoded binary")
-
-
-def id_bytes(tokens: DataFrame) -> DataFrame:
-    """Adds ``id_bytes`` (binary), the ids as little-endian unsigned 32-bit integers."""
-    schema = tokens.schema.simpleString()[len("struct<"):-1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in batch.column("token_ids")]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(packed, pa.binary())], names=[*batch.schema.names, "id_bytes"])
-
-    return tokens.mapInArrow(run, f"{schema}, id_bytes binary")

@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     clusters = saved(connected_components(
         keyed.join(hubs, "key").select("low", F.col("node").alias("high"))), "clusters")
     groups = _blocks(clusters)
-    links = (texts.join(groups, texts.doc_id == groups.node)
+    # Always by a shuffle, so that no size of the clusters makes them a broadcast.
+    links = (texts.join(groups.hint("merge"), texts.doc_id == groups.node)
              .groupBy("bin", "first", "second")
              .applyInPandas(_confirm(percent, size), "low long, high long"))
     same_id = (named.join(sets.select("set_id", "node"), "set_id").filter("doc_id <> node")

@@ -9,7 +9,6 @@ where a window is full, so that each task pads one window at most.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +26,7 @@ MOST_OPEN = 4096
 BATCH_CHARS = 4_000_000
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
-    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("token_ids", pa.list_(pa.int32()))])
+    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("tokens", pa.binary())])
 
 
 class Packer:
@@ -108,13 +107,8 @@ def _encoder(vocabulary: str) -> WordEncoder:
 
 
 def _batch(pieces: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*pieces))
-    ids = columns.pop()
-    offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-    values = np.concatenate(ids).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(offsets, pa.array(values))],
-        schema=PIECES)
+        [pa.array(column, kind.type) for column, kind in zip(zip(*pieces), PIECES)], schema=PIECES)
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = WINDOW) -> DataFrame:
@@ -123,7 +117,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = WINDOW
     ``vocabulary`` is the JSON content of a byte-level BPE tokenizer. Returns one row
     per piece: ``doc_id``, ``start`` (tokens of the document before it), ``length``,
     ``doc_tokens`` (of the whole document), ``sequence_id``, ``offset`` in that window
-    and ``token_ids``. A null text counts as empty and so has one token. Rows are
+    and ``tokens``, the ids as little-endian unsigned 32-bit integers. A null text counts as empty and so has one token. Rows are
     packed one by one, repeated rows and null ids included. Needs no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -137,7 +131,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = WINDOW
             for pieces in windows:
                 offset = 0
                 for doc_id, start, ids, total in pieces:
-                    rows.append((doc_id, start, len(ids), total, sequence, offset, ids))
+                    rows.append((doc_id, start, len(ids), total, sequence, offset, ids.astype("<u4").tobytes()))
                     offset += len(ids)
                 sequence += 1
                 held += offset
@@ -162,18 +156,4 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = WINDOW
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, "
-                         "sequence_id long, offset long, token_ids array<int>")
-
-
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Replaces ``token_ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian uint32."""
-    kept = [c for c in pieces.columns if c != "token_ids"]
-    schema = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in kept)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column("token_ids")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], names=[*kept, "ids_crc32"])
-
-    return pieces.mapInArrow(run, f"{schema}, ids_crc32 long")
+                         "sequence_id long, offset long, tokens binary")

@@ -24,7 +24,7 @@ from tillroll.llm.shingles import BASE, mix
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 END_CODE = 0x110000  # one above the last code point; stands between two texts
 PIECE = 1 << 20
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 # White space of the split pattern (Unicode property White_Space).
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),

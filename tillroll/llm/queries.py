@@ -72,8 +72,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """All documents packed into windows of 1,024 tokens."""
     vocabulary = _vocabulary("byte_bpe_50k.json", vocabularies).decode("utf-8")
-    return packing.piece_checksums(packing.pack(table(spark, folder, "documents"), vocabulary)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.pack(table(spark, folder, "documents"), vocabulary).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +85,9 @@ def token_round_trip(spark: SparkSession, folder: str, vocabularies: str | None
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = _vocabulary("byte_bpe_multi_50k.tiktoken", vocabularies)
     tokens = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
-    return byte_bpe.id_bytes(tokens).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("id_bytes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return tokens.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _joined(spans: Column) -> Column:
