@@ -19,7 +19,7 @@ from tillroll.functions.money import money_to_decimal
 from tillroll.functions.text import money_text, percent_text
 from tillroll.operators.heavy_hitters import frequent_items
 from tillroll.operators.running import descending_running_total
-from tillroll.plans import approx, customers, delivery, loading, products, quality, sales
+from tillroll.plans import approx, currency, customers, delivery, loading, products, quality, sales
 from tillroll.sources.schemas import ORDER_LINES, SHOPS
 
 LINE_SCHEMA = ORDER_LINES.simpleString()[len("struct<"):-1].replace(":", " ") + \
@@ -240,3 +240,22 @@ def test_approx_customers_exact_below_sketch_size(spark):
         F.trunc("order_date", "year"), F.when(F.col("store_key") == "0", "online").otherwise("physical")).agg(
         F.count_distinct("customer_key")).collect()}
     assert got == want
+
+
+def test_money_with_a_line_end_does_not_convert(spark):
+    df = spark.createDataFrame([("12\n",), ("12",)], "t string").select(money_to_decimal(F.col("t")))
+    assert [r[0] for r in df.collect()] == [None, Decimal("12.000")]
+
+
+def test_an_empty_customer_key_counts_as_a_customer(spark):
+    rows = [line("o1", "0", D(2019, 1, 1), customer=c) for c in ("", "a", "b", None)]
+    found = approx.approx_customers_per_year(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
+    assert [r["customers"] for r in found] == [3]
+
+
+def test_a_priced_line_without_quantity_is_unconverted(spark):
+    rates = spark.createDataFrame([(D(2019, 1, 1), "EUR", Decimal("0.9"))], "date date, currency string, rate decimal(10,5)")
+    rows = [line("o1", "0", D(2019, 1, 1), qty=None), line("o2", "0", D(2019, 1, 1), price=None)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA).withColumn("currency", F.lit("EUR"))
+    found = currency.currency_revenue(currency.local_currency_lines(lines, rates)).collect()
+    assert [(r["lines"], r["unconverted_lines"]) for r in found] == [(2, 1)]

@@ -1,8 +1,8 @@
 """Streams end where the batch jobs are, whatever the batch split and arrival order.
 
 The odd order lines are cut into many files delivered in shuffled order, one file
-per micro-batch, and the stream is stopped half way and restarted on a fresh
-process state: only its checkpoint and outputs carry over.
+per micro-batch, and the stream is stopped half way. Its second half runs with
+another checkpoint folder, as a new session would have.
 """
 
 from __future__ import annotations
@@ -46,12 +46,13 @@ def test_streams_match_batch_after_restart(spark, data_dir, scratch, split_sourc
     raw, files = split_source
     landing = os.path.join(scratch, "landing")
     source = runner.OrderLineSource(landing, "*.parquet")
-    layout = runner.StreamLayout.for_source(spark, source)
 
     arrived = 0
     for stop in (len(files) // 2, len(files)):
         _deliver(files[arrived:stop], arrived, landing)
         arrived = stop
+        spark.sparkContext.setCheckpointDir(os.path.join(scratch, f"checkpoints-{stop}"))
+        layout = runner.StreamLayout.for_source(spark, source)
         table = runner.stream_load_order_lines(spark, source, layout, max_files_per_trigger=3)
         daily = runner.stream_daily_channel_revenue(spark, source, raw.product_feed, layout,
                                                     max_files_per_trigger=3)
@@ -68,7 +69,9 @@ def test_streams_match_batch_after_restart(spark, data_dir, scratch, split_sourc
     assert_same_rows([tuple(r) for r in first.collect()],
                      [tuple(r) for r in customers.customer_first_purchase(lines).collect()], "first purchase")
     audit = {r["check_name"]: r["offending_rows"] for r in quality.quality_audit(raw).collect()}
-    for row in counters.collect():
+    found = counters.collect()
+    assert len(found) == 6
+    for row in found:
         assert audit[row["check_name"]] == row["offending_rows"], row["check_name"]
 
 

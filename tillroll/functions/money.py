@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import MONEY
 
-# A plain decimal: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal: optional minus sign, digits, optional fraction, and nothing after it.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def money_digits(text: Column) -> Column:

@@ -11,8 +11,6 @@ boundaries only decide how evenly the work is spread.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +18,8 @@ from tillroll.functions.measures import ratio
 from tillroll.session import checkpoint_root
 
 
-ROWS_PER_SLICE = 1_000_000
-
-
 def descending_running_total(df: DataFrame, key: str, measure: str,
-                             buckets: int | None = None, materialize: bool = True,
-                             rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+                             buckets: int | None = None, materialize: bool = True) -> DataFrame:
     """Order rows by ``measure`` descending (NULLs last), ties by ``key`` ascending
     (NULL last), and add ``total``, ``running_total`` and ``running_share``.
 
@@ -35,28 +29,22 @@ def descending_running_total(df: DataFrame, key: str, measure: str,
     is read twice (slice totals, final pass) and both reads must agree on it.
     ``materialize`` checkpoints the input first, so that sampling the range
     boundaries and cutting the slices do not both recompute it; pass False when
-    ``df`` is already materialised. Without ``buckets`` the slice count follows
-    the row count, one slice per ``rows_per_slice`` rows; a single slice needs
-    no range partitioning.
+    ``df`` is already materialised. Without ``buckets`` there are as many slices as
+    the session has shuffle partitions.
     """
     order = [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()]
     checkpoint_root(df.sparkSession)
     base = df.select(key, measure)
     if materialize:
         base = base.checkpoint(eager=True)
-    if buckets is None:
-        buckets = max(1, math.ceil(base.count() / rows_per_slice))
-    if buckets == 1:
-        # One slice of at most ``rows_per_slice`` rows: a single bounded window.
-        bucketed = base.withColumn("_bucket", F.lit(0))
-    else:
-        # Range partitions are numbered in sort order; merging adjacent ones (as
-        # adaptive execution may do) keeps that order.
-        bucketed = (
-            base.repartitionByRange(buckets, *order)
-            .withColumn("_bucket", F.spark_partition_id())
-            .checkpoint(eager=True)
-        )
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitions are numbered in sort order; merging adjacent ones (as
+    # adaptive execution may do) keeps that order.
+    bucketed = (
+        base.repartitionByRange(buckets, *order)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     per_bucket = bucketed.groupBy("_bucket").agg(F.sum(measure).alias("_bucket_sum"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding,

@@ -24,10 +24,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_customers_per_year(lines: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
-    """Estimated distinct non-NULL customers per year and channel."""
+    """Estimated distinct non-NULL customers per year and channel.
+
+    A sketch ignores empty text, so every key gets a letter in front.
+    """
     measured = with_measures(lines)
     sketches = measured.groupBy("year", "channel").agg(
-        F.theta_sketch_agg(F.col("customer_key"), lg_entries).alias("_sketch"))
+        F.theta_sketch_agg(F.concat(F.lit("k"), "customer_key"), lg_entries).alias("_sketch"))
     return sketches.select(
         "year", "channel", F.round(F.theta_sketch_estimate("_sketch")).cast("bigint").alias("customers"))
 

@@ -33,15 +33,16 @@ def single_rates(rates: DataFrame) -> DataFrame:
 
 
 def local_currency_lines(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each line's revenue in USD and in its sale currency, with its order date."""
+    """Each line's revenue in USD and in its sale currency, with its order date and whether it has a price."""
     lookup = single_rates(rates).withColumnRenamed("date", "order_date")
-    measured = with_measures(lines).select("order_number", "line", "order_date", "currency", "revenue")
+    measured = with_measures(lines).select(
+        "order_number", "line", "order_date", "currency", "revenue", F.col("unit_price_usd").isNotNull().alias("priced"))
     joined = measured.join(lookup, ["order_date", "currency"], "left")
     return joined.select(
         "order_number", "line", "currency", "rate",
         F.col("revenue").cast(AMOUNT).alias("revenue_usd"),
         (F.col("revenue") * F.col("rate")).cast(LOCAL_AMOUNT).alias("revenue_local"),
-        "order_date",
+        "order_date", "priced",
     )
 
 
@@ -51,7 +52,7 @@ def sales_in_local_currency(lines: DataFrame, rates: DataFrame) -> DataFrame:
     The rate is the one rate held by the rate rows of the line's day and currency;
     NULL when there are none or they disagree.
     """
-    return local_currency_lines(lines, rates).drop("order_date")
+    return local_currency_lines(lines, rates).drop("order_date", "priced")
 
 
 def currency_revenue(local: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def currency_revenue(local: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum("revenue_usd").cast(AMOUNT).alias("revenue_usd"),
         F.sum("revenue_local").cast(LOCAL_AMOUNT).alias("revenue_local"),
-        F.count(F.when(F.col("revenue_usd").isNotNull() & F.col("revenue_local").isNull(), 1))
+        F.count(F.when(F.col("priced") & F.col("revenue_local").isNull(), 1))
         .alias("unconverted_lines"),
     )
 
@@ -129,7 +130,8 @@ single_rates AS (
 ),
 local_lines AS (
     SELECT m.order_number, m.line, m.currency, r.rate, CAST(m.revenue AS DECIMAL(38,3)) AS revenue_usd,
-           CAST(m.revenue * r.rate AS DECIMAL(38,8)) AS revenue_local, m.order_date
+           CAST(m.revenue * r.rate AS DECIMAL(38,8)) AS revenue_local, m.order_date,
+           m.unit_price_usd IS NOT NULL AS priced
     FROM measured m LEFT JOIN single_rates r ON r.currency = m.currency AND r.date = m.order_date
 )"""
 
@@ -140,7 +142,7 @@ SELECT order_number, line, currency, rate, revenue_usd, revenue_local FROM local
 CURRENCY_REVENUE_SQL = star_sql(_LOCAL_LINES + """
 SELECT CAST(date_trunc('year', order_date) AS DATE) AS year, currency, count(*) AS lines,
        CAST(sum(revenue_usd) AS DECIMAL(38,3)) AS revenue_usd, CAST(sum(revenue_local) AS DECIMAL(38,8)) AS revenue_local,
-       count(*) FILTER (WHERE revenue_usd IS NOT NULL AND revenue_local IS NULL) AS unconverted_lines
+       count(*) FILTER (WHERE priced AND revenue_local IS NULL) AS unconverted_lines
 FROM local_lines GROUP BY ALL
 """)
 

@@ -35,16 +35,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Reads the setting from the session. When it is unset (a bare local session),
-    it falls back to a folder under the SQL warehouse, which is shared storage on
-    a cluster as well, and registers it with the SparkContext so that
-    ``DataFrame.checkpoint()`` works.
+    Reads the setting from the session. When it is unset in a local session, it
+    falls back to a folder under the SQL warehouse and registers it with the
+    SparkContext so that ``DataFrame.checkpoint()`` works. On a cluster the setting
+    is required, since executors can't see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -56,18 +58,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def streaming_root(spark: SparkSession) -> str:
-    """Where streaming jobs keep their checkpoints.
-
-    ``spark.sql.streaming.checkpointLocation`` when set, else a folder under the
-    shared checkpoint folder.
-    """
-    configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_root(spark) + "/streams"
-
-
 def source_tag(*parts: str) -> str:
     """A short stable tag for a source location, used to key per-source state."""
     digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()

@@ -1,9 +1,9 @@
 """Running the order-line streams for one source folder.
 
 ``StreamLayout`` fixes where a source's change events, results and checkpoints
-live: results under the warehouse, checkpoints under the session's streaming
-checkpoint folder, both keyed by the source location so that two sources never
-share state. Running a stream again resumes from its checkpoint; with the
+live: side by side under the warehouse, keyed by the source location so that two
+sources never share state. Progress is thus found again by a later session,
+whatever its own checkpoint folder is. Running a stream again resumes from its checkpoint; with the
 ``available_now`` trigger each call processes whatever has arrived and returns.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.loading import DATABASE, product_table
-from tillroll.session import source_tag, streaming_root, warehouse_root
+from tillroll.session import source_tag, warehouse_root
 from tillroll.sources.raw import RawTables
 from tillroll.streaming import consumers
 from tillroll.streaming.keyed_sales import (
@@ -56,7 +56,7 @@ class StreamLayout:
             daily=f"{data}/daily_channel_revenue",
             first_purchase=f"{data}/customer_first_purchase",
             faults=f"{data}/row_fault_counts",
-            checkpoints=f"{streaming_root(spark)}/{tag}",
+            checkpoints=f"{data}/_checkpoints",
         )
 
 
@@ -112,5 +112,5 @@ def stream_quality_counters(spark: SparkSession, source: OrderLineSource, raw: R
 
 
 def order_lines_source(folder: str) -> OrderLineSource:
-    """The order-line file of a raw-table folder, used as a stream source."""
-    return OrderLineSource(folder.rstrip("/"), "order_lines*.parquet")
+    """The order lines of a raw-table folder, a file or a folder of files, as a stream source."""
+    return OrderLineSource(f"{folder.rstrip('/')}/order_lines*.parquet")
