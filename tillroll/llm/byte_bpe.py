@@ -22,7 +22,7 @@ from tillroll.llm.arrays import ranges
 from tillroll.llm.pretokens import WordEncoder
 
 NEVER = np.iinfo(np.int32).max
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 4_000_000
 
 
 def read_ranks(vocabulary: bytes) -> dict[bytes, int]:

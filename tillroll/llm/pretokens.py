@@ -23,8 +23,8 @@ from tillroll.llm.shingles import BASE, mix
 
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 END_CODE = 0x110000  # one above the last code point; stands between two texts
-PIECE = 1 << 20
-KNOWN_WORDS = 500_000
+PIECE = 1 << 18
+KNOWN_WORDS = 300_000
 
 # White space of the split pattern (Unicode property White_Space).
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -45,7 +45,7 @@ def _code_hashes() -> np.ndarray:
     return mix(np.arange(1, END_CODE + 2, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     base = np.full(length, BASE, np.uint64)
     inverse = np.full(length, pow(BASE, -1, 1 << 64), np.uint64)
