@@ -9,6 +9,7 @@ where a window is full, so that each task pads one window at most.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,8 @@ from tillroll.llm.pretokens import WordEncoder
 
 WINDOW = 1024
 MOST_OPEN = 4096
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
+WORD_BATCH = 2_000
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("tokens", pa.binary())])
@@ -96,12 +98,14 @@ class Packer:
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> WordEncoder:
     """One encoder per worker process, so that later tasks find its words known."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
 
     def encode_words(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(one.ids, np.uint32).tobytes() for one in found]
+        # In small batches, since each result holds far more than the ids.
+        return [np.array(one.ids, np.uint32).tobytes() for start in range(0, len(words), WORD_BATCH)
+                for one in tokenizer.encode_batch_fast(words[start:start + WORD_BATCH], add_special_tokens=False)]
 
     return WordEncoder(encode_words)
 
