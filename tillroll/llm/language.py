@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import one_by_one
+
 BUCKET_BITS = 15
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SLICE = 1 << 20
@@ -116,7 +118,7 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many documents each bucket occurs; the last entry counts the documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
-        for batch in batches:
+        for batch in one_by_one(batches):
             for text in batch.column(0):
                 total[:-1] += ngram_counts(text.as_py()) > 0
                 total[-1] += 1
@@ -163,7 +165,7 @@ def fit(docs: DataFrame, may_learn: Column, how: Settings = Settings()) -> Model
 def _temperature(held_back: DataFrame, model: Model) -> float:
     """The temperature under which the labels of sampled, untrained documents are most likely."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             outputs = [model.outputs(text.as_py()).tolist() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array(outputs, pa.list_(pa.float64()))], names=["label", "outputs"])
@@ -190,9 +192,9 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in one_by_one(batches):
             names, scores = [], []
-            for text in batch.column("text").to_pylist():
+            for text in (value.as_py() for value in batch.column("text")):
                 if model is None or not has_letter(text):
                     names.append(UNKNOWN)
                     scores.append(0.0)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import ranges
+from tillroll.llm.batches import one_by_one
 from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import mix, shingle_set
 from tillroll.llm.tables import saved
@@ -82,7 +83,7 @@ def _sketches(percent: int, size: int):
     patterns = chunk_patterns(signature_distance(percent))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             counts, names, keys = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), size)

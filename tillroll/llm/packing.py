@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.batches import one_by_one
 from tillroll.llm.pretokens import WordEncoder
 
 WINDOW = 1024
@@ -121,8 +122,9 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = WINDOW
     ``vocabulary`` is the JSON content of a byte-level BPE tokenizer. Returns one row
     per piece: ``doc_id``, ``start`` (tokens of the document before it), ``length``,
     ``doc_tokens`` (of the whole document), ``sequence_id``, ``offset`` in that window
-    and ``tokens``, the ids as little-endian unsigned 32-bit integers. A null text counts as empty and so has one token. Rows are
-    packed one by one, repeated rows and null ids included. Needs no shuffle.
+    and ``tokens``, the ids as little-endian unsigned 32-bit integers. A null text
+    counts as empty and so has one token. Rows are packed one by one, repeated rows
+    and null ids included. Needs no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -140,7 +142,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = WINDOW
                 sequence += 1
                 held += offset
 
-        for batch in batches:
+        for batch in one_by_one(batches):
             lengths = np.cumsum([len(text.as_py() or "") for text in batch.column("text")])
             start = 0
             while start < len(batch):
