@@ -100,8 +100,8 @@ def fit_weights(texts: list[str], labels: np.ndarray, classes: int, idf: np.ndar
         shrunk = np.sign(leader[rows]) * np.maximum(np.abs(leader[rows]) - how.l1, 0)
         return -shrunk / ((how.beta + np.sqrt(squares[rows])) / how.rate + how.l2)
 
-    rows = [ngram_counts(text) for text in texts]
-    rows = [(np.flatnonzero(counts), features(counts, idf)) for counts in rows]
+    # One text's counts at a time, since they take a place for every bucket.
+    rows = [(np.flatnonzero(counts), features(counts, idf)) for counts in map(ngram_counts, texts)]
     for _ in range(how.epochs):
         for (used, values), label in zip(rows, labels):
             now = weights(used)
