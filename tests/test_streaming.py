@@ -1,14 +1,15 @@
 """Streams end where the batch jobs are, whatever the batch split and arrival order.
 
 The odd order lines are cut into many files delivered in shuffled order, one file
-per micro-batch, and the stream is stopped half way. Its second half runs with
-another checkpoint folder, as a new session would have.
+per micro-batch. The first half is ingested by another process, which then ends.
 """
 
 from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 
 import pytest
 
@@ -20,6 +21,21 @@ from tillroll.sources.raw import RawTables
 from tillroll.streaming import runner
 
 
+FIRST_HALF = """
+import sys
+from pyspark.sql import SparkSession
+from tillroll.sources.raw import RawTables
+from tillroll.streaming import runner
+
+warehouse, landing, tables = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "8").config("spark.sql.session.timeZone", "UTC")
+         .config("spark.sql.warehouse.dir", warehouse).getOrCreate())
+source = runner.OrderLineSource(landing, "*.parquet")
+runner.run_all(spark, source, RawTables.from_folder(spark, tables), runner.StreamLayout.for_source(spark, source), 3)
+"""
+
+
 @pytest.fixture(scope="module")
 def split_source(spark, data_dir, scratch):
     """Order lines of the odd tables split into 24 files, in shuffled arrival order."""
@@ -47,23 +63,25 @@ def test_streams_match_batch_after_restart(spark, data_dir, scratch, split_sourc
     landing = os.path.join(scratch, "landing")
     source = runner.OrderLineSource(landing, "*.parquet")
 
-    arrived = 0
-    for stop in (len(files) // 2, len(files)):
-        _deliver(files[arrived:stop], arrived, landing)
-        arrived = stop
-        spark.sparkContext.setCheckpointDir(os.path.join(scratch, f"checkpoints-{stop}"))
-        layout = runner.StreamLayout.for_source(spark, source)
-        table = runner.stream_load_order_lines(spark, source, layout, max_files_per_trigger=3)
-        daily = runner.stream_daily_channel_revenue(spark, source, raw.product_feed, layout,
-                                                    max_files_per_trigger=3)
-        first = runner.stream_customer_first_purchase(spark, source, layout, max_files_per_trigger=3)
-        counters = runner.stream_quality_counters(spark, source, raw, layout, max_files_per_trigger=3)
+    half = len(files) // 2
+    _deliver(files[:half], 0, landing)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", FIRST_HALF, warehouse, landing, f"{data_dir}/odd"],
+                   check=True, timeout=300, cwd=root)
+    _deliver(files[half:], half, landing)
+    layout = runner.StreamLayout.for_source(spark, source)
+    table, daily, first, counters = runner.run_all(spark, source, raw, layout, max_files_per_trigger=3)
 
     star = Star.from_raw(raw)
     lines = star.lines()
     expected_sales = loading.sales_table(raw.order_lines)[0]
     assert_same_rows([tuple(r) for r in table.collect()], [tuple(r) for r in expected_sales.collect()],
                      "sales table")
+    left_out = runner.stream_quarantine(spark, source, layout)
+    rejected = loading.sales_table(raw.order_lines)[1].drop("reason")
+    assert_same_rows([tuple(r) for r in left_out.distinct().collect()], [tuple(r) for r in rejected.collect()],
+                     "quarantine")
     assert_same_rows([tuple(r) for r in daily.collect()],
                      [tuple(r) for r in sales.daily_channel_revenue(lines).collect()], "daily revenue")
     assert_same_rows([tuple(r) for r in first.collect()],
@@ -80,3 +98,12 @@ def test_stream_job_reruns_to_the_same_table(spark, data_dir):
     again = sorted(tuple(r) for r in jobs.stream_load_order_lines(spark, f"{data_dir}/sf0.001").collect())
     assert first == again
     assert len(first) > 0
+
+
+def test_stream_reads_a_table_of_many_files(spark, data_dir, scratch):
+    lines = RawTables.from_folder(spark, f"{data_dir}/odd").order_lines
+    folder = os.path.join(scratch, "many-files")
+    lines.repartition(5).write.parquet(f"{folder}/order_lines.parquet")
+    streamed = jobs.stream_load_order_lines(spark, folder)
+    assert_same_rows([tuple(r) for r in streamed.collect()],
+                     [tuple(r) for r in loading.sales_table(lines)[0].collect()], "sales table")

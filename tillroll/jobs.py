@@ -357,36 +357,36 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _stream_setup(spark: SparkSession, folder: str):
+def _stream_setup(spark: SparkSession, folder: str, job: str):
     from tillroll.streaming.runner import StreamLayout, order_lines_source
 
     source = order_lines_source(folder)
-    return source, StreamLayout.for_source(spark, source)
+    return source, StreamLayout.for_source(spark, source, job)
 
 
 def stream_load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.streaming import runner
 
-    source, layout = _stream_setup(spark, folder)
+    source, layout = _stream_setup(spark, folder, "stream_load_order_lines")
     return runner.stream_load_order_lines(spark, source, layout)
 
 
 def stream_daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.streaming import runner
 
-    source, layout = _stream_setup(spark, folder)
+    source, layout = _stream_setup(spark, folder, "stream_daily_channel_revenue")
     return runner.stream_daily_channel_revenue(spark, source, _raw(spark, folder).product_feed, layout)
 
 
 def stream_customer_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.streaming import runner
 
-    source, layout = _stream_setup(spark, folder)
+    source, layout = _stream_setup(spark, folder, "stream_customer_first_purchase")
     return runner.stream_customer_first_purchase(spark, source, layout)
 
 
 def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.streaming import runner
 
-    source, layout = _stream_setup(spark, folder)
+    source, layout = _stream_setup(spark, folder, "stream_quality_counters")
     return runner.stream_quality_counters(spark, source, _raw(spark, folder), layout)

@@ -1,58 +1,43 @@
-"""Streams that read the sales change events and keep results up to date.
-
-* daily revenue per channel: a streaming aggregation of signed events (an insert
-  adds a line, a retract takes it back), so late lines update their day and no day
-  is ever closed; the result is small (days times channels) and each micro-batch
-  writes a complete snapshot;
-* first purchase per customer: a per-customer state of net line counts per
-  purchase day and channel, from which the first day and acquisition channel are
-  re-derived when a customer's lines change;
+"""Streams that follow the sales table and keep results up to date.
+
+* daily revenue per channel: a streaming aggregation of signed lines (+1 enters the
+  sales table, -1 leaves it), so late lines update their day and no day is ever
+  closed; the result is small (days times channels) and each micro-batch writes a
+  complete snapshot;
+* first purchase per customer: net line counts per customer, purchase day and
+  channel; each micro-batch writes the counts it changed, and the first day with a
+  line left gives the first date and acquisition channel;
 * data-quality counters: running counts of row-level faults on the raw stream.
 
-Snapshots are written per batch id with dynamic partition overwrite, so a batch
-replayed after a failure replaces its own output and nothing is counted twice.
+Every micro-batch writes under its batch id, so one replayed after a failure
+replaces its own output and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import outside_year
 from tillroll.plans.lines import EXCLUDE_YEAR
 from tillroll.plans.loading import ORDER_NUMBER_LENGTH
 from tillroll.plans.quality import online_undelivered, physical_delivered
-from tillroll.sources.schemas import AMOUNT, SALES_COLUMNS, SALES_KEY
-from tillroll.streaming.keyed_sales import EVENT_SCHEMA
-
-EPOCH = dt.date(1970, 1, 1)
-
-
-def change_stream(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The change events as a stream; reads only files the sink has committed."""
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(changes_path)
-
+from tillroll.sources.schemas import AMOUNT, SALES_COLUMNS
+from tillroll.streaming.keyed_sales import change_events, newest_versions, start_stream
 
-def signed_lines(changes: DataFrame, exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
-    """Inserts as +1 and retracts as -1, limited to the analysed lines."""
-    events = changes.filter(F.col("event").isin("insert", "retract"))
-    analysed = events.filter(F.col("order_date").isNotNull() & outside_year(F.col("order_date"), exclude_year))
-    return analysed.withColumn("sign", F.when(F.col("event") == "insert", 1).otherwise(-1))
 
+def signed_lines(spark: SparkSession, versions_path: str, exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
+    """Analysed lines that enter (+1) or leave (-1) the sales table, as a stream.
 
-def _snapshot_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return write
+    A file that a replayed micro-batch replaced before it was read is passed over;
+    its replacement holds the same versions.
+    """
+    schema = spark.read.parquet(versions_path).schema
+    versions = spark.readStream.schema(schema).option("ignoreMissingFiles", True).parquet(versions_path)
+    return change_events(versions).filter(
+        F.col("order_date").isNotNull() & outside_year(F.col("order_date"), exclude_year))
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -62,20 +47,12 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def _start(frame: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = sink(writer)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 # ---------------------------------------------------------------- daily revenue
 
-def daily_revenue_totals(changes: DataFrame, products: DataFrame,
-                         exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
+def daily_revenue_totals(signed: DataFrame, products: DataFrame) -> DataFrame:
     """Net lines, units, priced lines and revenue per day and channel."""
     prices = products.select("product_key", "unit_price_usd")
-    lines = signed_lines(changes, exclude_year).join(prices, "product_key", "left")
+    lines = signed.join(prices, "product_key", "left")
     sign = F.col("sign")
     revenue = M.revenue(F.col("quantity"), F.col("unit_price_usd"))
     return lines.groupBy("order_date", M.channel(F.col("store_key")).alias("channel")).agg(
@@ -86,11 +63,10 @@ def daily_revenue_totals(changes: DataFrame, products: DataFrame,
     )
 
 
-def start_daily_revenue(changes: DataFrame, products: DataFrame, results_path: str,
+def start_daily_revenue(signed: DataFrame, products: DataFrame, results_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    totals = daily_revenue_totals(changes, products)
-    return _start(totals, "complete", lambda w: w.foreachBatch(_snapshot_writer(results_path)),
-                  checkpoint, available_now)
+    return start_stream(daily_revenue_totals(signed, products), "complete", results_path, checkpoint,
+                        available_now)
 
 
 def daily_revenue_result(snapshot: DataFrame) -> DataFrame:
@@ -106,75 +82,30 @@ def daily_revenue_result(snapshot: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- first purchase
 
-FIRST_PURCHASE_SCHEMA = ("customer_key string, first_date date, first_year date, "
-                         "acquisition_channel string, version long")
-FIRST_PURCHASE_STATE = "days array<int>, online array<long>, physical array<long>, version long"
-
-
-def _days(day) -> int:
-    if isinstance(day, pd.Timestamp):
-        day = day.date()
-    return (day - EPOCH).days
-
-
-def track_first_purchase(key: tuple, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a customer's signed lines to its per-day counts and emit its first
-    purchase (or a NULL first date when no line remains) when it changes."""
-    counts: dict[int, list[int]] = {}
-    version = 0
-    if state.exists:
-        days, online, physical, version = state.get
-        counts = {int(d): [int(o), int(p)] for d, o, p in zip(days, online, physical)}
-    before = _first(counts)
-    for batch in batches:
-        for day, is_online, sign in zip(batch["order_date"], batch["is_online"], batch["sign"]):
-            slot = counts.setdefault(_days(day), [0, 0])
-            slot[0 if is_online else 1] += int(sign)
-    counts = {d: c for d, c in counts.items() if c[0] or c[1]}
-    after = _first(counts)
-    if after != before:
-        version += 1
-        first_date = EPOCH + dt.timedelta(days=after[0]) if after else None
-        channel = (M.ONLINE if after[1] else M.PHYSICAL) if after else None
-        first_year = dt.date(first_date.year, 1, 1) if first_date else None
-        yield pd.DataFrame([(key[0], first_date, first_year, channel, version)],
-                           columns=["customer_key", "first_date", "first_year", "acquisition_channel",
-                                    "version"])
-    ordered = sorted(counts)
-    state.update(([int(d) for d in ordered], [counts[d][0] for d in ordered],
-                  [counts[d][1] for d in ordered], version))
-
-
-def _first(counts: dict[int, list[int]]) -> tuple[int, bool] | None:
-    live = [d for d, (o, p) in counts.items() if o > 0 or p > 0]
-    if not live:
-        return None
-    day = min(live)
-    return day, counts[day][0] > 0
-
-
-def first_purchase_events(changes: DataFrame, exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
-    lines = signed_lines(changes, exclude_year).filter(F.col("customer_key").isNotNull())
-    slim = lines.select("customer_key", "order_date", M.is_online(F.col("store_key")).alias("is_online"), "sign")
-    return slim.groupBy("customer_key").applyInPandasWithState(
-        track_first_purchase, FIRST_PURCHASE_SCHEMA, FIRST_PURCHASE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def start_first_purchase(changes: DataFrame, results_path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    events = first_purchase_events(changes)
-    return _start(events, "append", lambda w: w.format("parquet").option("path", results_path),
-                  checkpoint, available_now)
+def purchase_day_counts(signed: DataFrame) -> DataFrame:
+    """Net lines per customer, day and channel; ``n_events`` grows with every change."""
+    lines = signed.filter(F.col("customer_key").isNotNull())
+    return lines.groupBy("customer_key", "order_date", M.is_online(F.col("store_key")).alias("is_online")).agg(
+        F.count(F.lit(1)).alias("n_events"), F.sum("sign").alias("lines"))
 
 
-def first_purchase_result(events: DataFrame) -> DataFrame:
-    """Each customer's latest first-purchase version, customers without lines dropped."""
-    latest = events.groupBy("customer_key").agg(F.max_by(F.struct(
-        "first_date", "first_year", "acquisition_channel"), "version").alias("v"))
-    return latest.filter(F.col("v.first_date").isNotNull()).select(
-        "customer_key", "v.first_date", "v.first_year", "v.acquisition_channel")
+def start_first_purchase(signed: DataFrame, results_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    return start_stream(purchase_day_counts(signed), "update", results_path, checkpoint, available_now)
+
+
+def first_purchase_result(counts: DataFrame) -> DataFrame:
+    """Each customer's first day with a line left; an online line on it makes the channel online."""
+    current = counts.groupBy("customer_key", "order_date", "is_online").agg(
+        F.max_by("lines", "n_events").alias("lines"))
+    first = current.filter(F.col("lines") > 0).groupBy("customer_key").agg(
+        F.min(F.struct("order_date", (~F.col("is_online")).alias("physical"))).alias("v"))
+    return first.select(
+        "customer_key",
+        F.col("v.order_date").alias("first_date"),
+        F.trunc("v.order_date", "year").alias("first_year"),
+        F.when(F.col("v.physical"), M.PHYSICAL).otherwise(M.ONLINE).alias("acquisition_channel"),
+    )
 
 
 # ---------------------------------------------------------------- quality counters
@@ -210,17 +141,16 @@ def start_row_fault_counts(lines: DataFrame, shops: DataFrame, product_feed: Dat
                            shoppers: DataFrame, results_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     counts = row_fault_counts(lines.select(*SALES_COLUMNS), shops, product_feed, shoppers)
-    return _start(counts, "complete", lambda w: w.foreachBatch(_snapshot_writer(results_path)),
-                  checkpoint, available_now)
+    return start_stream(counts, "complete", results_path, checkpoint, available_now)
 
 
-def quality_counters_result(row_counts: DataFrame, changes: DataFrame) -> DataFrame:
+def quality_counters_result(row_counts: DataFrame, versions: DataFrame) -> DataFrame:
     """Six counters: the row-level ones and keys seen on more than one row."""
     stacked = row_counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("offending_rows"))
         for name in ROW_CHECKS
     ])).alias("c")).select("c.*")
-    repeats = changes.filter(F.col("event") == "repeat_key").select(*SALES_KEY).distinct().agg(
-        F.count(F.lit(1)).cast("bigint").alias("offending_rows")
+    repeats = newest_versions(versions).agg(
+        F.count(F.when(F.col("n_rows") > 1, 1)).cast("bigint").alias("offending_rows")
     ).select(F.lit("check_duplicate_keys").alias("check_name"), "offending_rows")
     return stacked.unionByName(repeats)

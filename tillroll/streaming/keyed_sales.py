@@ -1,43 +1,34 @@
 """Streaming ingest of order lines into the keyed sales table.
 
-Order lines arrive in any split and order, late rows included. Each
-``(order_number, line)`` key keeps a small state in Spark's state store: the row it
-holds, how many input rows carried it, and whether it is still valid. Every
-micro-batch turns key transitions into change events:
-
-* ``insert``     the key's first row; it enters the sales table;
-* ``retract``    a valid key met a different row; its row leaves the table;
-* ``quarantine`` a row of a NULL, too long or conflicting key;
-* ``repeat_key`` the key reached its second input row (for fault counters).
-
-Events go to a Parquet file sink, whose commit log gives exactly-once output
-across restarts; the checkpoint keeps offsets and key state. The sales table is
-the inserts without a retract, which equals the batch load of the whole input.
+Order lines arrive in any split and order, late rows included. A streaming
+aggregation keeps one small state per ``(order_number, line)`` key: how many rows
+carried it, its smallest and largest row, and the row it began with. Each
+micro-batch upserts the keys it touched: it writes their new versions under its
+batch id, and readers take each key's newest version. A replayed micro-batch
+replaces its own versions, so nothing is applied twice.
+
+A key is in the sales table while its smallest and largest row agree. Downstream
+streams follow the table through change events derived from the versions:
+
+* ``insert``  the key began with one row, which entered the table;
+* ``retract`` a different row arrived later, so the row left the table.
+
+Each key gives at most one event of a kind, whatever is replayed or repeated, once
+duplicates by key and kind are dropped. Micro-batches are told apart by their start
+time, so the clock of the machine that plans them must not run backwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillroll.operators.keys import all_present, any_null
 from tillroll.plans.loading import ORDER_NUMBER_LENGTH
 from tillroll.sources.schemas import ORDER_LINES, SALES_COLUMNS, SALES_KEY
 
 PAYLOAD = [c for c in SALES_COLUMNS if c not in SALES_KEY]
-EVENT_SCHEMA = (
-    "event string, order_number string, line string, order_date date, delivery_date date, "
-    "customer_key string, store_key string, product_key string, quantity int, currency string"
-)
-STATE_SCHEMA = (
-    "status string, n_rows long, order_date date, delivery_date date, customer_key string, "
-    "store_key string, product_key string, quantity int, currency string"
-)
-VALID, CONFLICT, REJECTED = "valid", "conflict", "rejected"
 
 
 def order_line_stream(spark: SparkSession, directory: str, file_pattern: str | None = None,
@@ -55,95 +46,80 @@ def order_line_stream(spark: SparkSession, directory: str, file_pattern: str | N
     return reader.parquet(directory).select(*SALES_COLUMNS)
 
 
-def _clean(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if pd.isna(value) else int(value)
-    if value is pd.NaT:
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.date()
-    return value
-
-
-def _events(kind: str, key: tuple, rows: list[tuple]) -> list[tuple]:
-    return [(kind, key[0], key[1], *row) for row in rows]
-
-
-def track_keys(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-               max_key_length: int = ORDER_NUMBER_LENGTH) -> Iterator[pd.DataFrame]:
-    """State transition of one key for one micro-batch; yields its change events."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    rows = [tuple(_clean(v) for v in r) for r in frame[PAYLOAD].itertuples(index=False, name=None)]
-    order_number, line = _clean(key[0]), _clean(key[1])
-    key = (order_number, line)
-    out: list[tuple] = []
-
-    if order_number is None or line is None:
-        out += _events("quarantine", key, rows)
-    else:
-        if state.exists:
-            status, n_rows, *held = state.get
-            held = tuple(_clean(v) for v in held)
-        else:
-            status, n_rows, held = None, 0, None
-        if n_rows < 2 <= n_rows + len(rows):
-            out += _events("repeat_key", key, [rows[0]])
-        total = n_rows + len(rows)
-        distinct = list(dict.fromkeys(rows))
-
-        if len(order_number) > max_key_length:
-            out += _events("quarantine", key, rows)
-            state.update((REJECTED, total, *([None] * len(PAYLOAD))))
-        elif status is None:
-            if len(distinct) == 1:
-                out += _events("insert", key, distinct)
-                state.update((VALID, total, *distinct[0]))
-            else:
-                out += _events("quarantine", key, rows)
-                state.update((CONFLICT, total, *([None] * len(PAYLOAD))))
-        elif status == VALID and all(r == held for r in distinct):
-            state.update((VALID, total, *held))
-        elif status == VALID:
-            out += _events("retract", key, [held])
-            out += _events("quarantine", key, [held] * int(n_rows) + rows)
-            state.update((CONFLICT, total, *([None] * len(PAYLOAD))))
-        else:
-            out += _events("quarantine", key, rows)
-            state.update((status, total, *([None] * len(PAYLOAD))))
-
-    columns = ["event", *SALES_COLUMNS]
-    yield pd.DataFrame(out, columns=columns) if out else pd.DataFrame(
-        {c: pd.Series(dtype="object") for c in columns})
-
-
-def change_events(lines: DataFrame) -> DataFrame:
-    """Streaming change events of the keyed sales table (see the module docstring)."""
-    return lines.groupBy(*SALES_KEY).applyInPandasWithState(
-        track_keys, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_sales_ingest(lines: DataFrame, changes_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start writing change events to ``changes_path`` with exactly-once output."""
+def key_versions(lines: DataFrame) -> DataFrame:
+    """The state of every key without a NULL part, as a streaming aggregation.
+
+    ``low`` and ``high`` are the key's smallest and largest row; ``began_low`` and
+    ``began_high`` are those of the first micro-batch that carried the key.
+    """
+    row = F.struct(*PAYLOAD)
+    timed = lines.filter(all_present(SALES_KEY)).select(
+        *SALES_KEY, row.alias("row"), F.unix_millis(F.current_timestamp()).alias("at"))
+    return timed.groupBy(*SALES_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("row").alias("low"),
+        F.max("row").alias("high"),
+        F.min(F.struct("at", "row"))["row"].alias("began_low"),
+        F.max(F.struct(-F.col("at"), F.col("row").alias("row")))["row"].alias("began_high"),
+    )
+
+
+def batch_writer(path: str):
+    """Writes a micro-batch under its batch id, in place of an earlier try of the same batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+    return write
+
+
+def start_stream(frame: DataFrame, mode: str, path: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start writing ``frame`` to ``path`` by batch id; resumes from ``checkpoint``."""
     writer = (
-        change_events(lines).writeStream.format("parquet")
-        .option("path", changes_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_writer(path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def sales_from_changes(changes: DataFrame) -> DataFrame:
-    """The keyed sales table: inserted rows whose key was never retracted."""
-    inserted = changes.filter(F.col("event") == "insert")
-    retracted = changes.filter(F.col("event") == "retract").select(*SALES_KEY)
-    return inserted.join(retracted, SALES_KEY, "left_anti").select(*SALES_COLUMNS)
-
-
-def quarantine_from_changes(changes: DataFrame) -> DataFrame:
-    """Input rows sent to quarantine: NULL, too long and conflicting keys."""
-    return changes.filter(F.col("event") == "quarantine").select(*SALES_COLUMNS)
+def start_sales_ingest(lines: DataFrame, versions_path: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start upserting the keys of ``lines`` into the table at ``versions_path``."""
+    return start_stream(key_versions(lines), "update", versions_path, checkpoint, available_now)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each key's newest version: the one that has seen the most rows."""
+    return versions.groupBy(*SALES_KEY).agg(
+        F.max(F.struct("n_rows", "low", "high")).alias("v")).select(*SALES_KEY, "v.*")
+
+
+def sales_from_versions(versions: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
+    """The keyed sales table: keys of allowed length that hold one distinct row."""
+    fits = versions.filter(F.length("order_number") <= F.lit(max_key_length))
+    single = newest_versions(fits).filter(F.col("low").eqNullSafe(F.col("high")))
+    return single.select(*SALES_KEY, "low.*").select(*SALES_COLUMNS)
+
+
+def quarantined_lines(lines: DataFrame, versions: DataFrame,
+                      max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
+    """Rows of ``lines``, the stream's source read as a table, that the sales table
+    leaves out: those of NULL, too long and conflicting keys, repeats included."""
+    bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
+    conflicting = newest_versions(versions).filter(~F.col("low").eqNullSafe(F.col("high"))).select(*SALES_KEY)
+    rows = lines.select(*SALES_COLUMNS)
+    return rows.filter(bad_key).unionByName(
+        rows.filter(~bad_key).join(conflicting, SALES_KEY, "left_semi"))
+
+
+def change_events(versions: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
+    """Signed sales lines from a stream of key versions: +1 enters, -1 leaves the table."""
+    entered = versions.filter(
+        (F.length("order_number") <= F.lit(max_key_length))
+        & F.col("began_low").eqNullSafe(F.col("began_high")))
+    signs = F.when(F.col("low").eqNullSafe(F.col("high")), F.array(F.lit(1))).otherwise(
+        F.array(F.lit(1), F.lit(-1)))
+    events = entered.select(*SALES_KEY, "began_low.*", F.explode(signs).alias("sign"))
+    return events.dropDuplicates([*SALES_KEY, "sign"])

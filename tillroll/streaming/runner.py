@@ -1,6 +1,6 @@
 """Running the order-line streams for one source folder.
 
-``StreamLayout`` fixes where a source's change events, results and checkpoints
+``StreamLayout`` fixes where a source's sales table, results and checkpoints
 live: side by side under the warehouse, keyed by the source location so that two
 sources never share state. Progress is thus found again by a later session,
 whatever its own checkpoint folder is. Running a stream again resumes from its checkpoint; with the
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.loading import DATABASE, product_table
 from tillroll.session import source_tag, warehouse_root
 from tillroll.sources.raw import RawTables
+from tillroll.sources.schemas import ORDER_LINES
 from tillroll.streaming import consumers
 from tillroll.streaming.keyed_sales import (
-    order_line_stream, quarantine_from_changes, sales_from_changes, start_sales_ingest,
+    order_line_stream, quarantined_lines, sales_from_versions, start_sales_ingest,
 )
 
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 @dataclass(frozen=True)
@@ -34,25 +35,32 @@ class OrderLineSource:
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         return order_line_stream(spark, self.directory, self.file_pattern, max_files_per_trigger)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(ORDER_LINES)
+        if self.file_pattern:
+            reader = reader.option("pathGlobFilter", self.file_pattern)
+        return reader.parquet(self.directory)
+
     def tag(self) -> str:
         return source_tag(self.directory, self.file_pattern or "")
 
 
 @dataclass(frozen=True)
 class StreamLayout:
-    changes: str
+    versions: str
     daily: str
     first_purchase: str
     faults: str
     checkpoints: str
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source: OrderLineSource,
+    def for_source(cls, spark: SparkSession, source: OrderLineSource, owner: str = "shared",
                    database: str = DATABASE) -> "StreamLayout":
-        tag = f"{LAYOUT_VERSION}-{source.tag()}"
+        """The layout of one ``owner``: jobs that may run at the same time need one each."""
+        tag = f"{LAYOUT_VERSION}-{source.tag()}-{owner}"
         data = f"{warehouse_root(spark)}/{database}.db/streams/{tag}"
         return cls(
-            changes=f"{data}/sales_changes",
+            versions=f"{data}/sales_versions",
             daily=f"{data}/daily_channel_revenue",
             first_purchase=f"{data}/customer_first_purchase",
             faults=f"{data}/row_fault_counts",
@@ -62,20 +70,21 @@ class StreamLayout:
 
 def run_sales_ingest(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
                      max_files_per_trigger: int | None = None) -> None:
-    """Bring the sales change events up to date with ``source`` (resumable)."""
+    """Bring the keyed sales table up to date with ``source`` (resumable)."""
     lines = source.stream(spark, max_files_per_trigger)
-    start_sales_ingest(lines, layout.changes, f"{layout.checkpoints}/sales_changes").awaitTermination()
+    start_sales_ingest(lines, layout.versions, f"{layout.checkpoints}/sales_versions").awaitTermination()
 
 
 def stream_load_order_lines(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the order-line stream and return the keyed sales table."""
     run_sales_ingest(spark, source, layout, max_files_per_trigger)
-    return sales_from_changes(spark.read.parquet(layout.changes))
+    return sales_from_versions(spark.read.parquet(layout.versions))
 
 
-def stream_quarantine(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return quarantine_from_changes(spark.read.parquet(layout.changes))
+def stream_quarantine(spark: SparkSession, source: OrderLineSource, layout: StreamLayout) -> DataFrame:
+    """Rows of the source that the ingested sales table leaves out."""
+    return quarantined_lines(source.table(spark), spark.read.parquet(layout.versions))
 
 
 def stream_daily_channel_revenue(spark: SparkSession, source: OrderLineSource, product_feed: DataFrame,
@@ -84,8 +93,8 @@ def stream_daily_channel_revenue(spark: SparkSession, source: OrderLineSource, p
     """Keep daily revenue per channel current with the stream and return it."""
     run_sales_ingest(spark, source, layout, max_files_per_trigger)
     products = product_table(product_feed)[0]
-    changes = consumers.change_stream(spark, layout.changes)
-    consumers.start_daily_revenue(changes, products, layout.daily,
+    signed = consumers.signed_lines(spark, layout.versions)
+    consumers.start_daily_revenue(signed, products, layout.daily,
                                   f"{layout.checkpoints}/daily_channel_revenue").awaitTermination()
     return consumers.daily_revenue_result(consumers.latest_snapshot(spark, layout.daily))
 
@@ -94,8 +103,8 @@ def stream_customer_first_purchase(spark: SparkSession, source: OrderLineSource,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each customer's first purchase current with the stream and return it."""
     run_sales_ingest(spark, source, layout, max_files_per_trigger)
-    changes = consumers.change_stream(spark, layout.changes)
-    consumers.start_first_purchase(changes, layout.first_purchase,
+    signed = consumers.signed_lines(spark, layout.versions)
+    consumers.start_first_purchase(signed, layout.first_purchase,
                                    f"{layout.checkpoints}/customer_first_purchase").awaitTermination()
     return consumers.first_purchase_result(spark.read.parquet(layout.first_purchase))
 
@@ -108,7 +117,18 @@ def stream_quality_counters(spark: SparkSession, source: OrderLineSource, raw: R
     consumers.start_row_fault_counts(lines, raw.shops, raw.product_feed, raw.shoppers, layout.faults,
                                      f"{layout.checkpoints}/row_fault_counts").awaitTermination()
     return consumers.quality_counters_result(consumers.latest_snapshot(spark, layout.faults),
-                                             spark.read.parquet(layout.changes))
+                                             spark.read.parquet(layout.versions))
+
+
+def run_all(spark: SparkSession, source: OrderLineSource, raw: RawTables, layout: StreamLayout,
+            max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Bring the sales table, daily revenue, first purchases and fault counters up to date, in this order."""
+    return (
+        stream_load_order_lines(spark, source, layout, max_files_per_trigger),
+        stream_daily_channel_revenue(spark, source, raw.product_feed, layout, max_files_per_trigger),
+        stream_customer_first_purchase(spark, source, layout, max_files_per_trigger),
+        stream_quality_counters(spark, source, raw, layout, max_files_per_trigger),
+    )
 
 
 def order_lines_source(folder: str) -> OrderLineSource:
