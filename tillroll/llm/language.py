@@ -91,17 +91,19 @@ def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def fit_weights(texts: list[str], labels: np.ndarray, classes: int, idf: np.ndarray, how: Settings) -> np.ndarray:
-    """Weights (bucket, class) by FTRL-proximal steps over the texts in the given order."""
-    leader = np.zeros((len(idf), classes))
+def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int,
+                how: Settings) -> np.ndarray:
+    """Weights (bucket, class) by FTRL-proximal steps over the texts in the given order.
+
+    ``rows`` holds each text's buckets and their TF-IDF values.
+    """
+    leader = np.zeros((1 << BUCKET_BITS, classes))
     squares = np.zeros_like(leader)
 
     def weights(rows) -> np.ndarray:
         shrunk = np.sign(leader[rows]) * np.maximum(np.abs(leader[rows]) - how.l1, 0)
         return -shrunk / ((how.beta + np.sqrt(squares[rows])) / how.rate + how.l2)
 
-    # One text's counts at a time, since they take a place for every bucket.
-    rows = [(np.flatnonzero(counts), features(counts, idf)) for counts in map(ngram_counts, texts)]
     for _ in range(how.epochs):
         for (used, values), label in zip(rows, labels):
             now = weights(used)
@@ -150,12 +152,28 @@ def fit(docs: DataFrame, may_learn: Column, how: Settings = Settings()) -> Model
     part = F.pmod(F.hash("text", F.lit("part")), F.lit(10 * how.shards))
     sample = known.filter(chance < share).select("text", label.alias("label"), part.alias("part"))
 
+    # A text's n-grams take at most 192 KB, however long it is, so a shard's memory is bounded.
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in one_by_one(batches):
+            buckets, values = [], []
+            for text in batch.column("text"):
+                counts = ngram_counts(text.as_py())
+                buckets.append(np.flatnonzero(counts).astype(np.uint16).tobytes())
+                values.append(features(counts, idf).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("part"), batch.column("label"), pa.array(buckets, pa.binary()), pa.array(values, pa.binary())],
+                names=["part", "label", "buckets", "values"])
+
     def train(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sample(frac=1, random_state=1)
-        weights = fit_weights(list(shard["text"]), shard["label"].to_numpy(), len(languages), idf, how)
+        rows = [(np.frombuffer(buckets, np.uint16), np.frombuffer(values, np.float32))
+                for buckets, values in zip(shard["buckets"], shard["values"])]
+        weights = fit_weights(rows, shard["label"].to_numpy(), len(languages), how)
         return pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()]})
 
-    shards = sample.filter(F.col("part") >= how.shards).groupBy(F.pmod("part", F.lit(how.shards)))
+    weighed = sample.filter(F.col("part") >= how.shards).select("part", "label", "text").mapInArrow(
+        weigh, "part int, label int, buckets binary, values binary")
+    shards = weighed.groupBy(F.pmod("part", F.lit(how.shards)))
     fitted = [np.frombuffer(row[0], np.float32) for row in shards.applyInPandas(train, "weights binary").collect()]
     weights = np.mean(fitted, axis=0) if fitted else np.zeros(len(idf) * len(languages), np.float32)
     model = Model(languages, idf.astype(np.float32), weights.reshape(-1, len(languages)))
