@@ -104,9 +104,15 @@ def _encoder(vocabulary: str) -> WordEncoder:
     tokenizer.encode_special_tokens = True
 
     def encode_words(words: list[str]) -> list[bytes]:
-        # In small batches, since each result holds far more than the ids.
-        return [np.array(one.ids, np.uint32).tobytes() for start in range(0, len(words), WORD_BATCH)
-                for one in tokenizer.encode_batch_fast(words[start:start + WORD_BATCH], add_special_tokens=False)]
+        # A batch of words goes in as one text split beforehand, which costs less than a result for each.
+        found = []
+        for start in range(0, len(words), WORD_BATCH):
+            part = words[start:start + WORD_BATCH]
+            result = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            tokens = np.array(result.ids, np.uint32).tobytes()
+            edges = (4 * np.searchsorted(result.word_ids, np.arange(len(part) + 1))).tolist()
+            found += [tokens[low:high] for low, high in zip(edges, edges[1:])]
+        return found
 
     return WordEncoder(encode_words)
 

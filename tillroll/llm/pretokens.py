@@ -115,7 +115,7 @@ class WordEncoder:
     """Encodes texts through ``encode_words``, which gets each unknown distinct word once.
 
     ``encode_words`` returns the ids of each word as the bytes of uint32 numbers.
-    Up to about ``KNOWN_WORDS`` words are remembered between calls.
+    Words are remembered between calls; beyond ``KNOWN_WORDS``, only those of the last call.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
@@ -124,8 +124,6 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids (uint32) of each text; null counts as empty."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         groups = []
         unknown: dict[int, str] = {}
         for group in self._groups(texts):
@@ -148,6 +146,8 @@ class WordEncoder:
             for edge in np.flatnonzero(np.diff(owners, append=-1)):
                 found[owners[edge]].append(ids[start:ends[edge]])
                 start = ends[edge]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {h: self.known[h] for hashes, _, _ in groups for h in hashes}
         empty = np.empty(0, np.uint32)
         return [np.concatenate(parts) if parts else empty for parts in found]
 
