@@ -128,9 +128,10 @@ def test_similar_lines_equal_comparing_all_pairs(spark):
 
 def test_repeated_lines_stay_once(spark, empty):
     long, near, short = "a line that is long enough to count", "a line that is long enough to c0unt", "short"
-    rows = [(1, f"{long}\n{short}\n{long}\n{short}", "x"), (2, f"{short}\n{long}\nown", "x"), (3, near, "x"), (4, None, "x")]
+    rows = [(1, f"{long}\n{short}\n\n{long}\n{short}\n", "x"), (2, f"{short}\n{long}\nown", "x"), (3, near, "x"), (4, None, "x"),
+            (5, "shirt", "x")]
     found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {1: (f"{long}\n{short}\n{short}", 1), 2: (f"{short}\nown", 1), 3: ("", 1), 4: (None, 0)}
+    assert found == {1: (f"{long}\n{short}\n\n", 2), 2: ("own", 2), 3: ("", 1), 4: (None, 0), 5: ("shirt", 0)}
     assert line_dedup.dedup_lines(empty).count() == 0
 
 

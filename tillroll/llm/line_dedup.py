@@ -5,7 +5,8 @@ within that distance share at least one segment, at a place that differs by no m
 than the edits allow. An index of the segments, keyed by line length, segment number
 and content, is probed with the substrings of every line that could match. Only
 lines that share a key with another line are fetched and compared, by an edit
-distance that stops outside the band of allowed edits.
+distance that stops outside the band of allowed edits. Short lines count as repeated
+only if they are equal, since a few edits turn one into quite another.
 """
 
 from __future__ import annotations
@@ -66,22 +67,24 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``lines_removed``.
 
-    A line of at least ``least_chars`` characters goes if an earlier document has it,
-    or has a line within ``edits`` edits, or if it stands earlier in its own document.
-    Earlier means a smaller ``doc_id``; rows without one come last. Of similar lines
-    that first occur in the same document, the one with the smallest hash stays.
-    Shorter lines always stay. A null text stays null. Rows with the same ``doc_id``
-    count as one document. Lines are told apart by 64-bit hashes.
+    A line goes if an earlier document has it or if it stands earlier in its own
+    document. One of at least ``least_chars`` characters also goes if an earlier
+    document has a line of that length within ``edits`` edits. Earlier means a smaller
+    ``doc_id``; rows without one come last. Of similar lines that first occur in the
+    same document, the one with the smallest hash stays. Blank lines always stay. A
+    null text stays null. Rows with the same ``doc_id`` count as one document. Lines
+    are told apart by 64-bit hashes.
     """
     docs = docs.drop("lines_removed")
-    # Short lines are marked with their number, so that only long ones count as equal.
+    # Blank lines are marked with their number, so that only others count as equal.
     parts = F.array_distinct(F.transform(F.split("text", "\n"), lambda line, i: F.when(
-        F.length(line) >= least_chars, F.concat(F.lit("\n"), line)).otherwise(F.concat_ws("\n", i, line))))
+        line.rlike(r"\S"), F.concat(F.lit("\n"), line)).otherwise(F.concat_ws("\n", i, line))))
     own = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("owner")
     found = (docs.select(own, F.explode(parts).alias("part")).filter(F.col("part").startswith("\n"))
              .select("owner", F.substring("part", 2, 1 << 30).alias("line"))
              .withColumn("line_id", F.xxhash64("line")))
-    pairs = similar_lines(found.groupBy("line_id").agg(F.first("line").alias("line")), edits)
+    long = found.filter(F.length("line") >= least_chars)
+    pairs = similar_lines(long.groupBy("line_id").agg(F.first("line").alias("line")), edits)
     places = found.select("line_id", "owner")
     owners = saved(places.groupBy("line_id").agg(F.min("owner").alias("first"), F.max("owner").alias("last")), "lines")
     ends = [owners.select(F.col("line_id").alias(end), F.struct("first", "line_id").alias(f"{end}_line"))
