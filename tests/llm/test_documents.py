@@ -200,6 +200,15 @@ def test_url_rules(spark):
         None: (None, "allow"), "http://pills.com/z": (None, "block")}
 
 
+def test_hosts_of_every_blocked_category(spark):
+    blocked = ["m.free-bets.example.net", "bet365.com", "www.adult-x.example.com", "ads-track.example.org", "ad.example.com",
+               "cheap-pills.example.com", "casino-win.example.com", "spam-farm.example.org"]
+    allowed = ["downloads.example.com", "alphabets.org", "specialist.org", "sussex.example.org", "adult-education.org", "govern.ad",
+               "blog.example.com"]
+    pages = spark.createDataFrame([(f"https://{host}/a",) for host in blocked + allowed], "url string")
+    assert sorted(r.host for r in url_filters.spam_hosts(pages).collect()) == sorted(blocked)
+
+
 def test_few_slots_move_when_a_shard_leaves(docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])

@@ -20,8 +20,21 @@ WORD_ENTRIES = 4  # entries per 64-bit word, 16 bits each
 HASH_BITS = 6
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Parts of host names that mark sites made for search engines.
-SPAM_WORDS = ("casino", "pills", "spam")
+# Regular expressions for names of hosts to block, by category: found anywhere in the
+# name, and found only between characters that aren't letters. Short words stand alone,
+# as "ads" also ends "downloads" and "cialis" lies in "specialist".
+BLOCKED_NAMES = {
+    "gambling": (("casino", "gambling", "poker", "roulette", "blackjack", "jackpot", "sportsbook", "bookmaker", "freebet"),
+                 ("bets", "betting", r"bet(?=\d|-|$)", "slots", "lotto")),
+    "adult": (("porn", "hentai", "xvideo", "camgirl", "sexcam", "sexchat"),
+              ("adults?(?!-?(?:education|learning|literacy|care))", "sex", "sexy", "xxx", "nudes?", "milfs?", "escorts?")),
+    "advertising and tracking": (
+        ("doubleclick", "adserv", "adsystem", "adtrack", "adclick", "clicktrack", "popunder", "googlesyndication"),
+        ("ads", r"ad(?=[-.\d].)", "adverts?", "banners", "tracking")),
+    "pharmacy": (("pills", "viagra", "levitra", "tramadol", "onlinepharmacy", "canadianpharmacy"),
+                 ("cialis", "xanax", "meds", "rx", "(?:online|cheap|canadian|discount)-(?:pharmacy|drugs)")),
+    "spam": (("spam", "linkfarm", "contentfarm"), ("(?:link|content)-farm",)),
+}
 
 
 def url_part(url: Column, group: int) -> Column:
@@ -38,9 +51,12 @@ def url_path(url: Column) -> Column:
     return url_part(url, 2)
 
 
-def spam_hosts(pages: DataFrame, words: tuple[str, ...] = SPAM_WORDS) -> DataFrame:
-    """Entries ``(host, path)`` for every host of ``pages`` whose name has one of ``words``."""
-    return (pages.select(url_host(F.col("url")).alias("host")).filter(F.col("host").rlike("|".join(words)))
+def spam_hosts(pages: DataFrame, names: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = BLOCKED_NAMES) -> DataFrame:
+    """Entries ``(host, path)`` for every host of ``pages`` whose name fits one of ``names``."""
+    anywhere = "|".join(word for words, _ in names.values() for word in words)
+    alone = "|".join(word for _, words in names.values() for word in words)
+    fits = rf"{anywhere}|(?<!\p{{L}})(?:{alone})(?!\p{{L}})"
+    return (pages.select(url_host(F.col("url")).alias("host")).filter(F.col("host").rlike(fits))
             .distinct().withColumn("path", F.lit("/")))
 
 
