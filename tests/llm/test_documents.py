@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import (
     byte_bpe, language, line_dedup, near_duplicates, neighbours, packing, quality, secrets, sharding, url_filters,
 )
@@ -135,6 +136,14 @@ def test_repeated_lines_stay_once(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_a_copied_document_leaves_nothing_behind(spark):
+    text = "a line that is long enough to count\n\nAll rights reserved.\nshort"
+    rows = [(1, text, "x", len(text)), (2, text, "x", len(text)), (3, f"{text}\nown", "x", len(text) + 4)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, n_chars long")
+    found = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert {r.doc_id: r.text.strip() for r in found} == {1: text, 3: "own"}
+
+
 def test_secrets_and_their_checksums(docs, empty, spark):
     body = "A1b2C3d4E5f6G7h8I9j0K1l2M3n4O5"
     right, wrong = f"ghp_{body}{secrets.checksum_digits(body)}", f"ghp_{body}000000"
