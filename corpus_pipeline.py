@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, line_dedup, near_duplicates, packing, secrets
-from tillroll.llm.tables import saved, table
+from tillroll.llm.tables import saved, table, with_owner
 
 LEAST_LANGUAGE_SCORE = 0.4
 
@@ -40,8 +40,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of each repeated row."""
-    gone = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").distinct()
+    owned = with_owner(docs)
+    found = near_duplicates.near_duplicates(owned.select(F.col("_owner").alias("doc_id"), "text"))
+    gone = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_owner")).distinct()
+    return owned.join(gone, "_owner", "left_anti").select(*docs.columns).distinct()
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -136,6 +136,18 @@ def test_repeated_lines_stay_once(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_copies_without_ids_go_too(spark):
+    text, other = prose(8, 90), prose(9, 90)
+    rows = [(None, text, "a"), (None, text, "b"), (None, other, "a"), (None, other, "b"), (7, text, "c"), (None, prose(10, 90), "a")]
+    docs = spark.createDataFrame(rows, DOCS)
+    expected = sorted([text, other, prose(10, 90)])
+    assert sorted(r.text for r in line_dedup.dedup_lines(docs).collect() if r.text) == expected
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert len(found) == 6 and sum(r.kept for r in found) == 3 and [r.kept for r in found if r.doc_id == 7] == [True]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == expected and 7 in {r.doc_id for r in left}
+
+
 def test_a_copied_document_leaves_nothing_behind(spark):
     text = "a line that is long enough to count\n\nAll rights reserved.\nshort"
     rows = [(1, text, "x", len(text)), (2, text, "x", len(text)), (3, f"{text}\nown", "x", len(text) + 4)]

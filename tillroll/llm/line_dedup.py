@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import saved
+from tillroll.llm.tables import saved, with_owner
 
 EDITS = 2
 LEAST_CHARS = 30
@@ -70,17 +70,17 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CH
     A line goes if an earlier document has it or if it stands earlier in its own
     document. One of at least ``least_chars`` characters also goes if an earlier
     document has a line of that length within ``edits`` edits. Earlier means a smaller
-    ``doc_id``; rows without one come last. Of similar lines that first occur in the
-    same document, the one with the smallest hash stays. Blank lines always stay. A
-    null text stays null. Rows with the same ``doc_id`` count as one document. Lines
-    are told apart by 64-bit hashes.
+    ``doc_id``; rows without one come last, each as a document of its own. Of similar
+    lines that first occur in the same document, the one with the smallest hash stays.
+    Blank lines always stay. A null text stays null. Rows with the same ``doc_id``
+    count as one document. Lines are told apart by 64-bit hashes.
     """
     docs = docs.drop("lines_removed")
+    owned = with_owner(docs)
     # Blank lines are marked with their number, so that only others count as equal.
     parts = F.array_distinct(F.transform(F.split("text", "\n"), lambda line, i: F.when(
         line.rlike(r"\S"), F.concat(F.lit("\n"), line)).otherwise(F.concat_ws("\n", i, line))))
-    own = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("owner")
-    found = (docs.select(own, F.explode(parts).alias("part")).filter(F.col("part").startswith("\n"))
+    found = (owned.select(F.col("_owner").alias("owner"), F.explode(parts).alias("part")).filter(F.col("part").startswith("\n"))
              .select("owner", F.substring("part", 2, 1 << 30).alias("line"))
              .withColumn("line_id", F.xxhash64("line")))
     long = found.filter(F.length("line") >= least_chars)
@@ -95,11 +95,11 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CH
     repeated = owners.join(similar, "line_id", "left").filter("similar OR first <> last").select(
         "line_id", F.when(F.col("similar").isNull(), F.col("first")).alias("keeper"))
     gone = (places.join(repeated, "line_id").filter("keeper IS NULL OR keeper <> owner")
-            .groupBy(F.col("owner").alias("_doc")).agg(F.collect_set("line_id").alias("_gone")))
+            .groupBy(F.col("owner").alias("_owner")).agg(F.collect_set("line_id").alias("_gone")))
     kept = F.filter("_parts", lambda part: ~(part.startswith("\n") & F.coalesce(
         F.array_contains("_gone", F.xxhash64(F.substring(part, 2, 1 << 30))), F.lit(False))))
     text = F.array_join(F.transform(kept, lambda part: F.substring(part, F.instr(part, "\n") + 1, F.lit(1 << 30))), "\n")
-    result = docs.withColumn("_doc", own).join(gone, "_doc", "left").withColumn("_parts", parts)
+    result = owned.join(gone, "_owner", "left").withColumn("_parts", parts)
     before = F.size(F.split("text", "\n"))
     return result.select(
         *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns),

@@ -29,7 +29,7 @@ from tillroll.llm.arrays import ranges
 from tillroll.llm.batches import one_by_one
 from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import mix, shingle_set
-from tillroll.llm.tables import saved
+from tillroll.llm.tables import saved, with_owner
 
 PLACES, CHUNKS, BITS = 32, 8, 16
 MISS = 1e-3
@@ -95,9 +95,9 @@ def _sketches(percent: int, size: int):
                     names.append(None)
                     keys.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(names, pa.binary()),
+                [batch.column("doc_id"), batch.column("owner"), pa.array(counts, pa.int64()), pa.array(names, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "keys"])
+                names=["doc_id", "owner", "n_shingles", "set_id", "keys"])
 
     return sketch
 
@@ -163,27 +163,29 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links) and ``kept`` (whether that is the document
     itself). Documents without words stand alone. Rows that share a ``doc_id`` are
-    one document. Rows without a ``doc_id`` are never linked: their ``component_id``
-    is null and they are kept.
+    one document. Each row without a ``doc_id`` is a document of its own that comes
+    after all others. If it stands alone, its ``component_id`` is null; a group of only
+    such rows has a number near the largest long.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = with_owner(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))) \
+        .withColumnRenamed("_owner", "owner")
     sketches = saved(texts.mapInArrow(
-        _sketches(percent, size), "doc_id long, n_shingles long, set_id binary, keys array<long>"), "sketches")
-    named = sketches.filter("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
+        _sketches(percent, size), "doc_id long, owner long, n_shingles long, set_id binary, keys array<long>"), "sketches")
+    named = sketches.filter("n_shingles > 0")
+    sets = named.groupBy("set_id").agg(F.min("owner").alias("node"), F.first("keys").alias("keys"))
     keyed = sets.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("most")).filter("low < most")
     clusters = saved(connected_components(
         keyed.join(hubs, "key").select("low", F.col("node").alias("high"))), "clusters")
     groups = _blocks(clusters)
     # Always by a shuffle, so that no size of the clusters makes them a broadcast.
-    links = (texts.join(groups.hint("merge"), texts.doc_id == groups.node)
+    links = (texts.drop("doc_id").join(groups.hint("merge"), F.col("owner") == F.col("node"))
              .groupBy("bin", "first", "second")
              .applyInPandas(_confirm(percent, size), "low long, high long"))
-    same_id = (named.join(sets.select("set_id", "node"), "set_id").filter("doc_id <> node")
-               .select(F.col("node").alias("low"), F.col("doc_id").alias("high")).distinct())
+    same_id = (named.join(sets.select("set_id", "node"), "set_id").filter("owner <> node")
+               .select(F.col("node").alias("low"), F.col("owner").alias("high")).distinct())
     found = connected_components(links.unionAll(same_id))
-    return (sketches.select("doc_id", "n_shingles")
-            .join(found, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    return (sketches.select("doc_id", "owner", "n_shingles")
+            .join(found, F.col("owner") == F.col("node"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+                    F.coalesce(F.col("owner") == F.col("component"), F.lit(True)).alias("kept")))
