@@ -178,6 +178,13 @@ def test_quality_counts(docs, texts, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_a_long_clean_text_passes_the_quality_rules(spark):
+    pick = random.Random(5)
+    text = "\n".join(f"the {pick.getrandbits(40):x} of {pick.getrandbits(40):x}" for _ in range(26_000))
+    rows = spark.createDataFrame([(1, text, "x")], DOCS)
+    assert quality.judge_quality(rows).first().kept
+
+
 def test_languages_of_held_out_texts(spark, empty):
     def text(letters, seed):
         pick = random.Random(seed)

@@ -18,7 +18,7 @@ STOP_WORDS = (
 
 # A text is dropped if a value lies outside its bounds: name, least, most.
 THRESHOLDS = (
-    ("n_words", 50, 100_000),
+    ("n_words", 50, None),
     ("word_length", 2, 15),
     ("symbols_per_word", None, 0.1),
     ("repeated_word_share", None, 0.5),
