@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    byte_bpe, language, line_dedup, near_duplicates, neighbours, packing, quality, secrets, sharding, url_filters,
+    byte_bpe, language, line_dedup, near_duplicates, neighbours, packing, periodic_runs, quality, secrets, sharding,
+    url_filters, vector_codes,
 )
-from tillroll.llm.tables import table
+from tillroll.llm.tables import saved, table
 
 # Host and path beginning of each rule, and what it decides.
 URL_RULES = (
@@ -108,3 +109,31 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest passage that repeats itself in each of ``docs``, and digests of all such runs.
+
+    Of equally long runs the one that starts first counts, then the one with the smaller period.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).drop("text")
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as 16 bytes, with its error, that of its label, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.fit(vectors)
+    coded = saved(vector_codes.compress(vectors, books), "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(books.digest() if books else None).alias("codebooks_sha256"))
