@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("shops", "product_feed", "fx_rates", "shoppers", "order_lines")
+RAW_TABLES = ("shops", "product_feed", "fx_rates", "shoppers", "order_lines", "branches", "branch_sales")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

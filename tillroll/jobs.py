@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
-    approx, currency, customers, delivery, loading, products, quality, report, sales, stores,
+    approx, baskets, currency, customers, delivery, loading, openings, products, quality, report, sales, stores,
 )
 from tillroll.plans.lines import Star
-from tillroll.sources.raw import RawTables
+from tillroll.sources.raw import RawTables, read_raw
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -390,3 +390,18 @@ def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
 
     source, layout = _stream_setup(spark, folder, "stream_quality_counters")
     return runner.stream_quality_counters(spark, source, _raw(spark, folder), layout)
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_affinity(_lines(spark, folder))
+
+
+def store_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:
+    products_ = loading.product_table(_raw(spark, folder).product_feed)[0]
+    return openings.store_cannibalisation(
+        read_raw(spark, folder, "branches"), read_raw(spark, folder, "branch_sales"), products_)
+
+
+def lead_time_retention(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _lines(spark, folder)
+    return delivery.lead_time_retention(lines, customers.customer_first_purchase(lines))

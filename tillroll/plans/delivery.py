@@ -68,6 +68,29 @@ def lead_time_bands(lines: DataFrame, bounds: Sequence[int] = (4, 10),
     return per.orderBy("band", "year").select("year", "band", "orders", "orders_growth", "year_share")
 
 
+def lead_time_retention(lines: DataFrame, first_purchases: DataFrame, bounds: Sequence[int] = (4, 10),
+                        days: int = 365) -> DataFrame:
+    """Whether customers won online come back within ``days``, by how long their first order took.
+
+    The wait is the longest delivery time of the first day's online lines; customers without
+    any fall in the last band. Customers whose ``days`` are not over when the data ends are
+    left out, so that recent ones don't look lost.
+    """
+    last = lines.agg(F.max("order_date")).first()[0]
+    won = first_purchases.filter(
+        (F.col("acquisition_channel") == M.ONLINE)
+        & (F.date_add("first_date", days) <= F.lit(last).cast("date"))).select("customer_key", "first_date", "first_year")
+    after = F.datediff("order_date", "first_date")
+    first_online = (after == 0) & M.is_online(F.col("store_key"))
+    per_customer = lines.join(won, "customer_key").groupBy("customer_key", "first_year").agg(
+        F.max(F.when(first_online, days_between(F.col("order_date"), F.col("delivery_date")))).alias("wait"),
+        F.max(after.between(1, days).cast("int")).alias("returned"),
+    )
+    per = per_customer.groupBy("first_year", M.lead_time_band(F.col("wait"), bounds).alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("returned").cast("bigint").alias("returned"))
+    return per.withColumn("return_share", M.ratio(F.col("returned"), F.col("customers")))
+
+
 # Reference SQL (DuckDB).
 _ONLINE_ORDERS = """
 online_orders AS (
@@ -102,3 +125,21 @@ SELECT year, band, orders,
        CAST(orders AS DOUBLE) / CAST(sum(orders) OVER (PARTITION BY year) AS DOUBLE) AS year_share
 FROM counted
 """)
+LEAD_TIME_RETENTION_SQL = star_sql("""
+firsts AS (SELECT customer_key, min(order_date) AS first_date FROM lines WHERE customer_key IS NOT NULL GROUP BY 1),
+waits AS (
+    SELECT f.customer_key, f.first_date,
+           max(l.delivery_date - l.order_date) FILTER (l.store_key = '0' AND l.order_date = f.first_date) AS wait,
+           bool_or(l.store_key = '0' AND l.order_date = f.first_date) AS won_online,
+           bool_or(l.order_date > f.first_date AND l.order_date <= f.first_date + 365) AS returned
+    FROM firsts f JOIN lines l ON l.customer_key = f.customer_key
+    GROUP BY 1, 2
+)
+SELECT CAST(date_trunc('year', first_date) AS DATE) AS first_year,
+       CASE WHEN wait < 4 THEN 'A' WHEN wait < 10 THEN 'B' ELSE 'C' END AS band,
+       count(*) AS customers, count(*) FILTER (returned) AS returned,
+       count(*) FILTER (returned) / count(*) AS return_share
+FROM waits
+WHERE won_online AND first_date + 365 <= (SELECT max(order_date) FROM lines)
+GROUP BY 1, 2
+""")

@@ -7,12 +7,13 @@ lines themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
+from tillroll.operators.ranking import with_dense_rank
 from tillroll.operators.running import descending_running_total, order_running
-from tillroll.operators.windows import dense_rank_desc, with_growth, with_share
+from tillroll.operators.windows import with_growth, with_share
 from tillroll.plans.lines import with_measures
 from tillroll.plans.star_schema_sql import star_sql
 from tillroll.session import checkpoint_root
@@ -104,8 +105,7 @@ def star_products(lines: DataFrame, products: DataFrame, cutoff: float = 0.1) ->
 
 def product_yearly_performance(lines: DataFrame) -> DataFrame:
     """Units, revenue and profit per product and year, with the revenue rank in the year."""
-    totals = product_year_totals(lines)
-    return totals.select("*", dense_rank_desc("revenue", ["year"]).alias("revenue_rank"))
+    return with_dense_rank(product_year_totals(lines), "revenue", ["year"], "revenue_rank")
 
 
 def _with_attributes(lines: DataFrame, products: DataFrame, attributes: list[str]) -> DataFrame:
@@ -148,6 +148,29 @@ def loss_making_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def color_influence(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales of each color of products that are otherwise the same.
+
+    Such products form a model: their name without its ending in a space and the color. A
+    name that doesn't end so, or a product without a color, is a model by itself. Every
+    product counts, sold or not; ``units_share`` compares the colors of a model.
+    """
+    ending = F.concat(F.lit(" "), F.col("color"))
+    model = F.when(F.endswith("name", ending), F.expr("left(name, length(name) - length(color) - 1)")).otherwise(F.col("name"))
+    sold = with_measures(lines).groupBy("product_key").agg(
+        F.sum("quantity").alias("units"), M.amount_sum(F.col("revenue")).alias("revenue"),
+        M.amount_sum(F.col("gross_profit")).alias("gross_profit"))
+    per = products.select("product_key", model.alias("model"), "color").join(sold, "product_key", "left") \
+        .groupBy("model", "color").agg(
+            F.count(F.lit(1)).alias("products"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+            *(F.coalesce(M.amount_sum(F.col(c)), F.lit(0)).cast(AMOUNT).alias(c) for c in ("revenue", "gross_profit")))
+    whole = Window.partitionBy("model")
+    return per.select(
+        "model", "color", F.count(F.lit(1)).over(whole).alias("colors"), "products", "units", "revenue", "gross_profit",
+        M.ratio(F.col("units"), F.sum("units").over(whole)).alias("units_share"))
+
+
 # Reference SQL (DuckDB): plain ordered windows over all products.
 PARETO_UNITS_SQL = star_sql("""
 per_product AS (SELECT product_key, CAST(sum(quantity) AS BIGINT) AS units FROM lines GROUP BY product_key),

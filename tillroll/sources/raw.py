@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.sources.schemas import RAW_SCHEMAS
+from tillroll.sources.schemas import BRANCH_SCHEMAS, RAW_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,7 +23,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema((RAW_SCHEMAS | BRANCH_SCHEMAS)[name]).parquet(table_path(folder, name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables and of the clean product table.
+"""Declared schemas of the raw tables and of the clean product table.
 
 Raw tables arrive with every key as text. Only the product feed changes type when
 it is cleaned: its two money columns become ``decimal(10,3)``.
@@ -83,6 +83,21 @@ ORDER_LINES = _schema(
     ("currency", T.StringType()),
 )
 
+BRANCHES = _schema(
+    ("branch_id", T.LongType()),
+    ("country", T.StringType()),
+    ("state", T.StringType()),
+    ("open_date", T.DateType()),
+)
+
+BRANCH_SALES = _schema(
+    ("sale_id", T.LongType()),
+    ("branch_id", T.LongType()),
+    ("sale_date", T.DateType()),
+    ("product_key", T.StringType()),
+    ("quantity", T.IntegerType()),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "shops": SHOPS,
     "product_feed": PRODUCT_FEED,
@@ -91,5 +106,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
 }
 
+# Tables of a second chain, whose branches are all physical.
+BRANCH_SCHEMAS: dict[str, T.StructType] = {"branches": BRANCHES, "branch_sales": BRANCH_SALES}
+
 SALES_COLUMNS = ORDER_LINES.fieldNames()
 SALES_KEY = ["order_number", "line"]
