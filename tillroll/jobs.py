@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
-    approx, baskets, currency, customers, delivery, loading, openings, products, quality, report, sales, stores,
+    approx, baskets, currency, customers, delivery, forecast, loading, openings, products, quality, report, returning,
+    sales, stores,
 )
 from tillroll.plans.lines import Star
 from tillroll.sources.raw import RawTables, read_raw
@@ -405,3 +406,11 @@ def store_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:
 def lead_time_retention(spark: SparkSession, folder: str) -> DataFrame:
     lines = _lines(spark, folder)
     return delivery.lead_time_retention(lines, customers.customer_first_purchase(lines))
+
+
+def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.store_revenue_forecast(_lines(spark, folder))
+
+
+def customer_return_score(spark: SparkSession, folder: str) -> DataFrame:
+    return returning.customer_return_score(_lines(spark, folder))
