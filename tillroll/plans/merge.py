@@ -8,13 +8,12 @@ distinct rows alone, and those two tables hold every distinct row of every valid
 key seen so far. Running the same merge twice leaves both tables unchanged.
 
 Only keys that occur in the increment can change. Their rows are gathered from the
-table, the quarantine and the increment and go through the key rules; every
-other row is carried over by an anti join on the increment's keys, which Spark
-broadcasts when that key set is small, so a merge does not re-aggregate the whole
-table.
+table, the quarantine and the increment and go through the key rules. The days on
+which that adds or removes a row are written anew, all others stay as they are (see
+:mod:`tillroll.sources.day_table`).
 
-Both tables are written as new versions (see :mod:`tillroll.sources.warehouse`),
-so the merge reads the current version while it writes the next one.
+The quarantine is switched before the table. After a stop in between, rows that left
+the table are held by both, and merging again ends with the same result.
 """
 
 from __future__ import annotations
@@ -27,23 +26,35 @@ from pyspark.sql import functions as F
 from tillroll.operators.keys import any_null
 from tillroll.plans.loading import DATABASE, ORDER_NUMBER_LENGTH, sales_table
 from tillroll.sources.schemas import SALES_COLUMNS, SALES_KEY
-from tillroll.sources.warehouse import replace_table
+from tillroll.session import checkpoint_root
+from tillroll.sources.day_table import on_days, replace_days
+from tillroll.sources.warehouse import ensure_database, replace_table
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    rows_in_increment: int
-    rows_in_table: int
-    rows_in_quarantine: int
+    rows_added: int
+    rows_removed: int
+    days_written: int
 
 
-def merged_sales(current: DataFrame, quarantine: DataFrame, increment: DataFrame,
-                 max_key_length: int = ORDER_NUMBER_LENGTH) -> tuple[DataFrame, DataFrame]:
-    """The next sales table and quarantine after merging ``increment``.
+@dataclass(frozen=True)
+class MergedKeys:
+    """Rows of the keys that an increment touches, in the table ``before`` and ``after``, and the next quarantine."""
+
+    touched: DataFrame
+    before: DataFrame
+    after: DataFrame
+    quarantine: DataFrame
+
+
+def merged_keys(current: DataFrame, quarantine: DataFrame, increment: DataFrame,
+                max_key_length: int = ORDER_NUMBER_LENGTH) -> MergedKeys:
+    """Apply the key rules to every key of ``increment``.
 
     Rows of NULL or too long keys in the quarantine and the increment are
-    de-duplicated together; rows of keys the increment does not touch keep their
-    place and their quarantine reason.
+    de-duplicated together; quarantined rows of keys the increment does not touch keep
+    their reason.
     """
     inc = increment.select(*SALES_COLUMNS)
     table = current.select(*SALES_COLUMNS)
@@ -51,28 +62,51 @@ def merged_sales(current: DataFrame, quarantine: DataFrame, increment: DataFrame
     touched = inc.filter(~bad_key).select(*SALES_KEY).distinct()
 
     held = quarantine.filter(~bad_key)
+    before = table.join(touched, SALES_KEY, "left_semi")
     affected = (
-        table.join(touched, SALES_KEY, "left_semi")
+        before
         .unionByName(held.select(*SALES_COLUMNS).join(touched, SALES_KEY, "left_semi"))
         .unionByName(quarantine.filter(bad_key).select(*SALES_COLUMNS))
         .unionByName(inc)
     )
-    kept_touched, rejected_touched = sales_table(affected, max_key_length)
-    kept = table.join(touched, SALES_KEY, "left_anti").unionByName(kept_touched)
+    after, rejected_touched = sales_table(affected, max_key_length)
     rejected = (
         held.select(*SALES_COLUMNS, "reason").join(touched, SALES_KEY, "left_anti")
         .unionByName(rejected_touched)
     )
-    return kept, rejected
+    return MergedKeys(touched, before, after, rejected)
+
+
+def merged_sales(current: DataFrame, quarantine: DataFrame, increment: DataFrame,
+                 max_key_length: int = ORDER_NUMBER_LENGTH) -> tuple[DataFrame, DataFrame]:
+    """The whole next sales table and quarantine after merging ``increment``, without writing them."""
+    keys = merged_keys(current, quarantine, increment, max_key_length)
+    untouched = current.select(*SALES_COLUMNS).join(keys.touched, SALES_KEY, "left_anti")
+    return untouched.unionByName(keys.after), keys.quarantine
+
+
+def load_sales_by_day(spark: SparkSession, order_lines: DataFrame, database: str = DATABASE,
+                      table: str = "sales") -> DataFrame:
+    """Load ``order_lines`` as a new table that merges can change day by day, and its quarantine."""
+    ensure_database(spark, database)
+    kept, rejected = sales_table(order_lines)
+    replace_table(rejected, database, f"{table}_quarantine")
+    return replace_days(kept, None, database, table)
 
 
 def merge_sales_increment(spark: SparkSession, increment: DataFrame, database: str = DATABASE,
                           table: str = "sales") -> MergeResult:
-    """Merge ``increment`` into ``database.table`` and its quarantine table."""
+    """Merge ``increment`` into a table of :func:`load_sales_by_day` and its quarantine."""
+    checkpoint_root(spark)
     current = spark.table(f"`{database}`.`{table}`")
-    quarantine = spark.table(f"`{database}`.`{table}_quarantine`")
-    kept, rejected = merged_sales(current, quarantine, increment)
-    written_quarantine = replace_table(rejected, database, f"{table}_quarantine")
-    written = replace_table(kept, database, table)
-    return MergeResult(increment.count(), written.count(), written_quarantine.count())
-
+    keys = merged_keys(current, spark.table(f"`{database}`.`{table}_quarantine`"), increment)
+    before, after = keys.before.checkpoint(), keys.after.checkpoint()
+    added, removed = after.subtract(before).checkpoint(), before.subtract(after).checkpoint()
+    days = added.select("order_date").union(removed.select("order_date")).distinct().checkpoint()
+
+    replace_table(keys.quarantine, database, f"{table}_quarantine")
+    result = MergeResult(added.count(), removed.count(), days.count())
+    if result.days_written:
+        kept = on_days(current, days).join(removed.select(*SALES_KEY), SALES_KEY, "left_anti")
+        replace_days(kept.select(*SALES_COLUMNS).unionByName(added), days, database, table)
+    return result
