@@ -111,9 +111,12 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_similar_lines_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [100, 3])
+def test_similar_lines_equal_comparing_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     pick = random.Random(3)
-    lines = {"".join(pick.choices("abcd ", k=pick.randint(30, 40))) for _ in range(30)}
+    lines = {"".join(pick.choices("abcd ", k=pick.randint(10, 40))) for _ in range(30)}
+    lines |= {"every one of these lines " + "".join(pick.choices("abcd", k=8)) + " ends alike" for _ in range(30)}
     for line in sorted(lines):
         for edits in range(1, 5):
             changed = list(line)
@@ -124,11 +127,13 @@ def test_similar_lines_equal_comparing_all_pairs(spark):
     lines = sorted(lines)
     rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     found = {tuple(sorted(pair)) for pair in line_dedup.similar_lines(rows, 2).collect()}
-    assert found == {(i, j) for j in range(len(lines)) for i in range(j) if distance(lines[i], lines[j]) <= 2}
+    allowed = {i: min(2, len(line) // 15) for i, line in enumerate(lines)}
+    assert found == {(i, j) for j in range(len(lines)) for i in range(j)
+                     if distance(lines[i], lines[j]) <= min(allowed[i], allowed[j])}
 
 
 def test_repeated_lines_stay_once(spark, empty):
-    long, near, short = "a line that is long enough to count", "a line that is long enough to c0unt", "short"
+    long, near, short = "a line that is long enough to count", "a line that is long enough to cuunt", "short"
     rows = [(1, f"{long}\n{short}\n\n{long}\n{short}\n", "x"), (2, f"{short}\n{long}\nown", "x"), (3, near, "x"), (4, None, "x"),
             (5, "shirt", "x")]
     found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
@@ -136,6 +141,21 @@ def test_repeated_lines_stay_once(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_lines_with_other_numbers_stay(spark):
+    rows = [(i, f"The river level at the bridge was {100 + i} cm that day", "x") for i in range(50)]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(row.text and row.lines_removed == 0 for row in found)
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "a line", "g", "p", 5, {"k": 1}), (2, "a line", "g", "p", 6, {"k": 2})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _gone string, _parts string, _owner int, `a.b` map<string, int>")
+    found = line_dedup.dedup_lines(docs)
+    assert found.columns == [*docs.columns, "lines_removed"]
+    assert sorted(tuple(row) for row in found.collect()) == [
+        (1, "a line", "g", "p", 5, {"k": 1}, 0), (2, "", "g", "p", 6, {"k": 2}, 1)]
+
+
 def test_copies_without_ids_go_too(spark):
     text, other = prose(8, 90), prose(9, 90)
     rows = [(None, text, "a"), (None, text, "b"), (None, other, "a"), (None, other, "b"), (7, text, "c"), (None, prose(10, 90), "a")]
