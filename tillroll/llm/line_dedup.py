@@ -50,27 +50,46 @@ def segment(length: Column, number: Column, allowed: Column) -> tuple[Column, Co
     return size * number, F.when(number == allowed, length - size * number).otherwise(size)
 
 
-def segment_keys(edits: int, refined: bool) -> Column:
-    """All keys of ``line`` beneath the key ``within``, as an array of ``(key, place)`` and NULLs.
+def segment_keys(edits: int, fits=lambda allowed, shorter: None, indexed: Column = F.lit(True)) -> Column:
+    """Keys of ``line``, ``chars`` long, beneath the key ``within``: an array of ``(key, place)`` and NULLs.
 
     ``place`` counts the entries of :func:`places` from 1. It is negative for keys that only
-    look for others. A line's own segments, unshifted, are indexed and look for lines of
-    the same length too. In a ``refined`` group, ``allowed``, ``shorter`` and ``indexed``
-    say what a line may still match there.
+    look for others. A line's own segments, unshifted, are ``indexed`` and look for lines of
+    the same length too. ``fits`` gives the condition for a place's allowed edits and
+    difference in length; without one, only places with all ``edits`` are used.
     """
-    keys, length = [], F.length("line")
+    keys, length = [], F.col("chars")
     for number, (allowed, part, shorter, shift) in enumerate(places(edits), 1):
+        condition = fits(allowed, shorter)
+        if condition is None and allowed < edits:
+            continue
         start, width = segment(length - shorter, F.lit(part), F.lit(allowed))
-        own = F.lit(shorter == 0 and shift == 0)
-        fits = allowed_edits(length - shorter, edits) == allowed
-        if refined:
-            own, fits = own & F.col("indexed"), (F.col("allowed") == allowed) & (F.col("shorter") == shorter)
         text = F.substring(F.col("line"), start + shift + 1, width)
-        key = F.xxhash64("within", F.lit(allowed), length - shorter, F.lit(part), text)
-        keys.append(F.when(fits, F.struct(key.alias("key"), F.when(own, number).otherwise(-number).alias("place"))))
+        entry = F.struct(
+            F.xxhash64("within", F.lit(allowed), length - shorter, F.lit(part), text).alias("key"),
+            F.when(indexed & F.lit(shorter == 0 and shift == 0), number).otherwise(-number).alias("place"))
+        keys.append(entry if condition is None else F.when(condition, entry))
     return F.array(*keys)
 
 
+def _keyed(looked: DataFrame, edits: int, refined: bool) -> DataFrame:
+    """``line_id``, ``key`` and ``place`` of every key, and in a ``refined`` group the line as ``rest``.
+
+    There, ``allowed``, ``shorter`` and ``indexed`` say what a line may still match.
+    """
+    looked = looked.withColumn("chars", F.length("line"))
+    if refined:
+        keys = segment_keys(edits, lambda allowed, shorter: (F.col("allowed") == allowed) & (F.col("shorter") == shorter),
+                            F.col("indexed"))
+        return looked.select("line_id", F.col("line").alias("rest"), F.explode(keys).alias("at")) \
+            .filter("at IS NOT NULL").select("line_id", "at.*", "rest")
+    # Most lines are so long that they may take all edits, whatever line they meet.
+    usual = F.col("chars") >= edits * EDIT_CHARS + edits
+    short = segment_keys(edits, lambda allowed, shorter: allowed_edits(F.col("chars") - shorter, edits) == allowed)
+    return looked.filter(usual).select("line_id", F.explode(segment_keys(edits)).alias("at")).unionByName(
+        looked.filter(~usual).select("line_id", F.explode(short).alias("at")).filter("at IS NOT NULL")).select("line_id", "at.*")
+
+
 def _without_segment(shared: DataFrame, edits: int) -> DataFrame:
     """What is left of each line when the segment it shares is taken out."""
     columns = zip(*places(edits))
@@ -94,17 +113,17 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     ``lines`` has distinct lines, ``line_id`` and ``line``. Lines are compared where they
     meet, so only similar pairs leave the join.
     """
-    digits = F.when(F.col("line").rlike(r"\p{N}"), F.xxhash64(F.regexp_replace("line", r"\P{N}+", ""))).otherwise(0)
+    digits = F.when(F.col("line").rlike("[0-9]"), F.xxhash64(F.regexp_replace("line", "[^0-9]+", ""))).otherwise(0)
     looked, found = lines.withColumn("within", digits), []
     for step in range(REFINEMENTS + 1):
-        rest = ["rest"] if step else []
-        keys = looked.withColumn("rest", F.col("line")).select("line_id", *rest, F.explode(segment_keys(edits, step > 0)).alias("at")) \
-            .filter("at IS NOT NULL").select("line_id", *rest, "at.key", "at.place")
+        keys = _keyed(looked, edits, step > 0)
         group = Window.partitionBy("key")
         shared = keys.withColumns({"least": F.min("line_id").over(group), "most": F.max("line_id").over(group),
                                    "crowded": F.count(F.lit(1)).over(group) > CROWD}).filter("least <> most")
-        shared = shared.drop("least", "most").join(lines, "line_id").withColumn("letters", _letters(F.col("line")))
-        shared = saved(shared if step else shared.withColumn("rest", F.col("line")), "segments")
+        shared = shared.drop("least", "most").join(lines, "line_id").withColumn(
+            "letters", _letters(F.col("line")) if step else F.lit(0).cast("bigint"))  # worth it in crowds only
+        shared = saved(shared, "segments")
+        shared = shared if step else shared.withColumn("rest", F.col("line"))
         crowded = F.col("crowded") & (F.length("rest") > 3 * edits) & F.lit(step < REFINEMENTS)
         met = shared.filter(~crowded)
         one = met.select("key", F.col("line_id").alias("one"), F.col("line").alias("one_line"), F.col("letters").alias("one_letters"))
