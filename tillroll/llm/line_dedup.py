@@ -15,6 +15,7 @@ within that group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +51,7 @@ def segment(length: Column, number: Column, allowed: Column) -> tuple[Column, Co
     return size * number, F.when(number == allowed, length - size * number).otherwise(size)
 
 
-def segment_keys(edits: int, fits=lambda allowed, shorter: None, indexed: Column = F.lit(True)) -> Column:
+def segment_keys(edits: int, fits: Callable[[int, int], Column] | None = None, indexed: bool | Column = True) -> Column:
     """Keys of ``line``, ``chars`` long, beneath the key ``within``: an array of ``(key, place)`` and NULLs.
 
     ``place`` counts the entries of :func:`places` from 1. It is negative for keys that only
@@ -60,15 +61,14 @@ def segment_keys(edits: int, fits=lambda allowed, shorter: None, indexed: Column
     """
     keys, length = [], F.col("chars")
     for number, (allowed, part, shorter, shift) in enumerate(places(edits), 1):
-        condition = fits(allowed, shorter)
-        if condition is None and allowed < edits:
+        if fits is None and allowed < edits:
             continue
         start, width = segment(length - shorter, F.lit(part), F.lit(allowed))
         text = F.substring(F.col("line"), start + shift + 1, width)
         entry = F.struct(
             F.xxhash64("within", F.lit(allowed), length - shorter, F.lit(part), text).alias("key"),
-            F.when(indexed & F.lit(shorter == 0 and shift == 0), number).otherwise(-number).alias("place"))
-        keys.append(entry if condition is None else F.when(condition, entry))
+            F.when(F.lit(shorter == 0 and shift == 0) & indexed, number).otherwise(-number).alias("place"))
+        keys.append(F.when(fits(allowed, shorter), entry) if fits else entry)
     return F.array(*keys)
 
 
