@@ -20,6 +20,7 @@ import corpus_pipeline
 from tillroll.llm import (
     byte_bpe, language, line_dedup, near_duplicates, neighbours, packing, quality, secrets, sharding, url_filters,
 )
+from tillroll.llm.shingles import word_hashes
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCS = "doc_id long, text string, token_ids string"
@@ -102,6 +103,32 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_signatures_are_linked_within_the_distance_only():
+    pick = np.random.default_rng(4)
+    marks = pick.integers(0, 3, (150, near_duplicates.PLACES)).astype(np.uint16)
+    marks[50:100] = marks[:50]
+    marks[50:100, :6] += 5
+
+    def groups(links):
+        own = list(range(len(marks)))
+        for i, j in links:
+            own = [own[i] if g == own[j] else g for g in own]
+        return {tuple(np.flatnonzero(np.array(own) == g)) for g in own}
+
+    near = (marks[:, None] != marks[None]).sum(axis=2) <= 12
+    assert groups(near_duplicates.near_signatures(marks, 12)) == groups(np.argwhere(near).tolist())
+
+
+def test_words_of_a_regular_pattern_differ(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    assert len(set(word_hashes(f"{word} {mirror} {word}").tolist())) == 2
+    content = vocabulary("byte_bpe_multi_50k.tiktoken")
+    rows = spark.createDataFrame([(1, f"{word} {mirror}"), (2, mirror)], "doc_id long, text string").coalesce(1)
+    decoded = {r.doc_id: bytes(r.decoded).decode() for r in byte_bpe.decode(byte_bpe.encode(rows, content), content).collect()}
+    assert decoded == {1: f"{word} {mirror}", 2: mirror}
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

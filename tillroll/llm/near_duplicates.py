@@ -8,9 +8,11 @@ principle two signatures within that distance agree in some chunk up to that
 chunk's allowed errors. Each allowed error pattern gives one key (the chunk
 without those places), so every pair within the distance shares a key.
 
-Documents that share keys form clusters. Inside a cluster the similarity of the
-full sets decides, by an inverted index over the shingles. A cluster larger than
-``BLOCK`` is compared block against block, so no task holds it whole.
+Documents that share keys are compared by their signatures first, and those
+within the distance form clusters. Only clusters fetch their texts: inside one,
+the similarity of the full sets decides, by an inverted index over the shingles.
+Groups larger than ``SIGNATURES`` or ``TEXTS`` are compared block against block,
+so no task holds them whole.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from tillroll.llm.tables import saved, with_owner
 
 PLACES, CHUNKS, BITS = 32, 8, 16
 MISS = 1e-3
-BLOCK = 1000
+SIGNATURES, TEXTS = 4000, 1000  # documents compared at once
 MULTIPLIERS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -79,25 +81,59 @@ def _keys(marks: np.ndarray, patterns: list[tuple[int, ...]]) -> np.ndarray:
     return keys
 
 
+def near_signatures(marks: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """Links that connect all signatures (rows) that differ in at most ``distance`` places.
+
+    A signature that a link has reached is not compared again, so a group of near copies
+    takes few steps.
+    """
+    left, rest, links = np.arange(len(marks)), np.ascontiguousarray(marks.T), []
+    while len(left):
+        reached = [int(left[0])]
+        left, rest = left[1:], rest[:, 1:]
+        while reached and len(left):
+            i = reached.pop()
+            near = (rest != marks[i][:, None]).sum(axis=0, dtype=np.uint8) <= distance
+            if near.any():
+                found = left[near].tolist()
+                links += [(i, j) for j in found]
+                reached += found
+                left, rest = left[~near], rest[:, ~near]
+    return links
+
+
+def _compare(distance: int):
+    def compare(members: pd.DataFrame) -> pd.DataFrame:
+        nodes = members["node"].to_numpy()
+        marks = np.frombuffer(b"".join(members["marks"]), np.uint16).reshape(-1, PLACES)
+        links = near_signatures(marks, distance)
+        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["low", "high"], dtype="int64")
+
+    return compare
+
+
 def _sketches(percent: int, size: int):
     patterns = chunk_patterns(signature_distance(percent))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in one_by_one(batches):
-            counts, names, keys = [], [], []
+            counts, names, marks, keys = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), size)
                 counts.append(len(shingles))
                 if len(shingles):
                     names.append(np.array([shingles.sum(), mix(shingles).sum()], np.uint64).tobytes())
-                    keys.append(_keys(signature(shingles), patterns).view(np.int64))
+                    own = signature(shingles)
+                    marks.append(own.astype(np.uint16).tobytes())
+                    keys.append(_keys(own, patterns).view(np.int64))
                 else:
                     names.append(None)
+                    marks.append(None)
                     keys.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("owner"), pa.array(counts, pa.int64()), pa.array(names, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "owner", "n_shingles", "set_id", "keys"])
+                 pa.array(marks, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "owner", "n_shingles", "set_id", "marks", "keys"])
 
     return sketch
 
@@ -135,16 +171,16 @@ def _confirm(percent: int, size: int):
     return confirm
 
 
-def _blocks(clusters: DataFrame) -> DataFrame:
-    """Spread cluster members over comparison groups of about ``BLOCK`` documents.
+def _blocks(clusters: DataFrame, most: int) -> DataFrame:
+    """Spread cluster members over comparison groups of about ``most`` documents.
 
     Small clusters share groups. A large cluster is cut into blocks and each pair
     of its blocks forms a group.
     """
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     small = clusters.join(sizes, "component")
-    bins = clusters.count() // BLOCK + 1
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    bins = clusters.count() // most + 1
+    blocks = F.ceil(F.col("n") / most).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     return (small
             .withColumn("blocks", blocks).withColumn("own", own)
@@ -170,15 +206,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     texts = with_owner(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))) \
         .withColumnRenamed("_owner", "owner")
     sketches = saved(texts.mapInArrow(
-        _sketches(percent, size), "doc_id long, owner long, n_shingles long, set_id binary, keys array<long>"), "sketches")
+        _sketches(percent, size), "doc_id long, owner long, n_shingles long, set_id binary, marks binary, keys array<long>"),
+        "sketches")
     named = sketches.filter("n_shingles > 0")
-    sets = named.groupBy("set_id").agg(F.min("owner").alias("node"), F.first("keys").alias("keys"))
+    sets = named.groupBy("set_id").agg(F.min("owner").alias("node"), F.first("marks").alias("marks"), F.first("keys").alias("keys"))
     keyed = sets.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("most")).filter("low < most")
-    clusters = saved(connected_components(
-        keyed.join(hubs, "key").select("low", F.col("node").alias("high"))), "clusters")
-    groups = _blocks(clusters)
-    # Always by a shuffle, so that no size of the clusters makes them a broadcast.
+    sharing = saved(connected_components(
+        keyed.join(hubs, "key").select("low", F.col("node").alias("high"))), "sharing")
+    # Always by a shuffle, so that no size of the groups makes them a broadcast.
+    near = (sets.select("node", "marks").join(_blocks(sharing, SIGNATURES).hint("merge"), "node")
+            .groupBy("bin", "first", "second")
+            .applyInPandas(_compare(signature_distance(percent)), "low long, high long"))
+    clusters = saved(connected_components(near), "clusters")
+    groups = _blocks(clusters, TEXTS)
     links = (texts.drop("doc_id").join(groups.hint("merge"), F.col("owner") == F.col("node"))
              .groupBy("bin", "first", "second")
              .applyInPandas(_confirm(percent, size), "low long, high long"))

@@ -17,9 +17,10 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 from tillroll.llm.arrays import ranges
-from tillroll.llm.shingles import BASE, mix
+from tillroll.llm.shingles import hash_spans, mix
 
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 END_CODE = 0x110000  # one above the last code point; stands between two texts
@@ -45,14 +46,6 @@ def _code_hashes() -> np.ndarray:
     return mix(np.arange(1, END_CODE + 2, dtype=np.uint64))
 
 
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    base = np.full(length, BASE, np.uint64)
-    inverse = np.full(length, pow(BASE, -1, 1 << 64), np.uint64)
-    base[0] = inverse[0] = 1
-    return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
-
-
 def word_starts(codes: np.ndarray) -> np.ndarray:
     """Where words start in code points of texts that each end with ``END_CODE``."""
     kind = _classes()[codes]
@@ -98,14 +91,11 @@ class _Words:
         codes[np.cumsum([len(text) + 1 for _, text in texts]) - 1] = END_CODE
         starts = word_starts(codes)
         ends = np.append(starts[1:], len(codes))
-        powers, inverse = _powers(1 << max(16, len(codes).bit_length()))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_code_hashes()[codes] * powers[:len(codes)])))
         breaks = codes[starts] == END_CODE
         numbers = np.array([number for number, _ in texts], np.int32)
         self.owners = numbers[np.cumsum(breaks)[~breaks]]
         self.starts, self.ends = starts[~breaks], ends[~breaks]
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts]
-                          + (self.ends - self.starts).astype(np.uint64))
+        self.hashes = hash_spans(_code_hashes()[codes], self.starts, self.ends)
 
     def word(self, place: int) -> str:
         return self.text[self.starts[place]:self.ends[place]]
@@ -128,7 +118,9 @@ class WordEncoder:
         unknown: dict[int, str] = {}
         for group in self._groups(texts):
             words = _Words(group)
-            hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+            inverse, hashes = pd.factorize(words.hashes)
+            first = np.empty(len(hashes), np.int64)
+            first[inverse] = np.arange(len(inverse))
             hashes = hashes.tolist()
             unknown.update((h, words.word(place)) for h, place in zip(hashes, first.tolist())
                            if h not in self.known and h not in unknown)

@@ -13,7 +13,6 @@ from functools import lru_cache
 import numpy as np
 
 SLICE_BYTES = 1 << 18
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -24,24 +23,35 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each byte, whether it separates words, and powers of the base and its inverse."""
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each byte, and whether it separates words."""
     byte = np.arange(256)
     lowered = np.where((byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint64)
-    codes = mix(lowered + np.uint64(1))
-    space = (byte == 32) | ((byte >= 9) & (byte <= 13))
-    powers = np.full(SLICE_BYTES + 1, BASE, dtype=np.uint64)
-    inverse = np.full(SLICE_BYTES + 1, pow(BASE, -1, 1 << 64), dtype=np.uint64)
-    powers[0] = inverse[0] = 1
-    return codes, space, np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+    return mix(lowered + np.uint64(1)), (byte == 32) | ((byte >= 9) & (byte <= 13))
+
+
+@lru_cache(maxsize=2)
+def _factors(length: int) -> np.ndarray:
+    """An odd pseudo-random factor for each place in a word."""
+    return mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def hash_spans(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of hashed characters, which depends on each character and its place in the span.
+
+    The factors of the places follow no rule, so words that repeat a pattern don't collide.
+    """
+    edges = np.concatenate(([0], starts, [len(characters)])).astype(np.int32)
+    places = np.arange(len(characters), dtype=np.int32) - np.repeat(edges[:-1], np.diff(edges))
+    factors = _factors(1 << max(18, len(characters).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(characters * factors[places])))
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
 
 
 def _hash_slice(data: np.ndarray) -> np.ndarray:
-    codes, space, powers, inverse = _tables()
+    codes, space = _tables()
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space[data], [True])).view(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[data] * powers[: len(data)])))
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return hash_spans(codes[data], edges[::2], edges[1::2])
 
 
 def word_hashes(text: str) -> np.ndarray:
