@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
-    approx, baskets, currency, customers, delivery, forecast, loading, openings, products, quality, report, returning,
-    sales, stores,
+    approx, baskets, cube, currency, customer_changes, customers, delivery, forecast, loading, openings, products, quality,
+    report, returning, sales, stores,
 )
 from tillroll.plans.lines import Star
 from tillroll.sources.raw import RawTables, read_raw
@@ -414,3 +414,15 @@ def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_return_score(spark: SparkSession, folder: str) -> DataFrame:
     return returning.customer_return_score(_lines(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_changes.revenue_bridge(_lines(spark, folder))
+
+
+def channel_crossover(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_changes.channel_crossover(_lines(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.write_sales_cube(_star(spark, folder))
