@@ -78,7 +78,7 @@ def test_streams_match_batch_after_restart(spark, data_dir, scratch, split_sourc
     expected_sales = loading.sales_table(raw.order_lines)[0]
     assert_same_rows([tuple(r) for r in table.collect()], [tuple(r) for r in expected_sales.collect()],
                      "sales table")
-    left_out = runner.stream_quarantine(spark, source, layout)
+    left_out = spark.table(f"{layout.database}.{layout.quarantine}")
     rejected = loading.sales_table(raw.order_lines)[1].drop("reason")
     assert_same_rows([tuple(r) for r in left_out.distinct().collect()], [tuple(r) for r in rejected.collect()],
                      "quarantine")
@@ -107,3 +107,15 @@ def test_stream_reads_a_table_of_many_files(spark, data_dir, scratch):
     streamed = jobs.stream_load_order_lines(spark, folder)
     assert_same_rows([tuple(r) for r in streamed.collect()],
                      [tuple(r) for r in loading.sales_table(lines)[0].collect()], "sales table")
+
+
+def test_streams_of_an_empty_source(spark, data_dir, scratch):
+    raw = RawTables.from_folder(spark, f"{data_dir}/odd")
+    folder = os.path.join(scratch, "no-lines")
+    raw.order_lines.limit(0).write.parquet(folder)
+    source = runner.OrderLineSource(folder)
+    layout = runner.StreamLayout.for_source(spark, source)
+    table, daily, first, counters = runner.run_all(spark, source, raw, layout)
+    assert (table.count(), daily.count(), first.count()) == (0, 0, 0)
+    assert [r.offending_rows for r in counters.collect()] == [0] * 6
+    assert spark.table(f"{layout.database}.{layout.quarantine}").count() == 0

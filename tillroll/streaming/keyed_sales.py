@@ -75,7 +75,12 @@ def batch_writer(path: str):
 
 def start_stream(frame: DataFrame, mode: str, path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Start writing ``frame`` to ``path`` by batch id; resumes from ``checkpoint``."""
+    """Start writing ``frame`` to ``path`` by batch id; resumes from ``checkpoint``.
+
+    An empty part is written first, so that ``path`` is a readable table before any row arrives.
+    """
+    spark = frame.sparkSession
+    spark.createDataFrame([], frame.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
     writer = (
         frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(path))

@@ -17,6 +17,7 @@ from tillroll.plans.loading import DATABASE, product_table
 from tillroll.session import source_tag, warehouse_root
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import ORDER_LINES
+from tillroll.sources.warehouse import replace_table
 from tillroll.streaming import consumers
 from tillroll.streaming.keyed_sales import (
     order_line_stream, quarantined_lines, sales_from_versions, start_sales_ingest,
@@ -47,11 +48,15 @@ class OrderLineSource:
 
 @dataclass(frozen=True)
 class StreamLayout:
+    """Folders of one owner's streams, and the name of its quarantine table."""
+
     versions: str
     daily: str
     first_purchase: str
     faults: str
     checkpoints: str
+    database: str
+    quarantine: str
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: OrderLineSource, owner: str = "shared",
@@ -65,6 +70,8 @@ class StreamLayout:
             first_purchase=f"{data}/customer_first_purchase",
             faults=f"{data}/row_fault_counts",
             checkpoints=f"{data}/_checkpoints",
+            database=database,
+            quarantine=f"sales_quarantine_{source.tag()}_{owner}",
         )
 
 
@@ -77,14 +84,20 @@ def run_sales_ingest(spark: SparkSession, source: OrderLineSource, layout: Strea
 
 def stream_load_order_lines(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the order-line stream and return the keyed sales table."""
+    """Ingest the order-line stream, write its quarantine and return the keyed sales table."""
     run_sales_ingest(spark, source, layout, max_files_per_trigger)
+    write_quarantine(spark, source, layout)
     return sales_from_versions(spark.read.parquet(layout.versions))
 
 
-def stream_quarantine(spark: SparkSession, source: OrderLineSource, layout: StreamLayout) -> DataFrame:
-    """Rows of the source that the ingested sales table leaves out."""
-    return quarantined_lines(source.table(spark), spark.read.parquet(layout.versions))
+def write_quarantine(spark: SparkSession, source: OrderLineSource, layout: StreamLayout) -> DataFrame:
+    """Write the rows of the source that the ingested sales table leaves out, in place of the earlier quarantine.
+
+    A row may join the quarantine long after it arrived, when another row turns up with its key.
+    So the source is read as a whole.
+    """
+    left_out = quarantined_lines(source.table(spark), spark.read.parquet(layout.versions))
+    return replace_table(left_out, layout.database, layout.quarantine)
 
 
 def stream_daily_channel_revenue(spark: SparkSession, source: OrderLineSource, product_feed: DataFrame,
