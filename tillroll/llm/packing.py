@@ -102,15 +102,20 @@ def _encoder(vocabulary: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
+    n_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)  # a byte-level token has a character for each byte
+    for token, number in tokenizer.get_vocab().items():
+        n_bytes[number] = len(token)
 
     def encode_words(words: list[str]) -> list[bytes]:
         # A batch of words goes in as one text split beforehand, which costs less than a result for each.
+        # The words' lengths in bytes tell which tokens are theirs.
         found = []
         for start in range(0, len(words), WORD_BATCH):
             part = words[start:start + WORD_BATCH]
-            result = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            tokens = np.array(result.ids, np.uint32).tobytes()
-            edges = (4 * np.searchsorted(result.word_ids, np.arange(len(part) + 1))).tolist()
+            ids = np.array(tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.cumsum([0] + [len(word.encode()) for word in part])
+            edges = (4 * np.searchsorted(np.cumsum(n_bytes[ids]), ends, side="right")).tolist()
+            tokens = ids.tobytes()
             found += [tokens[low:high] for low, high in zip(edges, edges[1:])]
         return found
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -35,8 +36,10 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(END_CODE)] + [END], np.int8)
+    kinds = defaultdict(lambda: OTHER, dict.fromkeys(["Lu", "Ll", "Lt", "Lm", "Lo"], LETTER)
+                        | dict.fromkeys(["Nd", "Nl", "No"], NUMBER))
+    found = map(kinds.__getitem__, map(unicodedata.category, map(chr, range(END_CODE))))
+    table = np.append(np.fromiter(found, np.int8, END_CODE), np.int8(END))
     table[WHITE_SPACE] = SPACE
     return table
 
