@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
+
+# So many repeated keys are sent to every executor: about 40 bytes each.
+FEW_KEYS = 4_000_000
+
 
 def any_null(columns: Sequence[str]) -> Column:
     test = None
@@ -35,6 +40,28 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_by_repeats(df: DataFrame, keys: Sequence[str], few: int = FEW_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that are alone with their key, and the rest.
+
+    The second frame holds all rows of every repeated key, and may hold some that are
+    alone too. Only a hash of each key is shuffled, at once, to find those that occur
+    again; the rows stay where they are. With more than ``few`` such hashes, all rows
+    are in the second frame.
+    """
+    checkpoint_root(df.sparkSession)
+    coded = df.withColumn("_code", F.xxhash64(*keys))
+    shared = (coded.groupBy("_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+              .select("_code").checkpoint())
+    found = shared.count()
+    if found == 0:
+        return df, df.filter(F.lit(False))
+    if found > few:
+        return df.filter(F.lit(False)), df
+    shared = F.broadcast(shared)
+    return (coded.join(shared, "_code", "left_anti").select(*df.columns),
+            coded.join(shared, "_code", "left_semi").select(*df.columns))
+
+
 def split_unique_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose key is present and unique, and the rest.
 

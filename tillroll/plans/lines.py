@@ -2,7 +2,7 @@
 
 ``enriched_lines`` attaches unit cost and price to each sales line and drops the
 partial last year; every analysis starts from it. ``Star`` bundles the validated
-tables, either computed lazily from raw inputs or read from a loaded database.
+tables, either computed from raw inputs or read from a loaded database.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ class Star:
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Star":
-        """Validate raw inputs lazily, without writing anything."""
+        """Validate raw inputs without writing tables. Repeated sales keys are looked up at once."""
         return cls(
             stores=loading.store_table(raw.shops)[0],
             products=loading.product_table(raw.product_feed)[0],

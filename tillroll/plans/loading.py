@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_fails, money_to_decimal
 from tillroll.operators.constraints import enforce_max_length, enforce_primary_key
-from tillroll.operators.keys import any_null, keyed_versions, repeated_keys, split_unique_keys
+from tillroll.operators.keys import any_null, keyed_versions, split_by_repeats, split_unique_keys
 from tillroll.plans.star_schema_sql import star_sql
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import (
@@ -96,26 +96,23 @@ def sales_table(order_lines: DataFrame,
                 max_key_length: int = ORDER_NUMBER_LENGTH) -> tuple[DataFrame, DataFrame]:
     """Sales keyed by ``(order_number, line)``.
 
-    Keeping a key takes one aggregation on the key: its rows are one distinct row
-    exactly when the smallest and largest whole row agree. Rejected rows are the
-    distinct rows of NULL, too long or conflicting keys. Only a key held by more
-    than one raw row can conflict, so the rejected side counts rows per key over
-    the key columns alone and examines the distinct rows of those keys only,
-    instead of repeating the whole-row aggregation.
+    Rows that are alone with their key are kept as they are. The others are few as a
+    rule and take one aggregation on the key: its rows are one distinct row exactly when
+    the smallest and largest whole row agree. Rejected rows are the distinct rows of
+    NULL, too long or conflicting keys.
     """
     lines = order_lines.select(*SALES_COLUMNS)
     payload = [c for c in SALES_COLUMNS if c not in SALES_KEY]
     bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
-    valid = lines.filter(~bad_key)
+    alone, several = split_by_repeats(lines.filter(~bad_key), SALES_KEY)
 
-    versions = keyed_versions(valid, SALES_KEY, payload)
+    versions = keyed_versions(several, SALES_KEY, payload)
     single = F.col("low").eqNullSafe(F.col("high"))
-    kept = versions.filter(single).select(
+    kept = alone.unionByName(versions.filter(single).select(
         *[F.col(c) if c in SALES_KEY else F.col(f"low.{c}").alias(c) for c in SALES_COLUMNS]
-    )
+    ))
 
-    repeated = repeated_keys(valid, SALES_KEY).select(*SALES_KEY)
-    candidates = valid.join(repeated, SALES_KEY, "left_semi").distinct()
+    candidates = several.distinct()
     conflicting = (
         candidates.groupBy(*SALES_KEY).agg(F.count(F.lit(1)).alias("n_distinct"))
         .filter(F.col("n_distinct") > 1).select(*SALES_KEY)
