@@ -119,3 +119,14 @@ def test_streams_of_an_empty_source(spark, data_dir, scratch):
     assert (table.count(), daily.count(), first.count()) == (0, 0, 0)
     assert [r.offending_rows for r in counters.collect()] == [0] * 6
     assert spark.table(f"{layout.database}.{layout.quarantine}").count() == 0
+
+
+def test_streams_keep_no_keys_in_memory(spark, data_dir, scratch):
+    folder = os.path.join(scratch, "stateless")
+    raw = RawTables.from_folder(spark, f"{data_dir}/odd")
+    raw.order_lines.limit(50).write.parquet(folder)
+    source = runner.OrderLineSource(folder)
+    layout = runner.StreamLayout.for_source(spark, source)
+    runner.run_all(spark, source, raw, layout)
+    for stream in os.listdir(layout.streams.removeprefix("file:")):
+        assert "state" not in os.listdir(layout.checkpoint(stream).removeprefix("file:")), stream

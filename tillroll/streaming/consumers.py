@@ -1,55 +1,44 @@
-"""Streams that follow the sales table and keep results up to date.
-
-* daily revenue per channel: a streaming aggregation of signed lines (+1 enters the
-  sales table, -1 leaves it), so late lines update their day and no day is ever
-  closed; the result is small (days times channels) and each micro-batch writes a
-  complete snapshot;
-* first purchase per customer: net line counts per customer, purchase day and
-  channel; each micro-batch writes the counts it changed, and the first day with a
-  line left gives the first date and acquisition channel;
-* data-quality counters: running counts of row-level faults on the raw stream.
-
-Every micro-batch writes under its batch id, so one replayed after a failure
-replaces its own output and nothing is counted twice.
+"""Results that streams keep up to date as order lines arrive.
+
+* daily revenue per channel: every micro-batch writes how it changes the lines, units
+  and revenue of each day and channel, so late lines update their day and no day is
+  ever closed;
+* first purchase per customer: every micro-batch writes how it changes the number of
+  lines per customer, purchase day and channel, and the first day with a line left
+  gives the first date and acquisition channel;
+* data-quality counters: every micro-batch writes its row-level faults.
+
+Readers add up what the micro-batches wrote. Each writes under its batch id, so one
+replayed after a failure replaces its own output and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import outside_year
+from tillroll.operators.firsts import pack_day_flag, unpack_day, unpack_flag
+from tillroll.operators.keys import all_present
 from tillroll.plans.lines import EXCLUDE_YEAR
 from tillroll.plans.loading import ORDER_NUMBER_LENGTH
 from tillroll.plans.quality import online_undelivered, physical_delivered
-from tillroll.sources.schemas import AMOUNT, SALES_COLUMNS
-from tillroll.streaming.keyed_sales import change_events, newest_versions, start_stream
+from tillroll.sources.schemas import AMOUNT, SALES_KEY
 
 
-def signed_lines(spark: SparkSession, versions_path: str, exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
-    """Analysed lines that enter (+1) or leave (-1) the sales table, as a stream.
+def analysed(signed: DataFrame, exclude_year: int | None = EXCLUDE_YEAR) -> DataFrame:
+    """The signed lines that analyses use: dated, and outside the partial year."""
+    return signed.filter(F.col("order_date").isNotNull() & outside_year(F.col("order_date"), exclude_year))
 
-    A file that a replayed micro-batch replaced before it was read is passed over;
-    its replacement holds the same versions.
-    """
-    schema = spark.read.parquet(versions_path).schema
-    versions = spark.readStream.schema(schema).option("ignoreMissingFiles", True).parquet(versions_path)
-    return change_events(versions).filter(
-        F.col("order_date").isNotNull() & outside_year(F.col("order_date"), exclude_year))
 
+# ---------------------------------------------------------------- daily revenue
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The most recent complete snapshot written by a snapshot stream."""
-    snapshots = spark.read.parquet(path)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+DAILY_CHANGES = (
+    "order_date date, channel string, lines bigint, units bigint, priced_lines bigint, revenue decimal(38,3), batch_id bigint")
 
 
-# ---------------------------------------------------------------- daily revenue
-
-def daily_revenue_totals(signed: DataFrame, products: DataFrame) -> DataFrame:
+def daily_revenue_changes(signed: DataFrame, products: DataFrame) -> DataFrame:
     """Net lines, units, priced lines and revenue per day and channel."""
     prices = products.select("product_key", "unit_price_usd")
     lines = signed.join(prices, "product_key", "left")
@@ -59,52 +48,42 @@ def daily_revenue_totals(signed: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(sign).alias("lines"),
         F.sum(sign * F.col("quantity")).alias("units"),
         F.sum(F.when(revenue.isNotNull(), sign).otherwise(0)).alias("priced_lines"),
-        F.sum(sign * F.coalesce(revenue, F.lit(0))).alias("revenue"),
+        F.sum(sign * F.coalesce(revenue, F.lit(0))).cast(AMOUNT).alias("revenue"),
     )
 
 
-def start_daily_revenue(signed: DataFrame, products: DataFrame, results_path: str,
-                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return start_stream(daily_revenue_totals(signed, products), "complete", results_path, checkpoint,
-                        available_now)
-
-
-def daily_revenue_result(snapshot: DataFrame) -> DataFrame:
+def daily_revenue_result(changes: DataFrame) -> DataFrame:
     """Days and channels that still hold lines; revenue NULL without a priced line."""
-    live = snapshot.filter(F.col("lines") > 0)
-    return live.select(
-        "order_date", "channel",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.col("units").cast("bigint").alias("units"),
+    totals = changes.groupBy("order_date", "channel").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "units", "priced_lines", "revenue")])
+    return totals.filter(F.col("lines") > 0).select(
+        "order_date", "channel", "lines", "units",
         F.when(F.col("priced_lines") > 0, F.col("revenue")).cast(AMOUNT).alias("revenue"),
     )
 
 
 # ---------------------------------------------------------------- first purchase
 
-def purchase_day_counts(signed: DataFrame) -> DataFrame:
-    """Net lines per customer, day and channel; ``n_events`` grows with every change."""
-    lines = signed.filter(F.col("customer_key").isNotNull())
-    return lines.groupBy("customer_key", "order_date", M.is_online(F.col("store_key")).alias("is_online")).agg(
-        F.count(F.lit(1)).alias("n_events"), F.sum("sign").alias("lines"))
+PURCHASE_CHANGES = (
+    "customer_key string, order_date date, is_online boolean, lines bigint, batch_id bigint")
 
 
-def start_first_purchase(signed: DataFrame, results_path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    return start_stream(purchase_day_counts(signed), "update", results_path, checkpoint, available_now)
+def purchase_day_changes(signed: DataFrame) -> DataFrame:
+    """Net lines per customer, day and channel."""
+    lines = signed.filter(F.col("customer_key").isNotNull())
+    return lines.groupBy("customer_key", "order_date", M.is_online(F.col("store_key")).alias("is_online")).agg(
+        F.sum("sign").alias("lines")).filter(F.col("lines") != 0)
 
 
-def first_purchase_result(counts: DataFrame) -> DataFrame:
+def first_purchase_result(changes: DataFrame) -> DataFrame:
     """Each customer's first day with a line left; an online line on it makes the channel online."""
-    current = counts.groupBy("customer_key", "order_date", "is_online").agg(
-        F.max_by("lines", "n_events").alias("lines"))
-    first = current.filter(F.col("lines") > 0).groupBy("customer_key").agg(
-        F.min(F.struct("order_date", (~F.col("is_online")).alias("physical"))).alias("v"))
+    current = changes.groupBy("customer_key", "order_date", "is_online").agg(F.sum("lines").alias("lines"))
+    packed = pack_day_flag(F.col("order_date"), F.when(F.col("is_online"), 0).otherwise(1))
+    first = current.filter(F.col("lines") > 0).groupBy("customer_key").agg(F.min(packed).alias("v"))
+    day = unpack_day(F.col("v"))
     return first.select(
-        "customer_key",
-        F.col("v.order_date").alias("first_date"),
-        F.trunc("v.order_date", "year").alias("first_year"),
-        F.when(F.col("v.physical"), M.PHYSICAL).otherwise(M.ONLINE).alias("acquisition_channel"),
+        "customer_key", day.alias("first_date"), F.trunc(day, "year").alias("first_year"),
+        F.when(unpack_flag(F.col("v")) == 1, M.PHYSICAL).otherwise(M.ONLINE).alias("acquisition_channel"),
     )
 
 
@@ -114,43 +93,40 @@ ROW_CHECKS = ("check_null_keys", "check_order_number_length", "check_orphans",
               "check_online_undelivered", "check_physical_delivered")
 
 
-def row_fault_counts(lines: DataFrame, shops: DataFrame, product_feed: DataFrame,
-                     shoppers: DataFrame) -> DataFrame:
-    """Running counts of the row-level faults; dimensions are joined as static keys."""
-    def flag(frame: DataFrame, keys: DataFrame, column: str, name: str) -> DataFrame:
-        present = keys.select(F.col(column).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        present = present.withColumn("_hit", F.lit(True))
-        joined = frame.join(present, frame[column] == present["_k"], "left")
-        return joined.withColumn(name, F.col("_hit").isNull()).drop("_k", "_hit")
-
-    flagged = flag(lines, shops, "store_key", "_no_store")
-    flagged = flag(flagged, product_feed, "product_key", "_no_product")
-    flagged = flag(flagged, shoppers, "customer_key", "_no_customer")
-    null_key = F.col("order_number").isNull() | F.col("line").isNull()
-    orphan = F.col("_no_store") | F.col("_no_product") | F.col("_no_customer")
-    return flagged.agg(
-        F.count(F.when(null_key, 1)).alias("check_null_keys"),
-        F.count(F.when(F.length("order_number") > ORDER_NUMBER_LENGTH, 1)).alias("check_order_number_length"),
-        F.count(F.when(orphan, 1)).alias("check_orphans"),
-        F.count(F.when(online_undelivered(), 1)).alias("check_online_undelivered"),
-        F.count(F.when(physical_delivered(), 1)).alias("check_physical_delivered"),
-    )
-
+FAULT_COUNTS = ", ".join(f"{c} bigint" for c in (*ROW_CHECKS, "batch_id"))
 
-def start_row_fault_counts(lines: DataFrame, shops: DataFrame, product_feed: DataFrame,
-                           shoppers: DataFrame, results_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    counts = row_fault_counts(lines.select(*SALES_COLUMNS), shops, product_feed, shoppers)
-    return start_stream(counts, "complete", results_path, checkpoint, available_now)
 
+def row_fault_counts(lines: DataFrame, shops: DataFrame, product_feed: DataFrame,
+                     shoppers: DataFrame) -> DataFrame:
+    """One row with the number of row-level faults in ``lines``.
 
-def quality_counters_result(row_counts: DataFrame, versions: DataFrame) -> DataFrame:
+    Lines are counted per store, product and customer before their keys are looked up.
+    """
+    keys = {"store_key": shops, "product_key": product_feed, "customer_key": shoppers}
+    checks = {
+        "check_null_keys": ~all_present(SALES_KEY),
+        "check_order_number_length": F.length("order_number") > ORDER_NUMBER_LENGTH,
+        "check_online_undelivered": online_undelivered(),
+        "check_physical_delivered": physical_delivered(),
+    }
+    counts = lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count(F.when(test, 1)).alias(name) for name, test in checks.items()])
+    orphan = F.lit(False)
+    for column, table in keys.items():
+        known = table.select(column).filter(F.col(column).isNotNull()).distinct().withColumn(f"_{column}", F.lit(True))
+        counts = counts.join(known, column, "left")
+        orphan = orphan | F.col(f"_{column}").isNull()
+    faults = {name: F.col(name) for name in checks} | {"check_orphans": F.when(orphan, F.col("lines"))}
+    return counts.agg(*[F.coalesce(F.sum(faults[name]), F.lit(0)).alias(name) for name in ROW_CHECKS])
+
+
+def quality_counters_result(fault_counts: DataFrame, arrived: DataFrame) -> DataFrame:
     """Six counters: the row-level ones and keys seen on more than one row."""
-    stacked = row_counts.select(F.explode(F.array(*[
+    totals = fault_counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ROW_CHECKS])
+    stacked = totals.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("offending_rows"))
         for name in ROW_CHECKS
     ])).alias("c")).select("c.*")
-    repeats = newest_versions(versions).agg(
-        F.count(F.when(F.col("n_rows") > 1, 1)).cast("bigint").alias("offending_rows")
-    ).select(F.lit("check_duplicate_keys").alias("check_name"), "offending_rows")
-    return stacked.unionByName(repeats)
+    seen = arrived.filter(all_present(SALES_KEY)).groupBy(*SALES_KEY).agg(F.sum("n_rows").alias("n_rows"))
+    repeats = seen.agg(F.count(F.when(F.col("n_rows") > 1, 1)).cast("bigint").alias("offending_rows"))
+    return stacked.unionByName(repeats.select(F.lit("check_duplicate_keys").alias("check_name"), "offending_rows"))

@@ -1,34 +1,30 @@
 """Streaming ingest of order lines into the keyed sales table.
 
-Order lines arrive in any split and order, late rows included. A streaming
-aggregation keeps one small state per ``(order_number, line)`` key: how many rows
-carried it, its smallest and largest row, and the row it began with. Each
-micro-batch upserts the keys it touched: it writes their new versions under its
-batch id, and readers take each key's newest version. A replayed micro-batch
-replaces its own versions, so nothing is applied twice.
-
-A key is in the sales table while its smallest and largest row agree. Downstream
-streams follow the table through change events derived from the versions:
-
-* ``insert``  the key began with one row, which entered the table;
-* ``retract`` a different row arrived later, so the row left the table.
-
-Each key gives at most one event of a kind, whatever is replayed or repeated, once
-duplicates by key and kind are dropped. Micro-batches are told apart by their start
-time, so the clock of the machine that plans them must not run backwards.
+Order lines arrive in any split and order, late rows included. Each micro-batch is
+upserted by writing its distinct rows, with how often each came, under its batch id.
+Readers merge the rows of a key over all batches by the rules of the batch load: a key
+is in the sales table while it has one distinct row. A replayed micro-batch replaces its
+own rows, so nothing is applied twice.
+
+What a micro-batch changes in the sales table follows from its rows and the earlier ones
+of the same keys, see :func:`changed_lines`. So no stream holds keys in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.keys import all_present, any_null
-from tillroll.plans.loading import ORDER_NUMBER_LENGTH
+from tillroll.operators.keys import any_null, keyed_versions, split_by_repeats
+from tillroll.plans.loading import ORDER_NUMBER_LENGTH, sales_table
 from tillroll.sources.schemas import ORDER_LINES, SALES_COLUMNS, SALES_KEY
 
-PAYLOAD = [c for c in SALES_COLUMNS if c not in SALES_KEY]
+ARRIVED = T.StructType([*ORDER_LINES.fields, T.StructField("n_rows", T.LongType()),
+                        T.StructField("batch_id", T.LongType())])
 
 
 def order_line_stream(spark: SparkSession, directory: str, file_pattern: str | None = None,
@@ -46,85 +42,68 @@ def order_line_stream(spark: SparkSession, directory: str, file_pattern: str | N
     return reader.parquet(directory).select(*SALES_COLUMNS)
 
 
-def key_versions(lines: DataFrame) -> DataFrame:
-    """The state of every key without a NULL part, as a streaming aggregation.
+def counted_rows(lines: DataFrame) -> DataFrame:
+    """The distinct rows of ``lines``, with ``n_rows``."""
+    alone, several = split_by_repeats(lines, SALES_COLUMNS)
+    return alone.withColumn("n_rows", F.lit(1).cast("long")).unionByName(
+        several.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows")))
 
-    ``low`` and ``high`` are the key's smallest and largest row; ``began_low`` and
-    ``began_high`` are those of the first micro-batch that carried the key.
-    """
-    row = F.struct(*PAYLOAD)
-    timed = lines.filter(all_present(SALES_KEY)).select(
-        *SALES_KEY, row.alias("row"), F.unix_millis(F.current_timestamp()).alias("at"))
-    return timed.groupBy(*SALES_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("row").alias("low"),
-        F.max("row").alias("high"),
-        F.min(F.struct("at", "row"))["row"].alias("began_low"),
-        F.max(F.struct(-F.col("at"), F.col("row").alias("row")))["row"].alias("began_high"),
-    )
-
-
-def batch_writer(path: str):
-    """Writes a micro-batch under its batch id, in place of an earlier try of the same batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return write
-
-
-def start_stream(frame: DataFrame, mode: str, path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start writing ``frame`` to ``path`` by batch id; resumes from ``checkpoint``.
-
-    An empty part is written first, so that ``path`` is a readable table before any row arrives.
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch in place of those of an earlier try."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def start_sales_ingest(lines: DataFrame, path: str, checkpoint: str,
+                       update: Callable[[DataFrame, int], None] | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start upserting ``lines`` into the table at ``path``; resumes from ``checkpoint``.
+
+    ``update`` is called with each micro-batch and its id, once its rows are in the table.
     """
-    spark = frame.sparkSession
-    spark.createDataFrame([], frame.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
-    writer = (
-        frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(path))
-    )
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(counted_rows(batch), path, batch_id)
+        if update:
+            update(batch, batch_id)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def start_sales_ingest(lines: DataFrame, versions_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start upserting the keys of ``lines`` into the table at ``versions_path``."""
-    return start_stream(key_versions(lines), "update", versions_path, checkpoint, available_now)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What micro-batches have written to ``path``; no rows before the first."""
+    empty = spark.createDataFrame([], schema).drop("batch_id")
+    empty.write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    return spark.read.schema(schema).parquet(path)
+
 
+def arrived_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct rows of every micro-batch, with ``n_rows`` and ``batch_id``."""
+    return read_batches(spark, path, ARRIVED)
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each key's newest version: the one that has seen the most rows."""
-    return versions.groupBy(*SALES_KEY).agg(
-        F.max(F.struct("n_rows", "low", "high")).alias("v")).select(*SALES_KEY, "v.*")
 
+def quarantined_lines(arrived: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
+    """Rows that the sales table leaves out: those of NULL, too long and conflicting keys, repeats included."""
+    bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
+    several = split_by_repeats(arrived.filter(~bad_key), SALES_KEY)[1]
+    versions = keyed_versions(several, SALES_KEY, [c for c in SALES_COLUMNS if c not in SALES_KEY])
+    conflicting = versions.filter(~F.col("low").eqNullSafe(F.col("high"))).select(*SALES_KEY)
+    left_out = arrived.filter(bad_key).unionByName(several.join(conflicting, SALES_KEY, "left_semi"))
+    return left_out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows"))).select(*SALES_COLUMNS)
 
-def sales_from_versions(versions: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
-    """The keyed sales table: keys of allowed length that hold one distinct row."""
-    fits = versions.filter(F.length("order_number") <= F.lit(max_key_length))
-    single = newest_versions(fits).filter(F.col("low").eqNullSafe(F.col("high")))
-    return single.select(*SALES_KEY, "low.*").select(*SALES_COLUMNS)
 
+def changed_lines(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Lines that a micro-batch adds to the sales table (``sign`` 1) or takes from it (-1).
 
-def quarantined_lines(lines: DataFrame, versions: DataFrame,
-                      max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
-    """Rows of ``lines``, the stream's source read as a table, that the sales table
-    leaves out: those of NULL, too long and conflicting keys, repeats included."""
-    bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
-    conflicting = newest_versions(versions).filter(~F.col("low").eqNullSafe(F.col("high"))).select(*SALES_KEY)
-    rows = lines.select(*SALES_COLUMNS)
-    return rows.filter(bad_key).unionByName(
-        rows.filter(~bad_key).join(conflicting, SALES_KEY, "left_semi"))
-
-
-def change_events(versions: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
-    """Signed sales lines from a stream of key versions: +1 enters, -1 leaves the table."""
-    entered = versions.filter(
-        (F.length("order_number") <= F.lit(max_key_length))
-        & F.col("began_low").eqNullSafe(F.col("began_high")))
-    signs = F.when(F.col("low").eqNullSafe(F.col("high")), F.array(F.lit(1))).otherwise(
-        F.array(F.lit(1), F.lit(-1)))
-    events = entered.select(*SALES_KEY, "began_low.*", F.explode(signs).alias("sign"))
-    return events.dropDuplicates([*SALES_KEY, "sign"])
+    A line of an earlier batch that stays may come with both signs, which cancel out.
+    """
+    new = arrived.filter(F.col("batch_id") == batch_id)
+    earlier = arrived.filter(F.col("batch_id") < batch_id)
+    if earlier.isEmpty():
+        return sales_table(new)[0].withColumn("sign", F.lit(1))
+    first, last = new.agg(F.min("order_number"), F.max("order_number")).first()
+    near = earlier.filter(F.col("order_number").between(F.lit(first), F.lit(last)))
+    old = near.join(new.select(*SALES_KEY).distinct(), SALES_KEY, "left_semi").checkpoint()
+    return (sales_table(old.unionByName(new))[0].withColumn("sign", F.lit(1))
+            .unionByName(sales_table(old)[0].withColumn("sign", F.lit(-1))))

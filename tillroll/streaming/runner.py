@@ -9,21 +9,22 @@ whatever its own checkpoint folder is. Running a stream again resumes from its c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.loading import DATABASE, product_table
-from tillroll.session import source_tag, warehouse_root
+from tillroll.plans.loading import DATABASE, product_table, sales_table
+from tillroll.session import checkpoint_root, source_tag, warehouse_root
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.sources.warehouse import replace_table
 from tillroll.streaming import consumers
 from tillroll.streaming.keyed_sales import (
-    order_line_stream, quarantined_lines, sales_from_versions, start_sales_ingest,
+    arrived_lines, changed_lines, order_line_stream, quarantined_lines, read_batches, start_sales_ingest, write_batch,
 )
 
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 @dataclass(frozen=True)
@@ -36,25 +37,15 @@ class OrderLineSource:
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         return order_line_stream(spark, self.directory, self.file_pattern, max_files_per_trigger)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(ORDER_LINES)
-        if self.file_pattern:
-            reader = reader.option("pathGlobFilter", self.file_pattern)
-        return reader.parquet(self.directory)
-
     def tag(self) -> str:
         return source_tag(self.directory, self.file_pattern or "")
 
 
 @dataclass(frozen=True)
 class StreamLayout:
-    """Folders of one owner's streams, and the name of its quarantine table."""
+    """The folder of one owner's streams, and the name of its quarantine table."""
 
-    versions: str
-    daily: str
-    first_purchase: str
-    faults: str
-    checkpoints: str
+    streams: str
     database: str
     quarantine: str
 
@@ -63,74 +54,86 @@ class StreamLayout:
                    database: str = DATABASE) -> "StreamLayout":
         """The layout of one ``owner``: jobs that may run at the same time need one each."""
         tag = f"{LAYOUT_VERSION}-{source.tag()}-{owner}"
-        data = f"{warehouse_root(spark)}/{database}.db/streams/{tag}"
         return cls(
-            versions=f"{data}/sales_versions",
-            daily=f"{data}/daily_channel_revenue",
-            first_purchase=f"{data}/customer_first_purchase",
-            faults=f"{data}/row_fault_counts",
-            checkpoints=f"{data}/_checkpoints",
+            streams=f"{warehouse_root(spark)}/{database}.db/streams/{tag}",
             database=database,
             quarantine=f"sales_quarantine_{source.tag()}_{owner}",
         )
 
+    def lines(self, stream: str) -> str:
+        """The lines that a stream has taken in."""
+        return f"{self.streams}/{stream}/lines"
 
-def run_sales_ingest(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
-                     max_files_per_trigger: int | None = None) -> None:
-    """Bring the keyed sales table up to date with ``source`` (resumable)."""
-    lines = source.stream(spark, max_files_per_trigger)
-    start_sales_ingest(lines, layout.versions, f"{layout.checkpoints}/sales_versions").awaitTermination()
-
+    def results(self, stream: str) -> str:
+        return f"{self.streams}/{stream}/results"
 
-def stream_load_order_lines(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the order-line stream, write its quarantine and return the keyed sales table."""
-    run_sales_ingest(spark, source, layout, max_files_per_trigger)
-    write_quarantine(spark, source, layout)
-    return sales_from_versions(spark.read.parquet(layout.versions))
+    def checkpoint(self, stream: str) -> str:
+        return f"{self.streams}/{stream}/_checkpoint"
 
 
-def write_quarantine(spark: SparkSession, source: OrderLineSource, layout: StreamLayout) -> DataFrame:
-    """Write the rows of the source that the ingested sales table leaves out, in place of the earlier quarantine.
+def run_stream(spark: SparkSession, source: OrderLineSource, layout: StreamLayout, stream: str,
+               results: Callable[[DataFrame, DataFrame, int], DataFrame] | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in what has arrived at ``source`` (resumable), and return all lines taken in so far.
 
-    A row may join the quarantine long after it arrived, when another row turns up with its key.
-    So the source is read as a whole.
+    ``results`` gives what a micro-batch adds to the stream's results, from the micro-batch,
+    all lines taken in and the batch id.
     """
-    left_out = quarantined_lines(source.table(spark), spark.read.parquet(layout.versions))
-    return replace_table(left_out, layout.database, layout.quarantine)
+    checkpoint_root(spark)
+    path = layout.lines(stream)
+    arrived_lines(spark, path)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        found = results(batch, arrived_lines(batch.sparkSession, path), batch_id)
+        write_batch(found, layout.results(stream), batch_id)
+
+    start_sales_ingest(source.stream(spark, max_files_per_trigger), path, layout.checkpoint(stream),
+                       update if results else None).awaitTermination()
+    return arrived_lines(spark, path)
+
+
+def stream_load_order_lines(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the order-line stream, write its quarantine and return the keyed sales table."""
+    arrived = run_stream(spark, source, layout, "sales", max_files_per_trigger=max_files_per_trigger)
+    replace_table(quarantined_lines(arrived), layout.database, layout.quarantine)
+    return sales_table(arrived)[0]
 
 
 def stream_daily_channel_revenue(spark: SparkSession, source: OrderLineSource, product_feed: DataFrame,
                                  layout: StreamLayout,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily revenue per channel current with the stream and return it."""
-    run_sales_ingest(spark, source, layout, max_files_per_trigger)
     products = product_table(product_feed)[0]
-    signed = consumers.signed_lines(spark, layout.versions)
-    consumers.start_daily_revenue(signed, products, layout.daily,
-                                  f"{layout.checkpoints}/daily_channel_revenue").awaitTermination()
-    return consumers.daily_revenue_result(consumers.latest_snapshot(spark, layout.daily))
+
+    def changes(batch: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        return consumers.daily_revenue_changes(consumers.analysed(changed_lines(arrived, batch_id)), products)
+
+    run_stream(spark, source, layout, "daily_channel_revenue", changes, max_files_per_trigger)
+    return consumers.daily_revenue_result(
+        read_batches(spark, layout.results("daily_channel_revenue"), consumers.DAILY_CHANGES))
 
 
 def stream_customer_first_purchase(spark: SparkSession, source: OrderLineSource, layout: StreamLayout,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each customer's first purchase current with the stream and return it."""
-    run_sales_ingest(spark, source, layout, max_files_per_trigger)
-    signed = consumers.signed_lines(spark, layout.versions)
-    consumers.start_first_purchase(signed, layout.first_purchase,
-                                   f"{layout.checkpoints}/customer_first_purchase").awaitTermination()
-    return consumers.first_purchase_result(spark.read.parquet(layout.first_purchase))
+    def changes(batch: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        return consumers.purchase_day_changes(consumers.analysed(changed_lines(arrived, batch_id)))
+
+    run_stream(spark, source, layout, "customer_first_purchase", changes, max_files_per_trigger)
+    return consumers.first_purchase_result(
+        read_batches(spark, layout.results("customer_first_purchase"), consumers.PURCHASE_CHANGES))
 
 
 def stream_quality_counters(spark: SparkSession, source: OrderLineSource, raw: RawTables, layout: StreamLayout,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the order-line fault counters current with the stream and return them."""
-    run_sales_ingest(spark, source, layout, max_files_per_trigger)
-    lines = source.stream(spark, max_files_per_trigger)
-    consumers.start_row_fault_counts(lines, raw.shops, raw.product_feed, raw.shoppers, layout.faults,
-                                     f"{layout.checkpoints}/row_fault_counts").awaitTermination()
-    return consumers.quality_counters_result(consumers.latest_snapshot(spark, layout.faults),
-                                             spark.read.parquet(layout.versions))
+    def faults(batch: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        return consumers.row_fault_counts(batch, raw.shops, raw.product_feed, raw.shoppers)
+
+    arrived = run_stream(spark, source, layout, "row_fault_counts", faults, max_files_per_trigger)
+    return consumers.quality_counters_result(
+        read_batches(spark, layout.results("row_fault_counts"), consumers.FAULT_COUNTS), arrived)
 
 
 def run_all(spark: SparkSession, source: OrderLineSource, raw: RawTables, layout: StreamLayout,
