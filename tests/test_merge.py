@@ -7,7 +7,7 @@ import random
 
 from support import assert_same_rows
 from tillroll.plans.loading import sales_table
-from tillroll.plans.merge import merged_sales
+from tillroll.plans.merge import merged_rows, merged_sales
 from tillroll.sources.schemas import ORDER_LINES
 
 D = dt.date
@@ -111,3 +111,12 @@ def test_load_keeps_and_quarantines_as_the_key_rules_say(spark):
         want_kept, want_rejected = _load_by_hand(rows)
         assert_same_rows(_tuples(kept), want_kept, "kept rows")
         assert_same_rows(_tuples(rejected), want_rejected, "quarantined rows")
+
+
+def test_merge_tells_which_rows_stay_join_and_leave(spark):
+    table, quarantine = sales_table(spark.createDataFrame([row("1"), row("2")], ORDER_LINES))
+    rows = merged_rows(table, quarantine, spark.createDataFrame([row("2", qty=2), row("3"), row("4")], ORDER_LINES))
+    assert sorted(r.order_number for r in rows.added.collect()) == ["3", "4"]
+    assert [r.order_number for r in rows.removed.collect()] == ["2"]
+    assert [r.order_number for r in rows.stay.collect()] == ["1"]
+    assert sorted(r.quantity for r in rows.quarantine.collect()) == [1, 2]

@@ -7,9 +7,8 @@ the current sales table and its quarantine, because a key's fate depends on its
 distinct rows alone, and those two tables hold every distinct row of every valid
 key seen so far. Running the same merge twice leaves both tables unchanged.
 
-Only keys that occur in the increment can change. Their rows are gathered from the
-table, the quarantine and the increment and go through the key rules. The days on
-which that adds or removes a row are written anew, all others stay as they are (see
+Only keys that occur more than once in the table, the quarantine and the increment are
+compared; any other row of the increment is new. The days on which that adds or removes a row are written anew, all others stay as they are (see
 :mod:`tillroll.sources.day_table`).
 
 The quarantine is switched before the table. After a stop in between, rows that left
@@ -23,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.keys import any_null
+from tillroll.operators.keys import FEW_KEYS, any_null, split_by_repeats
 from tillroll.plans.loading import DATABASE, ORDER_NUMBER_LENGTH, sales_table
 from tillroll.sources.schemas import SALES_COLUMNS, SALES_KEY
 from tillroll.session import checkpoint_root
@@ -39,50 +38,53 @@ class MergeResult:
 
 
 @dataclass(frozen=True)
-class MergedKeys:
-    """Rows of the keys that an increment touches, in the table ``before`` and ``after``, and the next quarantine."""
+class MergedRows:
+    """Rows that stay in the table, join it and leave it, and the next quarantine."""
 
-    touched: DataFrame
-    before: DataFrame
-    after: DataFrame
+    stay: DataFrame
+    added: DataFrame
+    removed: DataFrame
     quarantine: DataFrame
 
 
-def merged_keys(current: DataFrame, quarantine: DataFrame, increment: DataFrame,
-                max_key_length: int = ORDER_NUMBER_LENGTH) -> MergedKeys:
-    """Apply the key rules to every key of ``increment``.
+def merged_rows(current: DataFrame, quarantine: DataFrame, increment: DataFrame,
+                max_key_length: int = ORDER_NUMBER_LENGTH) -> MergedRows:
+    """Apply the key rules to the table, its quarantine and ``increment`` together.
 
-    Rows of NULL or too long keys in the quarantine and the increment are
-    de-duplicated together; quarantined rows of keys the increment does not touch keep
-    their reason.
+    Rows that are alone with their key are new or stay. Only the others, few as a rule,
+    are compared. Rows of NULL or too long keys are de-duplicated together.
     """
-    inc = increment.select(*SALES_COLUMNS)
-    table = current.select(*SALES_COLUMNS)
     bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
-    touched = inc.filter(~bad_key).select(*SALES_KEY).distinct()
-
-    held = quarantine.filter(~bad_key)
-    before = table.join(touched, SALES_KEY, "left_semi")
-    affected = (
-        before
-        .unionByName(held.select(*SALES_COLUMNS).join(touched, SALES_KEY, "left_semi"))
-        .unionByName(quarantine.filter(bad_key).select(*SALES_COLUMNS))
-        .unionByName(inc)
+    no_reason = F.lit(None).cast("string").alias("reason")
+    table = current.select(*SALES_COLUMNS, no_reason, F.lit("table").alias("source"))
+    held = quarantine.select(*SALES_COLUMNS, "reason", F.lit("quarantine").alias("source"))
+    new = increment.select(*SALES_COLUMNS, no_reason, F.lit("increment").alias("source"))
+    alone, several = split_by_repeats(
+        table.unionByName(held.filter(~bad_key)).unionByName(new.filter(~bad_key)), SALES_KEY)
+    several = several.checkpoint()
+    before = several.filter(F.col("source") == "table").select(*SALES_COLUMNS)
+    kept, conflicting = sales_table(several, max_key_length)
+    kept = kept.checkpoint()
+    refused = sales_table(held.filter(bad_key).unionByName(new.filter(bad_key)), max_key_length)[1]
+
+    def single(source: str) -> DataFrame:
+        return alone.filter(F.col("source") == source).select(*SALES_COLUMNS)
+
+    return MergedRows(
+        stay=single("table").unionByName(before.intersect(kept)),
+        added=single("increment").unionByName(kept.subtract(before)),
+        removed=before.subtract(kept),
+        quarantine=refused.unionByName(conflicting).unionByName(
+            alone.filter(F.col("source") == "quarantine").select(*SALES_COLUMNS, "reason")),
     )
-    after, rejected_touched = sales_table(affected, max_key_length)
-    rejected = (
-        held.select(*SALES_COLUMNS, "reason").join(touched, SALES_KEY, "left_anti")
-        .unionByName(rejected_touched)
-    )
-    return MergedKeys(touched, before, after, rejected)
 
 
 def merged_sales(current: DataFrame, quarantine: DataFrame, increment: DataFrame,
                  max_key_length: int = ORDER_NUMBER_LENGTH) -> tuple[DataFrame, DataFrame]:
     """The whole next sales table and quarantine after merging ``increment``, without writing them."""
-    keys = merged_keys(current, quarantine, increment, max_key_length)
-    untouched = current.select(*SALES_COLUMNS).join(keys.touched, SALES_KEY, "left_anti")
-    return untouched.unionByName(keys.after), keys.quarantine
+    checkpoint_root(current.sparkSession)
+    rows = merged_rows(current, quarantine, increment, max_key_length)
+    return rows.stay.unionByName(rows.added), rows.quarantine
 
 
 def load_sales_by_day(spark: SparkSession, order_lines: DataFrame, database: str = DATABASE,
@@ -99,14 +101,16 @@ def merge_sales_increment(spark: SparkSession, increment: DataFrame, database: s
     """Merge ``increment`` into a table of :func:`load_sales_by_day` and its quarantine."""
     checkpoint_root(spark)
     current = spark.table(f"`{database}`.`{table}`")
-    keys = merged_keys(current, spark.table(f"`{database}`.`{table}_quarantine`"), increment)
-    before, after = keys.before.checkpoint(), keys.after.checkpoint()
-    added, removed = after.subtract(before).checkpoint(), before.subtract(after).checkpoint()
+    rows = merged_rows(current, spark.table(f"`{database}`.`{table}_quarantine`"), increment)
+    added, removed = rows.added.checkpoint(), rows.removed.checkpoint()
     days = added.select("order_date").union(removed.select("order_date")).distinct().checkpoint()
 
-    replace_table(keys.quarantine, database, f"{table}_quarantine")
+    replace_table(rows.quarantine, database, f"{table}_quarantine")
     result = MergeResult(added.count(), removed.count(), days.count())
     if result.days_written:
-        kept = on_days(current, days).join(removed.select(*SALES_KEY), SALES_KEY, "left_anti")
+        gone = removed.select(*SALES_KEY)
+        if result.rows_removed <= FEW_KEYS:
+            gone = F.broadcast(gone)
+        kept = on_days(current, F.broadcast(days)).join(gone, SALES_KEY, "left_anti")
         replace_days(kept.select(*SALES_COLUMNS).unionByName(added), days, database, table)
     return result
