@@ -1,9 +1,10 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with a DuckDB reference query, and to look at its plan."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from decimal import Decimal
 
 import duckdb
@@ -65,3 +66,12 @@ def assert_matches_sql(df, sql: str, folder: str, context: str = "") -> None:
     expected_columns, expected = duckdb_rows(sql, folder)
     assert columns == expected_columns, f"{context}: columns {columns} vs {expected_columns}"
     assert_same_rows(actual, expected, context)
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def below_shuffle(df, key: str) -> str:
+    """The part of the plan below its lowest shuffle by ``key``."""
+    return re.split(rf"Exchange hashpartitioning\({key}#", plan(df))[-1]

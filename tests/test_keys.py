@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from support import below_shuffle
 
-from tillroll.operators.keys import split_by_repeats
+from tillroll.operators.keys import repeated_hashes, split_by_repeats
 
 
 @pytest.mark.parametrize("few, alone", [(10, [("a", 1), ("c", 1)]), (1, [])])
@@ -20,3 +21,10 @@ def test_a_large_load_shuffles_no_single_rows(spark):
     single, several = split_by_repeats(rows, ["k"])
     assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
     assert (single.count(), several.count()) == (100, 0)
+
+
+def test_hashes_are_counted_only_after_their_shuffle(spark):
+    codes = spark.createDataFrame([(1,), (2,), (2,), (3,)], "_code long")
+    found = repeated_hashes(codes)
+    assert "Aggregate" not in below_shuffle(found, "_code")
+    assert [tuple(r) for r in found.collect()] == [(2,)]

@@ -1,8 +1,9 @@
 """Key validation: find NULL, repeated or conflicting keys and split rows on them.
 
-All of these work by aggregation on the key, which Spark pre-aggregates before
-the shuffle, so a key that holds a large share of the rows costs one partial row
-per task rather than one task holding all its rows.
+Most of these aggregate on the key, which Spark pre-aggregates before the shuffle, so
+a key that holds a large share of the rows costs one partial row per task rather than
+one task holding all its rows. Where nearly every row has a key of its own, that only
+fills a task's memory and spills; such rows are gathered by key first.
 """
 
 from __future__ import annotations
@@ -40,6 +41,21 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def gathered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each key in one partition, to aggregate keys of few rows each."""
+    return df.repartition(*keys)
+
+
+def repeated_hashes(codes: DataFrame) -> DataFrame:
+    """The values of ``_code`` held by more than one row, most being held by one.
+
+    A given number of partitions stays as it is; merged ones would hold too many for memory.
+    """
+    parts = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (codes.repartition(parts, "_code").groupBy("_code").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > 1).select("_code"))
+
+
 def split_by_repeats(df: DataFrame, keys: Sequence[str], few: int = FEW_KEYS) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that are alone with their key, and the rest.
 
@@ -50,8 +66,7 @@ def split_by_repeats(df: DataFrame, keys: Sequence[str], few: int = FEW_KEYS) ->
     """
     checkpoint_root(df.sparkSession)
     coded = df.withColumn("_code", F.xxhash64(*keys))
-    shared = (coded.groupBy("_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-              .select("_code").checkpoint())
+    shared = repeated_hashes(coded.select("_code")).checkpoint()
     found = shared.count()
     if found == 0:
         return df, df.filter(F.lit(False))
