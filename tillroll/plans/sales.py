@@ -176,15 +176,15 @@ def sales_with_dimensions(lines: DataFrame, stores: DataFrame, products: DataFra
     """Every line widened with store, product and customer attributes for ad hoc work.
 
     Each attribute is NULL when the key matches nothing. The dimensions are keyed,
-    so no line is repeated.
+    so no line is repeated. Customers, by far the most, come first, while lines are narrow.
     """
     widened = (
         with_measures(lines)
         .join(stores.select("store_key", F.col("country").alias("store_country"),
-                            F.col("state").alias("store_state")), "store_key", "left")
-        .join(products.select("product_key", "brand", "category"), "product_key", "left")
         .join(customers.select("customer_key", F.col("country").alias("customer_country")),
               "customer_key", "left")
+                            F.col("state").alias("store_state")), "store_key", "left")
+        .join(products.select("product_key", "brand", "category"), "product_key", "left")
     )
     return widened.select(
         "order_number", "line", "order_date", "channel", "store_country", "store_state", "brand",
