@@ -33,3 +33,14 @@ def no_small_tables(spark):
 def test_customers_are_joined_while_lines_are_narrow(lines, spark, no_small_tables):
     found = sales.sales_with_dimensions(lines, *(spark.createDataFrame([], s) for s in (SHOPS, PRODUCT, SHOPPERS)))
     assert re.findall(r"SortMergeJoin \[(\w+)#", found._jdf.queryExecution().sparkPlan().toString())[-1] == "customer_key"
+
+
+def test_lines_are_not_shuffled_to_find_orphans(lines, spark, no_small_tables):
+    shops = spark.createDataFrame([("3", "A", "B", "1", DAY), ("0", "A", "B", "1", DAY)], SHOPS)
+    products = spark.createDataFrame([(k, *[None] * 9) for k in "56"], "product_key string, " + ", ".join(
+        f"c{i} string" for i in range(9)))
+    shoppers = spark.createDataFrame([("7", *[None] * 9)], SHOPPERS)
+    found = quality.check_orphans(lines, shops, products, shoppers)
+    assert "hashpartitioning" not in plan(found)
+    assert [(r.order_number, r.missing_store, r.missing_product, r.missing_customer) for r in found.collect()] == [
+        ("2", False, True, True)]

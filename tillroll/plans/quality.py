@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ONLINE_STORE
-from tillroll.operators.keys import any_null, distinct_row_counts
+from tillroll.operators.keys import FEW_KEYS, all_present, any_null, distinct_row_counts, split_by_repeats
 from tillroll.plans.star_schema_sql import star_sql
 from tillroll.plans.loading import ORDER_NUMBER_LENGTH, money_parse_failures
 from tillroll.sources.raw import RawTables
+from tillroll.session import checkpoint_root
 from tillroll.sources.schemas import SALES_COLUMNS, SALES_KEY
 
 
@@ -42,11 +43,12 @@ def check_order_number_length(order_lines: DataFrame,
         "order_number", "line", n_chars.cast("int").alias("n_chars"))
 
 
-def _key_flags(order_lines: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
-    present = keys.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    present = present.withColumn("_found", F.lit(True))
-    joined = order_lines.join(present, order_lines[column] == present["_key"], "left")
-    return joined.withColumn(flag, F.col("_found").isNull()).drop("_key", "_found")
+def unknown_keys(order_lines: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The distinct non-NULL values of ``column`` that ``keys`` lacks, looked up at once."""
+    checkpoint_root(order_lines.sparkSession)
+    used = order_lines.select(column).filter(F.col(column).isNotNull())
+    unknown = used.join(keys.select(column), column, "left_anti").distinct().checkpoint()
+    return F.broadcast(unknown) if unknown.count() <= FEW_KEYS else unknown
 
 
 def orphan_flags(order_lines: DataFrame, shops: DataFrame, product_feed: DataFrame,
@@ -55,16 +57,21 @@ def orphan_flags(order_lines: DataFrame, shops: DataFrame, product_feed: DataFra
 
     Each dimension contributes its distinct keys, so a line is never repeated.
     """
-    flagged = _key_flags(order_lines.select(*SALES_COLUMNS), shops, "store_key", "missing_store")
-    flagged = _key_flags(flagged, product_feed, "product_key", "missing_product")
-    return _key_flags(flagged, shoppers, "customer_key", "missing_customer")
+    flagged = order_lines.select(*SALES_COLUMNS)
+    dimensions = {"store": ("store_key", shops), "product": ("product_key", product_feed),
+                  "customer": ("customer_key", shoppers)}
+    for name, (column, table) in dimensions.items():
+        unknown = unknown_keys(order_lines, table, column).select(F.col(column).alias("_unknown"))
+        flagged = flagged.join(unknown, F.col(column) == F.col("_unknown"), "left").withColumn(
+            f"missing_{name}", F.col(column).isNull() | F.col("_unknown").isNotNull()).drop("_unknown")
+    return flagged
 
 
 def check_orphans(order_lines: DataFrame, shops: DataFrame, product_feed: DataFrame,
                   shoppers: DataFrame) -> DataFrame:
     """Raw lines missing their store, product or customer (NULL keys included).
 
-    Three left joins and an OR of the flags: a line missing any one dimension is
+    An OR of three flags: a line missing any one dimension is
     reported once. Chained anti joins would only find lines missing all three.
     """
     flagged = orphan_flags(order_lines, shops, product_feed, shoppers)
