@@ -44,3 +44,10 @@ def test_lines_are_not_shuffled_to_find_orphans(lines, spark, no_small_tables):
     assert "hashpartitioning" not in plan(found)
     assert [(r.order_number, r.missing_store, r.missing_product, r.missing_customer) for r in found.collect()] == [
         ("2", False, True, True)]
+
+
+def test_only_repeated_keys_are_compared_as_whole_rows(lines):
+    assert quality.check_duplicate_keys(lines).count() == 0
+    found = quality.check_duplicate_keys(lines.union(lines.limit(1)))
+    assert "BroadcastHashJoin" in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("1", "0", 2, 1)]

@@ -31,7 +31,8 @@ def check_null_keys(order_lines: DataFrame) -> DataFrame:
 
 def check_duplicate_keys(order_lines: DataFrame) -> DataFrame:
     """Keys on more than one raw line: ``n_rows`` lines, ``n_distinct`` different ones."""
-    counts = distinct_row_counts(order_lines.select(*SALES_COLUMNS), SALES_KEY)
+    several = split_by_repeats(order_lines.select(*SALES_COLUMNS).filter(all_present(SALES_KEY)), SALES_KEY)[1]
+    counts = distinct_row_counts(several, SALES_KEY)
     return counts.filter(F.col("n_rows") > 1)
 
 
