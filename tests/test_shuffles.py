@@ -30,6 +30,13 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_buyers_are_counted_without_their_orders(lines, spark):
+    homes = spark.createDataFrame([("7", None, None, None, None, None, None, "A", "B", None)], SHOPPERS)
+    found = customers.customer_country_revenue(lines, homes)
+    assert plan(found).count("sum(") and "order_number" not in below_shuffle(found, "customer_key")
+    assert sorted((r.country or "", r.customers, r.orders) for r in found.collect()) == [("", 0, 1), ("A", 1, 1)]
+
+
 def test_customers_are_joined_while_lines_are_narrow(lines, spark, no_small_tables):
     found = sales.sales_with_dimensions(lines, *(spark.createDataFrame([], s) for s in (SHOPS, PRODUCT, SHOPPERS)))
     assert re.findall(r"SortMergeJoin \[(\w+)#", found._jdf.queryExecution().sparkPlan().toString())[-1] == "customer_key"

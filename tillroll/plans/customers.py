@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import year_start
 from tillroll.operators.firsts import pack_day_flag, unpack_day, unpack_flag
+from tillroll.operators.keys import gathered
 from tillroll.operators.windows import with_share
 from tillroll.plans.lines import with_measures
 from tillroll.plans.star_schema_sql import star_sql
@@ -304,18 +305,19 @@ def repeat_purchase_gap(lines: DataFrame) -> DataFrame:
 def customer_country_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders and revenue per home continent, country, channel and year.
 
-    Lines are summed per ``(customer, channel, year, order)`` before they meet the
-    customer table, which shrinks the join.
+    Lines are summed per ``(customer, channel, year, order)``, and buyers made distinct,
+    before they meet the customer table, which shrinks the joins.
     """
-    per_order = with_measures(lines).groupBy("customer_key", "channel", "year", "order_number").agg(
-        F.sum("revenue").alias("revenue"))
+    measured = with_measures(lines)
+    order = ["customer_key", "channel", "year", "order_number"]
+    per_order = gathered(measured, order).groupBy(*order).agg(F.sum("revenue").alias("revenue"))
     homes = customers.select("customer_key", "continent", "country")
     located = per_order.join(homes, "customer_key", "left")
     group = ["continent", "country", "channel", "year"]
-    orders = located.groupBy(*group, "order_number").agg(F.sum("revenue").alias("revenue")).groupBy(
-        *group).agg(F.count(F.lit(1)).alias("orders"), M.amount_sum(F.col("revenue")).alias("revenue"))
-    buyers = located.select(*group, "customer_key").distinct().groupBy(*group).agg(
-        F.count("customer_key").alias("customers"))
+    orders = gathered(located, [*group, "order_number"]).groupBy(*group, "order_number").agg(
+        F.sum("revenue").alias("revenue")).groupBy(*group).agg(F.count(F.lit(1)).alias("orders"), M.amount_sum(F.col("revenue")).alias("revenue"))
+    buyers = measured.select("customer_key", "channel", "year").distinct().join(
+        homes, "customer_key", "left").groupBy(*group).agg(F.count("customer_key").alias("customers"))
     condition = [orders[c].eqNullSafe(buyers[c]) for c in group]
     joined = orders.join(buyers, condition, "inner")
     return joined.select(*[orders[c] for c in group], buyers["customers"].cast("bigint").alias("customers"),
