@@ -30,6 +30,12 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_orders_are_summed_per_channel_only_after_their_shuffle(lines):
+    first = customers.customer_first_purchase(lines).checkpoint()
+    for job in (customers.channel_migration, customers.new_customer_channel_migration):
+        assert "Aggregate" not in below_shuffle(job(lines, first), "year")
+
+
 def test_buyers_are_counted_without_their_orders(lines, spark):
     homes = spark.createDataFrame([("7", None, None, None, None, None, None, "A", "B", None)], SHOPPERS)
     found = customers.customer_country_revenue(lines, homes)

@@ -109,7 +109,7 @@ def _migration(attributed: DataFrame) -> DataFrame:
     count is a plain count of those rows.
     """
     cells = ["year", "acquisition_channel", "sales_channel"]
-    per_order = attributed.groupBy(*cells, "order_number").agg(F.sum("revenue").alias("revenue"))
+    per_order = gathered(attributed, [*cells, "order_number"]).groupBy(*cells, "order_number").agg(F.sum("revenue").alias("revenue"))
     per_cell = per_order.groupBy(*cells).agg(
         F.count(F.lit(1)).alias("orders"),
         M.amount_sum(F.col("revenue")).alias("revenue"),
