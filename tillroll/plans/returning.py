@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
+from tillroll.operators.keys import gathered
 from tillroll.session import checkpoint_root
 
 CUTOFF = dt.date(2020, 1, 1)
@@ -20,7 +21,8 @@ FEATURES = ["orders", "recency", "tenure", "online", "lines_per_order"]
 def customer_features(lines: DataFrame, cutoff: dt.date) -> DataFrame:
     """One row per customer with a line before ``cutoff``: what their purchases until then look like."""
     known = lines.filter(F.col("customer_key").isNotNull() & (F.col("order_date") < F.lit(cutoff)))
-    per_order = known.groupBy("customer_key", "order_number").agg(
+    order = ["customer_key", "order_number"]
+    per_order = gathered(known, order).groupBy(*order).agg(
         F.count(F.lit(1)).alias("lines"), F.min("order_date").alias("first"), F.max("order_date").alias("last"),
         F.max(M.is_online(F.col("store_key")).cast("int")).alias("online"))
     per = per_order.groupBy("customer_key").agg(
