@@ -144,7 +144,8 @@ def new_customer_channel_migration(lines: DataFrame, first: DataFrame | None = N
 def customer_yearly_summary(lines: DataFrame, bounds: Sequence[int] = (2, 5)) -> DataFrame:
     """Orders, units, revenue, gross profit and frequency band per customer and year."""
     measured = with_measures(lines).filter(F.col("customer_key").isNotNull())
-    per_order = measured.groupBy("customer_key", "year", "order_number").agg(
+    order = ["customer_key", "year", "order_number"]
+    per_order = gathered(measured, order).groupBy(*order).agg(
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.sum("gross_profit").alias("gross_profit"),
