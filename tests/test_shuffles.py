@@ -30,6 +30,16 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("job, key", [
+    (sales.order_headers, "order_number"), (sales.basket_size, "order_number"),
+    (customers.customer_yearly_summary, "customer_key"), (customers.customer_lifetime_value, "customer_key"),
+    (lambda lines: customers.customer_segments(lines, DAY), "customer_key"),
+    (lambda lines: returning.customer_features(lines, dt.date(2020, 1, 1)), "customer_key"),
+])
+def test_lines_are_summed_per_order_only_after_their_shuffle(lines, job, key):
+    assert "Aggregate" not in below_shuffle(job(lines), key)
+
+
 def test_orders_are_summed_per_channel_only_after_their_shuffle(lines):
     first = customers.customer_first_purchase(lines).checkpoint()
     for job in (customers.channel_migration, customers.new_customer_channel_migration):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import month_start
 from tillroll.functions.text import money_text, percent_text
+from tillroll.operators.keys import gathered
 from tillroll.operators.windows import with_growth, with_share
 from tillroll.plans.lines import with_measures
 from tillroll.plans.star_schema_sql import star_sql
@@ -93,7 +94,7 @@ def order_headers(lines: DataFrame) -> DataFrame:
     disagree gives several rows.
     """
     keys = ["order_number", "order_date", "delivery_date", "customer_key", "store_key"]
-    per_order = with_measures(lines).groupBy(*keys).agg(
+    per_order = gathered(with_measures(lines), keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         M.amount_sum(F.col("revenue")).alias("revenue"),
@@ -180,9 +181,9 @@ def sales_with_dimensions(lines: DataFrame, stores: DataFrame, products: DataFra
     """
     widened = (
         with_measures(lines)
-        .join(stores.select("store_key", F.col("country").alias("store_country"),
         .join(customers.select("customer_key", F.col("country").alias("customer_country")),
               "customer_key", "left")
+        .join(stores.select("store_key", F.col("country").alias("store_country"),
                             F.col("state").alias("store_state")), "store_key", "left")
         .join(products.select("product_key", "brand", "category"), "product_key", "left")
     )
