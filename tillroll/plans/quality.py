@@ -56,7 +56,8 @@ def orphan_flags(order_lines: DataFrame, shops: DataFrame, product_feed: DataFra
                  shoppers: DataFrame) -> DataFrame:
     """Every raw line with ``missing_store``, ``missing_product`` and ``missing_customer``.
 
-    Each dimension contributes its distinct keys, so a line is never repeated.
+    Only key columns meet the dimensions. The lines are then compared with the distinct
+    keys found missing, few as a rule, so they need no shuffle and are never repeated.
     """
     flagged = order_lines.select(*SALES_COLUMNS)
     dimensions = {"store": ("store_key", shops), "product": ("product_key", product_feed),
