@@ -6,10 +6,14 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from support import below_shuffle, plan
 
-from tillroll.plans import customers, quality, returning, sales
+from tillroll.operators import keys
+from tillroll.operators.keys import gathered, repeated_hashes
+from tillroll.plans import customers, delivery, loading, quality, returning, sales
 from tillroll.sources.schemas import ORDER_LINES, PRODUCT, SHOPPERS, SHOPS
+from tillroll.streaming.keyed_sales import keyed_tables
 
 DAY = dt.date(2019, 5, 1)
 
@@ -74,3 +78,11 @@ def test_only_repeated_keys_are_compared_as_whole_rows(lines):
     found = quality.check_duplicate_keys(lines.union(lines.limit(1)))
     assert "BroadcastHashJoin" in plan(found)
     assert [tuple(r) for r in found.collect()] == [("1", "0", 2, 1)]
+
+
+def test_sales_and_quarantine_look_up_repeated_keys_once(lines, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(keys, "repeated_hashes", lambda codes: looked_up.append(codes.count()) or repeated_hashes(codes))
+    arrived = lines.select(*ORDER_LINES.fieldNames()).selectExpr("*", "1L AS n_rows", "0L AS batch_id")
+    kept, left_out = keyed_tables(arrived)
+    assert (kept.count(), left_out.count(), looked_up) == (3, 0, [3, 0])

@@ -83,14 +83,19 @@ def arrived_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, ARRIVED)
 
 
-def quarantined_lines(arrived: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> DataFrame:
-    """Rows that the sales table leaves out: those of NULL, too long and conflicting keys, repeats included."""
+def keyed_tables(arrived: DataFrame, max_key_length: int = ORDER_NUMBER_LENGTH) -> tuple[DataFrame, DataFrame]:
+    """The sales table, and the rows it leaves out: those of NULL, too long and conflicting keys, repeats included.
+
+    Repeated keys are looked up once for both.
+    """
     bad_key = any_null(SALES_KEY) | (F.length("order_number") > F.lit(max_key_length))
-    several = split_by_repeats(arrived.filter(~bad_key), SALES_KEY)[1]
+    alone, several = split_by_repeats(arrived.filter(~bad_key), SALES_KEY)
+    kept = alone.select(*SALES_COLUMNS).unionByName(sales_table(several, max_key_length)[0])
     versions = keyed_versions(several, SALES_KEY, [c for c in SALES_COLUMNS if c not in SALES_KEY])
     conflicting = versions.filter(~F.col("low").eqNullSafe(F.col("high"))).select(*SALES_KEY)
     left_out = arrived.filter(bad_key).unionByName(several.join(conflicting, SALES_KEY, "left_semi"))
-    return left_out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows"))).select(*SALES_COLUMNS)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "n_rows"))
+    return kept, left_out.withColumn("_copy", copies).select(*SALES_COLUMNS)
 
 
 def changed_lines(arrived: DataFrame, batch_id: int) -> DataFrame:

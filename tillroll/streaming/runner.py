@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.loading import DATABASE, product_table, sales_table
+from tillroll.plans.loading import DATABASE, product_table
 from tillroll.session import checkpoint_root, source_tag, warehouse_root
 from tillroll.sources.raw import RawTables
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.sources.warehouse import replace_table
 from tillroll.streaming import consumers
 from tillroll.streaming.keyed_sales import (
-    arrived_lines, changed_lines, order_line_stream, quarantined_lines, read_batches, start_sales_ingest, write_batch,
+    arrived_lines, changed_lines, keyed_tables, order_line_stream, read_batches, start_sales_ingest, write_batch,
 )
 
 LAYOUT_VERSION = "v3"
@@ -96,8 +96,9 @@ def stream_load_order_lines(spark: SparkSession, source: OrderLineSource, layout
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the order-line stream, write its quarantine and return the keyed sales table."""
     arrived = run_stream(spark, source, layout, "sales", max_files_per_trigger=max_files_per_trigger)
-    replace_table(quarantined_lines(arrived), layout.database, layout.quarantine)
-    return sales_table(arrived)[0]
+    kept, left_out = keyed_tables(arrived)
+    replace_table(left_out, layout.database, layout.quarantine)
+    return kept
 
 
 def stream_daily_channel_revenue(spark: SparkSession, source: OrderLineSource, product_feed: DataFrame,
