@@ -86,3 +86,8 @@ def test_sales_and_quarantine_look_up_repeated_keys_once(lines, monkeypatch):
     arrived = lines.select(*ORDER_LINES.fieldNames()).selectExpr("*", "1L AS n_rows", "0L AS batch_id")
     kept, left_out = keyed_tables(arrived)
     assert (kept.count(), left_out.count(), looked_up) == (3, 0, [3, 0])
+
+
+def test_gathered_rows_fill_all_partitions(spark):
+    parts = gathered(spark.range(1000), ["id"]).select(F.spark_partition_id()).distinct()
+    assert parts.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))

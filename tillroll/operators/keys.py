@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, shuffle_partitions
 
 # So many repeated keys are sent to every executor: about 40 bytes each.
 FEW_KEYS = 4_000_000
@@ -42,17 +42,16 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def gathered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` with the rows of each key in one partition, to aggregate keys of few rows each."""
-    return df.repartition(*keys)
+    """``df`` with the rows of each key in one partition, to aggregate keys of few rows each.
 
+    A given number of partitions stays as it is; merged ones would hold too many keys for memory.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
-def repeated_hashes(codes: DataFrame) -> DataFrame:
-    """The values of ``_code`` held by more than one row, most being held by one.
 
-    A given number of partitions stays as it is; merged ones would hold too many for memory.
-    """
-    parts = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (codes.repartition(parts, "_code").groupBy("_code").agg(F.count(F.lit(1)).alias("n"))
+def repeated_hashes(codes: DataFrame) -> DataFrame:
+    """The values of ``_code`` held by more than one row, most being held by one."""
+    return (gathered(codes, ["_code"]).groupBy("_code").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1).select("_code"))
 
 

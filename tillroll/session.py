@@ -53,6 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The SQL warehouse folder of the session."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
