@@ -12,6 +12,7 @@ from support import below_shuffle, plan
 from tillroll.operators import keys
 from tillroll.operators.keys import gathered, repeated_hashes
 from tillroll.plans import customers, delivery, loading, quality, returning, sales
+from tillroll.sources.day_table import replace_days
 from tillroll.sources.schemas import ORDER_LINES, PRODUCT, SHOPPERS, SHOPS
 from tillroll.streaming.keyed_sales import keyed_tables
 
@@ -91,3 +92,10 @@ def test_sales_and_quarantine_look_up_repeated_keys_once(lines, monkeypatch):
 def test_gathered_rows_fill_all_partitions(spark):
     parts = gathered(spark.range(1000), ["id"]).select(F.spark_partition_id()).distinct()
     assert parts.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_whole_table_is_sorted_by_day_in_all_partitions(spark):
+    days = spark.range(1000).selectExpr("date_add(date'2019-01-01', cast(id as int)) AS order_date")
+    replace_days(days, None, "days_parts", "sales")
+    files = spark.table("days_parts.sales_parts").select(F.input_file_name()).distinct().count()
+    assert files == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import run_id
+from tillroll.session import run_id, shuffle_partitions
 from tillroll.sources.warehouse import database_location, replace_table, table_exists
 
 
@@ -37,7 +37,9 @@ def replace_days(rows: DataFrame, days: DataFrame | None, database: str, table:
     spark = rows.sparkSession
     parts, part = f"`{database}`.`{table}_parts`", run_id()
     home = f"{database_location(spark, database)}/{table}_parts"
-    rows.repartitionByRange(day).sortWithinPartitions(day).write.parquet(f"{home}/part={part}")
+    # A whole table fills all partitions: merged ones would be too large to sort in memory.
+    whole = [shuffle_partitions(spark)] if days is None else []
+    rows.repartitionByRange(*whole, day).sortWithinPartitions(day).write.parquet(f"{home}/part={part}")
     if not table_exists(spark, database, f"{table}_parts"):
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
         spark.sql(f"CREATE TABLE {parts} ({columns}, part string) USING parquet PARTITIONED BY (part) LOCATION '{home}'")
