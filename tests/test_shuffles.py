@@ -99,3 +99,12 @@ def test_whole_table_is_sorted_by_day_in_all_partitions(spark):
     replace_days(days, None, "days_parts", "sales")
     files = spark.table("days_parts.sales_parts").select(F.input_file_name()).distinct().count()
     assert files == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_only_customers_of_repeated_keys_are_compared_to_load_them(spark, monkeypatch, no_small_tables):
+    rows = [(k, *[None] * 9) for k in ("1", "2", "2", None)]
+    plans = []
+    monkeypatch.setattr(loading, "replace_table", lambda df, *names: plans.append(plan(df)) or df)
+    assert loading.load_customers(spark, spark.createDataFrame(rows, SHOPPERS)) == loading.LoadResult("customer", 4, 1, 3)
+    assert loading.load_customers(spark, spark.createDataFrame(rows[:2], SHOPPERS)) == loading.LoadResult("customer", 2, 2, 0)
+    assert "BroadcastHashJoin [_code" in plans[0]

@@ -189,7 +189,11 @@ def load_products(spark: SparkSession, product_feed: DataFrame,
 
 def load_customers(spark: SparkSession, shoppers: DataFrame,
                    database: str = DATABASE) -> LoadResult:
-    kept, rejected = customer_table(shoppers)
+    """Load the customer table. Only rows that may share their key are shuffled whole."""
+    rows = shoppers.select(*SHOPPERS.fieldNames())
+    alone, several = split_by_repeats(rows.filter(F.col("customer_key").isNotNull()), ["customer_key"])
+    kept, rejected = customer_table(several.unionByName(rows.filter(F.col("customer_key").isNull())))
+    kept = alone.unionByName(kept)
     return _write_with_quarantine(spark, shoppers, kept, rejected, database, "customer")
 
 
