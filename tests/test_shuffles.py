@@ -108,3 +108,18 @@ def test_only_customers_of_repeated_keys_are_compared_to_load_them(spark, monkey
     assert loading.load_customers(spark, spark.createDataFrame(rows, SHOPPERS)) == loading.LoadResult("customer", 4, 1, 3)
     assert loading.load_customers(spark, spark.createDataFrame(rows[:2], SHOPPERS)) == loading.LoadResult("customer", 2, 2, 0)
     assert "BroadcastHashJoin [_code" in plans[0]
+
+
+def test_first_day_channels_take_one_shuffle_by_customer(lines):
+    found = customers.first_day_channel_count(lines)
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in found.collect()] == [("7", 1)]
+
+
+def test_shared_sums_give_the_same_answers(lines):
+    orders, cells = customers.customer_year_orders(lines), customers.migration_cells(lines)
+    for job, shared in ((customers.purchase_frequency, {"per_customer": orders}),
+                        (customers.customer_frequency_bands, {"per_customer": orders}),
+                        (customers.channel_migration, {"cells": cells}),
+                        (customers.new_customer_channel_migration, {"cells": cells})):
+        assert job(lines, **shared).collect() == job(lines).collect() != []

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
@@ -24,16 +24,28 @@ from tillroll.plans.star_schema_sql import star_sql
 from tillroll.session import checkpoint_root
 
 
-def purchase_frequency(lines: DataFrame) -> DataFrame:
+def customer_year_orders(lines: DataFrame) -> DataFrame:
+    """Distinct orders ``n`` per ``(year, customer_key)``; a NULL key is one customer.
+
+    ``dated`` counts an order once for each of its order dates.
+    """
+    order = ["year", "customer_key", "order_number"]
+    dates = gathered(with_measures(lines).select(*order, "order_date"), order).distinct()
+    per_order = dates.groupBy(*order).agg(F.count(F.lit(1)).alias("dates"))
+    return per_order.groupBy("year", "customer_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("dates").alias("dated"))
+
+
+def purchase_frequency(lines: DataFrame, per_customer: DataFrame | None = None) -> DataFrame:
     """Orders, customers and orders per customer for each year.
 
     An order is a distinct ``(order_date, customer_key, order_number)``; a NULL
-    customer key counts as a value for orders but not as a customer.
+    customer key counts as a value for orders but not as a customer. ``per_customer``
+    is the output of :func:`customer_year_orders`, if it is known.
     """
-    orders = with_measures(lines).select("year", "customer_key", "order_date", "order_number").distinct()
-    per_customer = orders.groupBy("year", "customer_key").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = customer_year_orders(lines) if per_customer is None else per_customer
     per_year = per_customer.groupBy("year").agg(
-        F.sum("n").cast("bigint").alias("orders"),
+        F.sum("dated").cast("bigint").alias("orders"),
         F.count("customer_key").cast("bigint").alias("customers"),
     )
     return per_year.select(
@@ -42,15 +54,11 @@ def purchase_frequency(lines: DataFrame) -> DataFrame:
     ).orderBy("year")
 
 
-def customer_year_orders(lines: DataFrame) -> DataFrame:
-    """Distinct orders per ``(year, customer_key)``; a NULL key is one customer."""
-    orders = with_measures(lines).select("year", "customer_key", "order_number").distinct()
-    return orders.groupBy("year", "customer_key").agg(F.count(F.lit(1)).alias("n"))
-
-
-def customer_frequency_bands(lines: DataFrame, bounds: Sequence[int] = (2, 5)) -> DataFrame:
+def customer_frequency_bands(lines: DataFrame, bounds: Sequence[int] = (2, 5),
+                             per_customer: DataFrame | None = None) -> DataFrame:
     """Customer-years per purchase-count band, their orders and share of the year."""
-    banded = customer_year_orders(lines).withColumn("band", M.frequency_band(F.col("n"), bounds))
+    per_customer = customer_year_orders(lines) if per_customer is None else per_customer
+    banded = per_customer.withColumn("band", M.frequency_band(F.col("n"), bounds))
     per = banded.groupBy("year", "band").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("n").cast("bigint").alias("orders"),
@@ -70,13 +78,12 @@ def customer_channel_count(lines: DataFrame) -> DataFrame:
 
 def first_day_channel_count(lines: DataFrame) -> DataFrame:
     """Channels used on each customer's first purchase day; 2 marks a tie."""
-    days = (
-        with_measures(lines).filter(F.col("customer_key").isNotNull())
-        .select("customer_key", "order_date", "channel").distinct()
-    )
-    per_day = days.groupBy("customer_key", "order_date").agg(F.count(F.lit(1)).alias("n_channels"))
-    first = per_day.groupBy("customer_key").agg(
-        F.min_by("n_channels", "order_date").cast("bigint").alias("n_channels"))
+    online = M.is_online(F.col("store_key"))
+    days = lines.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.min(F.when(online, F.col("order_date"))).alias("online"),
+        F.min(F.when(~online, F.col("order_date"))).alias("physical"))
+    tie = F.col("online").eqNullSafe(F.col("physical"))
+    first = days.select("customer_key", F.when(tie, 2).otherwise(1).cast("bigint").alias("n_channels"))
     return first.orderBy(F.col("n_channels").desc(), "customer_key")
 
 
@@ -102,43 +109,70 @@ def customer_first_purchase(lines: DataFrame, online_key: str = M.ONLINE_STORE)
     )
 
 
-def _migration(attributed: DataFrame) -> DataFrame:
-    """Orders and revenue per ``(year, acquisition_channel, sales_channel)``.
+def _attributed(lines: DataFrame, first: DataFrame | None) -> DataFrame:
+    """Lines with whether their customer was won online; ``new`` tells those of the acquisition year.
+
+    Customers are looked up by hash, which saves sorting all lines. Channels are shuffled as flags.
+    """
+    first = customer_first_purchase(lines) if first is None else first
+    measured = with_measures(lines).select(
+        "customer_key", "year", "order_number", M.is_online(F.col("store_key")).alias("online"), "revenue")
+    won_online = F.col("acquisition_channel") == M.ONLINE
+    firsts = first.select("customer_key", "first_year", won_online.alias("won_online")).hint("shuffle_hash")
+    return measured.join(firsts, "customer_key", "left").withColumn("new", F.col("year") == F.col("first_year"))
+
+
+def _cells(attributed: DataFrame) -> DataFrame:
+    """Orders and revenue per ``(year, acquisition_channel, sales_channel)``, and those of new customers.
 
     Revenue is first summed per order inside each cell, so the distinct order
     count is a plain count of those rows.
     """
-    cells = ["year", "acquisition_channel", "sales_channel"]
-    per_order = gathered(attributed, [*cells, "order_number"]).groupBy(*cells, "order_number").agg(F.sum("revenue").alias("revenue"))
+    cells = ["year", "won_online", "online"]
+    per_order = gathered(attributed, [*cells, "order_number"]).groupBy(*cells, "order_number").agg(
+        F.sum("revenue").alias("revenue"), F.max("new").alias("new"),
+        F.sum(F.when(F.col("new"), F.col("revenue"))).alias("new_revenue"))
     per_cell = per_order.groupBy(*cells).agg(
         F.count(F.lit(1)).alias("orders"),
         M.amount_sum(F.col("revenue")).alias("revenue"),
+        F.count_if("new").alias("new_orders"),
+        M.amount_sum(F.col("new_revenue")).alias("new_revenue"),
     )
-    per_cell = with_share(per_cell, "revenue", ["year", "acquisition_channel"], "revenue_share")
+
+    def channel(flag: str) -> Column:
+        return F.when(F.col(flag), M.ONLINE).when(~F.col(flag), M.PHYSICAL)
+
+    return per_cell.withColumns({"acquisition_channel": channel("won_online"), "sales_channel": channel("online")})
+
+
+def _migration(per_cell: DataFrame) -> DataFrame:
+    columns = ["year", "acquisition_channel", "sales_channel", "orders", "revenue"]
+    per_cell = with_share(per_cell.select(*columns), "revenue", ["year", "acquisition_channel"], "revenue_share")
     return per_cell.orderBy(F.col("acquisition_channel").asc_nulls_last(), "year", "sales_channel")
 
 
-def channel_migration(lines: DataFrame, first: DataFrame | None = None) -> DataFrame:
+def migration_cells(lines: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """The sums behind both channel migrations, from one pass over the lines."""
+    return _cells(_attributed(lines, first))
+
+
+def channel_migration(lines: DataFrame, first: DataFrame | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Orders and revenue by acquisition and sales channel per year, with the revenue
     share within each ``(year, acquisition_channel)``.
 
-    Lines without a customer key get a NULL acquisition channel.
+    Lines without a customer key get a NULL acquisition channel. ``cells`` is the output
+    of :func:`migration_cells`, if it is known.
     """
-    first = customer_first_purchase(lines) if first is None else first
-    measured = with_measures(lines).select(
-        "customer_key", "year", "order_number", F.col("channel").alias("sales_channel"), "revenue")
-    attributed = measured.join(first.select("customer_key", "acquisition_channel"), "customer_key", "left")
-    return _migration(attributed)
+    return _migration(migration_cells(lines, first) if cells is None else cells)
 
 
-def new_customer_channel_migration(lines: DataFrame, first: DataFrame | None = None) -> DataFrame:
+def new_customer_channel_migration(lines: DataFrame, first: DataFrame | None = None,
+                                   cells: DataFrame | None = None) -> DataFrame:
     """Channel migration over each customer's purchases in their acquisition year only."""
-    first = customer_first_purchase(lines) if first is None else first
-    measured = with_measures(lines).select(
-        "customer_key", "year", "order_number", F.col("channel").alias("sales_channel"), "revenue")
-    firsts = first.select("customer_key", F.col("first_year").alias("year"), "acquisition_channel")
-    attributed = measured.join(firsts, ["customer_key", "year"], "inner")
-    return _migration(attributed)
+    cells = _cells(_attributed(lines, first).filter("new")) if cells is None else cells
+    return _migration(cells.filter(F.col("new_orders") > 0).select(
+        "year", "acquisition_channel", "sales_channel", F.col("new_orders").alias("orders"),
+        F.col("new_revenue").alias("revenue")))
 
 
 def customer_yearly_summary(lines: DataFrame, bounds: Sequence[int] = (2, 5)) -> DataFrame:

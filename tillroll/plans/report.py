@@ -3,7 +3,8 @@ questions and write each answer as a table.
 
 The analysed lines are written once as ``enriched_sales`` and every answer reads
 that table, so the joins and the key validation run once per run instead of once
-per question, and a lost executor costs at most the current answer.
+per question. Orders per customer and sums by acquisition channel, which two answers
+each need, are written once as well, and a lost executor costs at most the current answer.
 """
 
 from __future__ import annotations
@@ -54,6 +55,8 @@ def business_questions_report(spark: SparkSession, raw: RawTables, database: str
     country = country or busiest_country(star.stores)
 
     first = replace_table(customers.customer_first_purchase(lines), database, "customer_first_purchase")
+    per_customer = replace_table(customers.customer_year_orders(lines), database, "customer_year_orders")
+    cells = replace_table(customers.migration_cells(lines, first), database, "migration_cells")
     answers: list[tuple[int, str, DataFrame]] = [
         (1, "annual_performance", sales.annual_performance(lines)),
         (2, "store_ranking", stores.store_ranking(lines, star.stores, as_of)),
@@ -63,13 +66,13 @@ def business_questions_report(spark: SparkSession, raw: RawTables, database: str
         (4, "star_products", products.star_products(lines, star.products)),
         (5, "lead_time_summary", delivery.lead_time_summary(lines)),
         (6, "lead_time_bands", delivery.lead_time_bands(lines)),
-        (7, "purchase_frequency", customers.purchase_frequency(lines)),
-        (8, "customer_frequency_bands", customers.customer_frequency_bands(lines)),
+        (7, "purchase_frequency", customers.purchase_frequency(lines, per_customer)),
+        (8, "customer_frequency_bands", customers.customer_frequency_bands(lines, per_customer=per_customer)),
         (9, "fx_growth_gap", currency.fx_growth_gap(lines, star.rates)),
         (10, "customer_channel_count", customers.customer_channel_count(lines)),
         (10, "first_day_channel_count", customers.first_day_channel_count(lines)),
-        (10, "channel_migration", customers.channel_migration(lines, first)),
-        (10, "new_customer_channel_migration", customers.new_customer_channel_migration(lines, first)),
+        (10, "channel_migration", customers.channel_migration(lines, first, cells)),
+        (10, "new_customer_channel_migration", customers.new_customer_channel_migration(lines, first, cells)),
     ]
     if country is not None:
         answers.insert(2, (2, "store_country_drilldown",
