@@ -123,3 +123,10 @@ def test_shared_sums_give_the_same_answers(lines):
                         (customers.channel_migration, {"cells": cells}),
                         (customers.new_customer_channel_migration, {"cells": cells})):
         assert job(lines, **shared).collect() == job(lines).collect() != []
+
+
+def test_lines_are_not_sorted_to_look_up_customers(lines, no_small_tables):
+    first = customers.customer_first_purchase(lines).checkpoint()
+    for found in (customers.channel_migration(lines, first), customers.new_customer_channel_migration(lines, first),
+                  delivery.lead_time_retention(lines, first)):
+        assert "ShuffledHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)

@@ -74,7 +74,8 @@ def lead_time_retention(lines: DataFrame, first_purchases: DataFrame, bounds: Se
 
     The wait is the longest delivery time of the first day's online lines; customers without
     any fall in the last band. Customers whose ``days`` are not over when the data ends are
-    left out, so that recent ones don't look lost.
+    left out, so that recent ones don't look lost. Customers are looked up by hash, which saves
+    sorting all lines.
     """
     last = lines.agg(F.max("order_date")).first()[0]
     won = first_purchases.filter(
@@ -82,7 +83,7 @@ def lead_time_retention(lines: DataFrame, first_purchases: DataFrame, bounds: Se
         & (F.date_add("first_date", days) <= F.lit(last).cast("date"))).select("customer_key", "first_date", "first_year")
     after = F.datediff("order_date", "first_date")
     first_online = (after == 0) & M.is_online(F.col("store_key"))
-    per_customer = lines.join(won, "customer_key").groupBy("customer_key", "first_year").agg(
+    per_customer = lines.join(won.hint("shuffle_hash"), "customer_key").groupBy("customer_key", "first_year").agg(
         F.max(F.when(first_online, days_between(F.col("order_date"), F.col("delivery_date")))).alias("wait"),
         F.max(after.between(1, days).cast("int")).alias("returned"),
     )
