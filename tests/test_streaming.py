@@ -15,6 +15,7 @@ import pytest
 
 from support import assert_same_rows
 from tillroll import jobs
+from tillroll.operators import keys
 from tillroll.plans import customers, loading, quality, sales
 from tillroll.plans.lines import Star
 from tillroll.sources.raw import RawTables
@@ -130,3 +131,17 @@ def test_streams_keep_no_keys_in_memory(spark, data_dir, scratch):
     runner.run_all(spark, source, raw, layout)
     for stream in os.listdir(layout.streams.removeprefix("file:")):
         assert "state" not in os.listdir(layout.checkpoint(stream).removeprefix("file:")), stream
+
+
+def test_repeated_keys_are_looked_up_once_per_micro_batch(spark, data_dir, scratch, monkeypatch):
+    folder = os.path.join(scratch, "looked-up-once")
+    raw = RawTables.from_folder(spark, f"{data_dir}/odd")
+    raw.order_lines.union(raw.order_lines.limit(20)).coalesce(1).write.parquet(folder)
+    source = runner.OrderLineSource(folder)
+    look_up, looked_up = keys.repeated_hashes, []
+    monkeypatch.setattr(keys, "repeated_hashes", lambda codes: looked_up.append(codes) or look_up(codes))
+    daily = runner.stream_daily_channel_revenue(
+        spark, source, raw.product_feed, runner.StreamLayout.for_source(spark, source))
+    assert len(looked_up) == 1
+    assert_same_rows([tuple(r) for r in daily.collect()],
+                     [tuple(r) for r in sales.daily_channel_revenue(Star.from_raw(raw).lines()).collect()], "daily revenue")

@@ -1,7 +1,7 @@
 """Streaming ingest of order lines into the keyed sales table.
 
 Order lines arrive in any split and order, late rows included. Each micro-batch is
-upserted by writing its distinct rows, with how often each came, under its batch id.
+upserted by writing its rows, as they came, under its batch id.
 Readers merge the rows of a key over all batches by the rules of the batch load: a key
 is in the sales table while it has one distinct row. A replayed micro-batch replaces its
 own rows, so nothing is applied twice.
@@ -42,13 +42,6 @@ def order_line_stream(spark: SparkSession, directory: str, file_pattern: str | N
     return reader.parquet(directory).select(*SALES_COLUMNS)
 
 
-def counted_rows(lines: DataFrame) -> DataFrame:
-    """The distinct rows of ``lines``, with ``n_rows``."""
-    alone, several = split_by_repeats(lines, SALES_COLUMNS)
-    return alone.withColumn("n_rows", F.lit(1).cast("long")).unionByName(
-        several.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows")))
-
-
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write the rows of a micro-batch in place of those of an earlier try."""
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -62,7 +55,7 @@ def start_sales_ingest(lines: DataFrame, path: str, checkpoint: str,
     ``update`` is called with each micro-batch and its id, once its rows are in the table.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(counted_rows(batch), path, batch_id)
+        write_batch(batch.withColumn("n_rows", F.lit(1).cast("long")), path, batch_id)
         if update:
             update(batch, batch_id)
 
@@ -79,7 +72,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
 
 
 def arrived_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct rows of every micro-batch, with ``n_rows`` and ``batch_id``."""
+    """The rows of every micro-batch, with ``batch_id``; each stands for ``n_rows`` equal ones."""
     return read_batches(spark, path, ARRIVED)
 
 
