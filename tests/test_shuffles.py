@@ -94,6 +94,13 @@ def test_gathered_rows_fill_all_partitions(spark):
     assert parts.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_large_tables_are_gathered_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_PARTITION", 10)
+    found = repeated_hashes(spark.range(1000).selectExpr("id % 999 AS _code"))
+    assert re.search(r"hashpartitioning\(_code#\w+, 100\)", plan(found))
+    assert [r._code for r in found.collect()] == [0]
+
+
 def test_whole_table_is_sorted_by_day_in_all_partitions(spark):
     days = spark.range(1000).selectExpr("date_add(date'2019-01-01', cast(id as int)) AS order_date")
     replace_days(days, None, "days_parts", "sales")

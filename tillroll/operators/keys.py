@@ -8,6 +8,7 @@ fills a task's memory and spills; such rows are gathered by key first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from tillroll.session import checkpoint_root, shuffle_partitions
 
 # So many repeated keys are sent to every executor: about 40 bytes each.
 FEW_KEYS = 4_000_000
+# Aggregating so many keys in one task takes about 200 MB.
+ROWS_PER_PARTITION = 1_000_000
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -41,17 +44,19 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def gathered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gathered(df: DataFrame, keys: Sequence[str], rows: int = 0) -> DataFrame:
     """``df`` with the rows of each key in one partition, to aggregate keys of few rows each.
 
     A given number of partitions stays as it is; merged ones would hold too many keys for memory.
+    With the number of ``rows``, large tables get more partitions than the session gives to a shuffle.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    partitions = max(shuffle_partitions(df.sparkSession), math.ceil(rows / ROWS_PER_PARTITION))
+    return df.repartition(partitions, *keys)
 
 
 def repeated_hashes(codes: DataFrame) -> DataFrame:
     """The values of ``_code`` held by more than one row, most being held by one."""
-    return (gathered(codes, ["_code"]).groupBy("_code").agg(F.count(F.lit(1)).alias("n"))
+    return (gathered(codes, ["_code"], codes.count()).groupBy("_code").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1).select("_code"))
 
 
